@@ -12,16 +12,14 @@ from pyspark.sql import functions as F
 
 PARIS = "Europe/Paris"
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def civil_wall(ts) -> Column:
     """Paris wall-clock time (TIMESTAMP_NTZ) of an instant."""
-    utc_wall = F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _EPOCH_NTZ)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    utc_wall = F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), epoch)
     return F.convert_timezone(F.lit("UTC"), F.lit(PARIS), utc_wall)
 
 

@@ -21,6 +21,10 @@ from wattflow.sources.tables import read_table
 BOUND = "2026-01-01"
 HORIZON = "2026-01-01"
 
+def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return read_table(spark, tables_dir, name)
+
+
 SPINE_COLUMNS = [
     "rsc", "pdl", "date_evenement", "source", "type_fait", "evenement_declencheur", "type_evenement",
     "etat_contractuel", "puissance_souscrite_kva", "formule_tarifaire_acheminement", "niveau_ouverture_services",
@@ -107,3 +111,376 @@ def billing_month(
     from wattflow.operators.billing import billing_month as pick
 
     return pick(BillingRun(spark, tables_dir, bound, horizon).monthly, month, rsc)
+
+
+# Taxes ---------------------------------------------------------------------
+
+QUARTER = "2025-T1"
+CAMPAIGN_MONTH = "2025-12"
+AS_OF = "2025-12-31"
+
+
+def monthly_cta(spark: SparkSession, tables_dir: str, bound: str = BOUND, horizon: str = HORIZON) -> DataFrame:
+    """CTA per contract and month, with the point's order name."""
+    from wattflow.operators import taxes
+
+    run = BillingRun(spark, tables_dir, bound, horizon)
+    df = taxes.monthly_cta(run.monthly, run.table("tax_rates"), run.table("erp_orders"))
+    return df.select("rsc", "pdl", "mois_annee", "trimestre", "order_name", "turpe_fixe_eur", "taux_cta_pct", "cta_eur")
+
+
+def monthly_excise(spark: SparkSession, tables_dir: str, quarter: str | None = QUARTER) -> DataFrame:
+    """Excise per point and consumption month of one quarter (all quarters with None)."""
+    from wattflow.operators import taxes
+
+    return taxes.monthly_excise(
+        _t(spark, tables_dir, "erp_invoice_lines"), _t(spark, tables_dir, "erp_orders"),
+        _t(spark, tables_dir, "tax_rates"), quarter,
+    )
+
+
+def excise_report(spark: SparkSession, tables_dir: str, quarter: str = QUARTER) -> DataFrame:
+    """Quarterly excise totals per rate."""
+    from wattflow.operators import taxes
+
+    return taxes.excise_by_rate(monthly_excise(spark, tables_dir, quarter), quarter)
+
+
+def cta_by_point(spark: SparkSession, tables_dir: str, quarter: str = QUARTER, bound: str = BOUND, horizon: str = HORIZON) -> DataFrame:
+    """Quarterly CTA per point with the distinct rates applied."""
+    from wattflow.operators import taxes
+
+    return taxes.cta_by_point(monthly_cta(spark, tables_dir, bound, horizon), quarter)
+
+
+def network_cost_totals(spark: SparkSession, tables_dir: str, bound: str = BOUND, horizon: str = HORIZON) -> DataFrame:
+    """Portfolio totals per month of fixed, variable and CTA amounts."""
+    from wattflow.operators import taxes
+
+    run = BillingRun(spark, tables_dir, bound, horizon)
+    return taxes.network_cost_totals(run.monthly, run.table("tax_rates"))
+
+
+def rate_status(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Latest rate version per tax on a date and whether it is stale."""
+    from wattflow.operators import taxes
+
+    return taxes.rate_status(spark, _t(spark, tables_dir, "tax_rates"), _t(spark, tables_dir, "tariff_grid"), as_of)
+
+
+# ERP reconciliation ----------------------------------------------------------
+
+
+def month_invoice_lines(spark: SparkSession, tables_dir: str, month: str = CAMPAIGN_MONTH) -> DataFrame:
+    """Invoice lines of a campaign month, from confirmed orders."""
+    from wattflow.operators import erp
+
+    return erp.month_invoice_lines(_t(spark, tables_dir, "erp_orders"), _t(spark, tables_dir, "erp_invoice_lines"), month)
+
+
+def _reconciled(spark, tables_dir, month, bound, horizon, strict):
+    from wattflow.operators import erp
+
+    run = BillingRun(spark, tables_dir, bound, horizon)
+    lines = erp.month_invoice_lines(run.table("erp_orders"), run.table("erp_invoice_lines"), month)
+    return erp.reconcile_invoice_lines(lines, run.monthly, run.spine, month, strict=strict), run
+
+
+def reconcile_invoice_lines(
+    spark: SparkSession, tables_dir: str, month: str = CAMPAIGN_MONTH, bound: str = BOUND, horizon: str = HORIZON,
+    strict: bool = False,
+) -> DataFrame:
+    """Invoice lines of a month matched to metered quantities, drafts flagged.
+
+    Registered lenient: the supplied ERP export has confirmed orders without a
+    contract reference in every month, and those lines stay unmatched.
+    """
+    df, _ = _reconciled(spark, tables_dir, month, bound, horizon, strict)
+    return df.select(
+        "order_id", "line_id", "rsc", "pdl", "categorie_produit", "quantity", "x_lisse", "est_brouillon", "qualite",
+        "num_compteur", "quantite_reseau", "a_facturer", "a_supprimer",
+    )
+
+
+def billing_summary(spark: SparkSession, tables_dir: str, month: str = CAMPAIGN_MONTH, bound: str = BOUND, horizon: str = HORIZON) -> DataFrame:
+    """One-row summary of a month's reconciliation."""
+    from wattflow.operators import erp
+
+    df, _ = _reconciled(spark, tables_dir, month, bound, horizon, False)
+    return erp.billing_summary(df)
+
+
+def quantity_updates(spark: SparkSession, tables_dir: str, month: str = CAMPAIGN_MONTH, bound: str = BOUND, horizon: str = HORIZON) -> DataFrame:
+    """Quantities to write back to metered, non-flat-payment invoice lines."""
+    from wattflow.operators import erp
+
+    df, _ = _reconciled(spark, tables_dir, month, bound, horizon, False)
+    return erp.quantity_updates(df)
+
+
+def moved_points(spark: SparkSession, tables_dir: str, month: str = CAMPAIGN_MONTH, bound: str = BOUND, horizon: str = HORIZON) -> DataFrame:
+    """Reconciled lines of points with more than one contract in the month."""
+    from wattflow.operators import erp
+
+    df, _ = _reconciled(spark, tables_dir, month, bound, horizon, False)
+    return erp.moved_points(df).select("order_id", "line_id", "pdl", "rsc", "categorie_produit")
+
+
+def premature_drafts(spark: SparkSession, tables_dir: str, month: str = CAMPAIGN_MONTH, bound: str = BOUND, horizon: str = HORIZON) -> DataFrame:
+    """Draft lines without a billing period whose contract starts after the month."""
+    from wattflow.operators import erp
+
+    df, run = _reconciled(spark, tables_dir, month, bound, horizon, False)
+    return erp.premature_drafts(df, run.events, month).select("order_id", "line_id", "rsc", "premier_evenement")
+
+
+def order_statuses(spark: SparkSession, tables_dir: str, month: str = CAMPAIGN_MONTH, bound: str = BOUND, horizon: str = HORIZON) -> DataFrame:
+    """Per order, draft or up to date, with a seeded audit sample."""
+    from wattflow.operators import erp
+
+    df, _ = _reconciled(spark, tables_dir, month, bound, horizon, False)
+    return erp.order_statuses(df)
+
+
+def invoice_headers(spark: SparkSession, tables_dir: str, month: str = CAMPAIGN_MONTH, bound: str = BOUND, horizon: str = HORIZON) -> DataFrame:
+    """Distinct invoice header per invoice and contract."""
+    from wattflow.operators import erp
+
+    df, _ = _reconciled(spark, tables_dir, month, bound, horizon, False)
+    return erp.invoice_headers(df)
+
+
+def prebilling_checks(spark: SparkSession, tables_dir: str, today: str = "2026-01-02") -> DataFrame:
+    """Six pre-billing checks on confirmed orders with a point."""
+    from wattflow.operators import erp
+
+    return erp.prebilling_checks(_t(spark, tables_dir, "erp_orders"), _t(spark, tables_dir, "erp_invoice_lines"), today)
+
+
+# Portfolio -------------------------------------------------------------------
+
+
+def billed_energy_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One billed-energy row per point and period."""
+    from wattflow.operators import portfolio
+
+    return portfolio.billed_energy_periods(_t(spark, tables_dir, "billed_energy"))
+
+
+def annual_estimate(spark: SparkSession, tables_dir: str, as_of: str = "2026-01-01") -> DataFrame:
+    """Annual and monthly consumption estimate per point."""
+    from wattflow.operators import portfolio
+
+    return portfolio.annual_estimate(billed_energy_periods(spark, tables_dir), as_of)
+
+
+def presence_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per contract, civil day of its first event and of its first exit."""
+    return contracts.presence_spans(_t(spark, tables_dir, "contract_events"))
+
+
+def active_points(spark: SparkSession, tables_dir: str, day: str = "2025-06-30") -> DataFrame:
+    """Points with a contract in force on a civil day."""
+    return contracts.active_points(presence_spans(spark, tables_dir), F.to_date(F.lit(day)))
+
+
+def contract_exits(spark: SparkSession, tables_dir: str, rsc: list[str] | None = None) -> DataFrame:
+    """Earliest exit of requested contracts; by default every contract of the events."""
+    events = _t(spark, tables_dir, "contract_events")
+    if rsc is None:
+        wanted = events.where(F.col("rsc").isNotNull()).select("rsc")
+    else:
+        wanted = spark.createDataFrame([(r,) for r in rsc], "rsc string")
+    return contracts.contract_exits(events, wanted)
+
+
+def open_cases(
+    spark: SparkSession, tables_dir: str, now: str = "2026-01-01T00:00:00+01:00", exclude: list[str] | None = None,
+    origine: str | None = None,
+) -> DataFrame:
+    """Open service cases with their highest milestone and age."""
+    from wattflow.operators import portfolio
+
+    return portfolio.open_cases(_t(spark, tables_dir, "case_milestones"), F.to_timestamp(F.lit(now)), exclude, origine)
+
+
+def one_off_services(spark: SparkSession, tables_dir: str, rsc: str | None = None) -> DataFrame:
+    """One-off service invoice lines with a content reference."""
+    from wattflow.operators import portfolio
+
+    return portfolio.one_off_services(_t(spark, tables_dir, "network_invoice_lines"), rsc)
+
+
+def audit_contract_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contract-event anomalies."""
+    from wattflow.operators import audit
+
+    return audit.audit_contract_events(_t(spark, tables_dir, "contract_events"))
+
+
+def resolve_contracts(spark: SparkSession, tables_dir: str, case_ids: list[str] | None = None) -> DataFrame:
+    """Case ids to contracts; by default every case id known to events or cases."""
+    from wattflow.operators import portfolio
+
+    events, cases = _t(spark, tables_dir, "contract_events"), _t(spark, tables_dir, "case_milestones")
+    if case_ids is None:
+        ids = portfolio.distinct_case_ids(events, cases)
+    else:
+        ids = spark.createDataFrame([(i,) for i in case_ids], "id_affaire string")
+    return portfolio.resolve_contracts(ids, events, cases)
+
+
+def nearest_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order, the contract whose first event is nearest the order date."""
+    from wattflow.operators import portfolio
+
+    return portfolio.nearest_contract(_t(spark, tables_dir, "erp_orders"), _t(spark, tables_dir, "contract_events"))
+
+
+def assign_active_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assign each order the single non-terminated contract of its point."""
+    from wattflow.operators import portfolio
+
+    return portfolio.assign_active_contract(_t(spark, tables_dir, "erp_orders"), _t(spark, tables_dir, "contract_events"))
+
+
+READING_SELECT_COLUMNS = ["occurrence_id", "file_name", "flux", "pdl", "date_releve", *[f"index_{r}_kwh" for r in ("base", "hp", "hc", "hph", "hch", "hpb", "hcb")]]
+
+
+def select_readings(
+    spark: SparkSession, tables_dir: str, pdls: list[str] | None = None, flux: str = "R151",
+    start: str = "2024-01-01", end: str = "2025-12-31",
+) -> DataFrame:
+    """Readings of chosen points (all by default) and feed between two civil dates."""
+    from wattflow.operators import portfolio
+
+    df = portfolio.select_readings(_t(spark, tables_dir, "periodic_readings"), pdls or [], flux, start, end)
+    return df.select(*READING_SELECT_COLUMNS)
+
+
+def page_readings(spark: SparkSession, tables_dir: str, offset: int = 0, limit: int = 100) -> DataFrame:
+    """One page of periodic readings in a fixed order."""
+    from wattflow.operators import portfolio
+
+    df = portfolio.page_readings(_t(spark, tables_dir, "periodic_readings"), offset, limit)
+    return df.select("rang", "occurrence_id", "pdl", "date_releve", "flux", "index_base_kwh", "index_hp_kwh", "index_hc_kwh")
+
+
+def feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and latest business date per feed table."""
+    from wattflow.operators import portfolio
+
+    return portfolio.feed_freshness({n: _t(spark, tables_dir, n) for n in portfolio.FRESHNESS})
+
+
+def contract_entries_exits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contract events that open or close a tenure."""
+    return contracts.contract_entries_exits(_t(spark, tables_dir, "contract_events")).select(
+        "occurrence_id", "pdl", "rsc", "date_evenement", "evenement_declencheur", "mouvement"
+    )
+
+
+def validate_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule violation counts per feed table."""
+    from wattflow.operators import audit
+
+    return audit.validate_feed_rows({n: _t(spark, tables_dir, n) for n in audit.feed_rules()})
+
+
+# Archives ------------------------------------------------------------------
+
+
+def audit_archive_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps, unverifiable tails and unrecognised names in archive numbering."""
+    from wattflow.operators import audit
+
+    return audit.audit_archive_sequences(_t(spark, tables_dir, "feed_archives"))
+
+
+def audit_archive_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Multi-part deliveries with missing parts."""
+    from wattflow.operators import audit
+
+    return audit.audit_archive_completeness(_t(spark, tables_dir, "feed_archives"))
+
+
+def check_archives_before_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives failing the pre-relay checks."""
+    from wattflow.operators import audit
+
+    return audit.check_archives_before_relay(_t(spark, tables_dir, "feed_archives"))
+
+
+# Studies -------------------------------------------------------------------
+
+SEASONAL_WEIGHTS = [1.4, 1.3, 1.15, 0.95, 0.8, 0.7, 0.65, 0.65, 0.75, 0.95, 1.2, 1.4]
+
+
+def service_level_cohort(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Present contracts by latest service level, meter type and category."""
+    from wattflow.operators import studies
+
+    return studies.service_level_cohort(_t(spark, tables_dir, "contract_events"), as_of)
+
+
+def service_level_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Service-level transition matrix."""
+    from wattflow.operators import studies
+
+    return studies.service_level_transitions(_t(spark, tables_dir, "contract_events"))
+
+
+def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily-reading cadence per point."""
+    from wattflow.operators import studies
+
+    return studies.reading_gaps(_t(spark, tables_dir, "periodic_readings"))
+
+
+def window_tiling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How billed windows tile time per point."""
+    from wattflow.operators import studies
+
+    return studies.window_tiling(billed_energy_periods(spark, tables_dir))
+
+
+def compare_energy_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed energy against network invoice energy on identical bounds."""
+    from wattflow.operators import studies
+
+    return studies.compare_energy_sources(billed_energy_periods(spark, tables_dir), _t(spark, tables_dir, "network_invoice_lines"))
+
+
+def allocate_prorata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed energy spread over calendar months by days."""
+    from wattflow.operators import studies
+
+    return studies.allocate_prorata(billed_energy_periods(spark, tables_dir))
+
+
+def allocate_by_profile(spark: SparkSession, tables_dir: str, weights: list[float] | None = None) -> DataFrame:
+    """Billed energy spread over months by a seasonal profile."""
+    from wattflow.operators import studies
+
+    return studies.allocate_by_profile(billed_energy_periods(spark, tables_dir), weights or SEASONAL_WEIGHTS)
+
+
+def unsettled_remainder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per point and month, settled and unsettled days and energy."""
+    from wattflow.operators import studies
+
+    return studies.unsettled_remainder(billed_energy_periods(spark, tables_dir))
+
+
+def measured_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly consumption truth from daily indexes."""
+    from wattflow.operators import studies
+
+    return studies.measured_months(_t(spark, tables_dir, "periodic_readings"), billed_energy_periods(spark, tables_dir))
+
+
+def allocation_error(spark: SparkSession, tables_dir: str, by: str = "month") -> DataFrame:
+    """Error of prorata allocation against measured months."""
+    from wattflow.operators import studies
+
+    return studies.allocation_error(allocate_prorata(spark, tables_dir), measured_months(spark, tables_dir), by)

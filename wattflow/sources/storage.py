@@ -15,14 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder of this session, from spark.checkpoint.dir."""
+    """The shared folder of this session.
+
+    `spark.checkpoint.dir` (or the context's checkpoint folder) names it; when
+    neither is set, the catalog's warehouse folder is used, which is where the
+    session keeps its own tables.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it to a folder shared by all executors"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir") + "/wattflow-work"
     return root.rstrip("/")
 
 
