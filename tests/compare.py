@@ -72,10 +72,14 @@ def spark_rows(spark, name: str, tables_dir: str) -> tuple[list[str], list[tuple
 def compare(spark, name: str, tables_dir: str) -> tuple[bool, str]:
     cols, srows = spark_rows(spark, name, tables_dir)
     con = duck_connection(tables_dir)
-    ddf = con.execute(reference_sql()[name]).df()
-    if list(ddf.columns) != cols:
-        return False, f"columns differ: spark {cols} sql {list(ddf.columns)}"
-    drows = rows_of(ddf)
+    cur = con.execute(reference_sql()[name])
+    dcols = [d[0] for d in cur.description]
+    if dcols != cols:
+        return False, f"columns differ: spark {cols} sql {dcols}"
+    drows = sorted(
+        (tuple(_norm(x) for x in r) for r in cur.fetchall()),
+        key=lambda r: tuple("" if x is None else str(x) for x in r),
+    )
     if srows == drows:
         return True, f"{len(srows)} rows"
     only_s = [r for r in srows if r not in set(drows)]
