@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, FloatType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DateType,
+    DoubleType,
+    FloatType,
+    MapType,
+    StructType,
+    TimestampType,
+)
 
 # Separator (SYMBOL FOR UNIT SEPARATOR) and null marker of content references.
 UNIT_SEPARATOR = "␟"
@@ -53,14 +62,50 @@ def double_text(c: Column) -> Column:
     return F.when(c.isNull(), F.lit(None)).otherwise(F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), rewritten))
 
 
+def instant_text(c: Column) -> Column:
+    """ISO text of an instant in Paris time with its offset: 2025-03-01T00:00:00+01:00."""
+    from wattflow.functions.civil import civil_wall
+
+    wall = civil_wall(c)
+    utc_wall = F.timestamp_add("MICROSECOND", F.unix_micros(c), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    offset = F.timestamp_diff("MINUTE", utc_wall, wall)
+    micros = F.unix_micros(c) % 1_000_000
+    return F.concat(
+        F.to_date(wall).cast("string"),
+        F.format_string("T%02d:%02d:%02d", F.hour(wall), F.minute(wall), F.second(wall)),
+        F.when(micros != 0, F.format_string(".%06d", micros)).otherwise(F.lit("")),
+        F.format_string("%s%02d:%02d", F.when(offset < 0, "-").otherwise("+"), (F.abs(offset) / 60).cast("int"), (F.abs(offset) % 60).cast("int")),
+    )
+
+
+def json_text(c: Column, dtype) -> Column:
+    """Key-sorted JSON with ', ' and ': ' separators (simple values)."""
+    if isinstance(dtype, StructType):
+        c = F.struct(*[c[f].alias(f) for f in sorted(dtype.fieldNames())])
+    elif isinstance(dtype, MapType):
+        c = F.map_from_entries(F.array_sort(F.map_entries(c)))
+    raw = F.to_json(c)
+    return F.regexp_replace(F.regexp_replace(raw, '":', '": '), ',"', ', "')
+
+
 def canonical_text(df, name: str) -> Column:
-    """Canonical text of one column for content hashing; null is the null mark."""
+    """Canonical text of one column for content hashing; null is the null mark.
+
+    Doubles in shortest round-trip form, dates yyyy-MM-dd, instants ISO with
+    their Paris offset, booleans True/False, nested values as key-sorted JSON.
+    """
     dtype = df.schema[name].dataType
     c = F.col(name)
     if isinstance(dtype, (DoubleType, FloatType)):
         text = double_text(c.cast("double"))
     elif isinstance(dtype, DateType):
         text = c.cast("string")
+    elif isinstance(dtype, TimestampType):
+        text = instant_text(c)
+    elif isinstance(dtype, BooleanType):
+        text = F.when(c, F.lit("True")).when(~c, F.lit("False"))
+    elif isinstance(dtype, (StructType, MapType, ArrayType)):
+        text = json_text(c, dtype)
     else:
         text = c.cast("string")
     return F.coalesce(text, F.lit(NULL_MARK))

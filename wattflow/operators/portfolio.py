@@ -214,7 +214,9 @@ def select_readings(readings: DataFrame, pdls: list[str], flux: str, start: str,
     return df
 
 
-PAGE_ORDER = [F.col("pdl").asc(), F.col("date_releve").asc_nulls_first(), F.col("occurrence_id").asc(), F.col("modification_date").asc()]
+def page_order() -> list[Column]:
+    """pdl, then date_releve with nulls first, then occurrence_id, then modification_date."""
+    return [F.col("pdl").asc(), F.col("date_releve").asc_nulls_first(), F.col("occurrence_id").asc(), F.col("modification_date").asc()]
 
 
 def page_readings(readings: DataFrame, offset: int = 0, limit: int = 100) -> DataFrame:
@@ -225,8 +227,8 @@ def page_readings(readings: DataFrame, offset: int = 0, limit: int = 100) -> Dat
     """
     if offset < 0 or limit < 0:
         raise ValueError("offset and limit must be non-negative")
-    page = readings.orderBy(*PAGE_ORDER).offset(offset).limit(limit)
-    w = Window.orderBy(*PAGE_ORDER)
+    page = readings.orderBy(*page_order()).offset(offset).limit(limit)
+    w = Window.orderBy(*page_order())
     return page.withColumn("rang", (F.row_number().over(w) + F.lit(offset)).cast("bigint"))
 
 
