@@ -484,3 +484,72 @@ def allocation_error(spark: SparkSession, tables_dir: str, by: str = "month") ->
     from wattflow.operators import studies
 
     return studies.allocation_error(allocate_prorata(spark, tables_dir), measured_months(spark, tables_dir), by)
+
+
+# Documents -------------------------------------------------------------------
+
+C15_FLAT_COLUMNS = [
+    "occurrence_id", "file_name", "pdl", "rsc", "date_evenement", "evenement_declencheur",
+    "formule_tarifaire_acheminement", "puissance_souscrite_kva", "niveau_ouverture_services",
+    *[f"{s}index_{r}_kwh" for s in ("avant_", "apres_") for r in ("base", "hp", "hc", "hph", "hch", "hpb", "hcb")],
+]
+
+
+def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from wattflow.sources import documents
+
+    return documents.land_documents(_t(spark, tables_dir, "feed_documents"))
+
+
+def land_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed documents, one per file name (written)."""
+    return write_table(_landed(spark, tables_dir), spark, "landed_documents")
+
+
+def _log_malformed(spark: SparkSession, landed: DataFrame, flux_type: str) -> int:
+    import logging
+
+    from wattflow.sources import documents
+
+    bad = documents.parse_documents(landed, flux_type).where(~F.col("parse_ok")).count()
+    if bad:
+        logging.getLogger("wattflow").warning("%d malformed %s documents skipped", bad, flux_type)
+    return bad
+
+
+def flatten_c15_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contract events flattened from landed C15 documents (written; malformed counted)."""
+    from wattflow.sources import documents
+
+    landed = land_documents(spark, tables_dir)
+    _log_malformed(spark, landed, "flux_C15")
+    return write_table(documents.flatten_c15(landed), spark, "flux_c15").select(*C15_FLAT_COLUMNS)
+
+
+def flatten_r151_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily readings flattened from landed R151 documents."""
+    from wattflow.sources import documents
+
+    landed = _landed(spark, tables_dir)
+    return documents.flatten_r151(landed)
+
+
+def flatten_r64_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index series flattened from landed R64 JSON documents, latest delivery winning."""
+    from wattflow.sources import documents
+
+    return documents.flatten_r64(_landed(spark, tables_dir))
+
+
+def flatten_case_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case milestones flattened from landed X12 documents, latest snapshot winning."""
+    from wattflow.sources import documents
+
+    return documents.flatten_cases(_landed(spark, tables_dir), "flux_X12")
+
+
+def parse_feed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed type: landed documents, parsed and malformed."""
+    from wattflow.sources import documents
+
+    return documents.parse_report(_landed(spark, tables_dir))
