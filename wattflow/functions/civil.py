@@ -17,10 +17,15 @@ def _col(c) -> Column:
 
 
 def civil_wall(ts) -> Column:
-    """Paris wall-clock time (TIMESTAMP_NTZ) of an instant."""
+    """Paris wall-clock time (TIMESTAMP_NTZ) of an instant.
+
+    `from_utc_timestamp` shifts the instant's microseconds by the Paris offset
+    in force at that instant (a pure function of the value, not of the session
+    zone); adding those microseconds to the NTZ epoch reads them as wall time.
+    """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    utc_wall = F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), epoch)
-    return F.convert_timezone(F.lit("UTC"), F.lit(PARIS), utc_wall)
+    shifted = F.from_utc_timestamp(_col(ts), PARIS)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(shifted), epoch)
 
 
 def civil_date(ts) -> Column:
@@ -55,17 +60,13 @@ def civil_day_text(ts) -> Column:
 
 
 def civil_datetime_text(ts) -> Column:
-    """yyyy-MM-dd HH:mm:ss of the Paris wall time of an instant."""
-    w = civil_wall(ts)
-    return F.format_string(
-        "%s %02d:%02d:%02d", F.to_date(w).cast("string"), F.hour(w), F.minute(w), F.second(w)
-    )
+    """yyyy-MM-dd HH:mm:ss of the Paris wall time of an instant (seconds truncated)."""
+    return F.substring(civil_wall(ts).cast("string"), 1, 19)
 
 
 def month_label(ts) -> Column:
     """Civil yyyy-MM of an instant."""
-    w = civil_wall(ts)
-    return F.format_string("%04d-%02d", F.year(w), F.month(w))
+    return F.substring(civil_wall(ts).cast("string"), 1, 7)
 
 
 def quarter_label(ts) -> Column:

@@ -138,13 +138,16 @@ def conform_events(event_rows: DataFrame) -> DataFrame:
 def canonical_readings(readings: DataFrame, events: DataFrame) -> DataFrame:
     """One readings table from daily, series and event readings, one row per id.
 
-    Per reading id the greatest occurrence_id (string order) wins.  The pick
-    is an aggregation with a map-side partial step, so redelivered copies are
-    collapsed before the shuffle.
+    Per reading id the greatest occurrence_id (string order) wins.  The rows
+    are hash-partitioned on the id (a hash, so no key is hot) and the pick
+    runs within each partition.
     """
     rows = conform_periodic(readings).unionByName(conform_events(event_readings(events)))
     rest = [c for c in READING_COLUMNS if c not in ("releve_id", "occurrence_id")]
-    best = rows.groupBy("releve_id").agg(F.max(F.struct("occurrence_id", *rest)).alias("_r"))
+    # Copies are a small share of the rows, so a map-side partial step would
+    # sort nearly every row before the shuffle for little reduction: shuffle on
+    # the id first, then pick within each partition.
+    best = rows.repartition("releve_id").groupBy("releve_id").agg(F.max(F.struct("occurrence_id", *rest)).alias("_r"))
     return best.select("releve_id", *[F.col(f"_r.{c}").alias(c) for c in READING_COLUMNS if c != "releve_id"])
 
 

@@ -553,3 +553,77 @@ def parse_feed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     from wattflow.sources import documents
 
     return documents.parse_report(_landed(spark, tables_dir))
+
+
+# Exports and composed views ------------------------------------------------
+
+
+def price_energy_lines(spark: SparkSession, tables_dir: str, bound: str = BOUND, horizon: str = HORIZON) -> DataFrame:
+    """Every energy period priced as a caller line: an amount or an error, each line once."""
+    run = BillingRun(spark, tables_dir, bound, horizon)
+    return tariffs.price_energy_lines(run.energy_periods, run.grid).select(
+        "rsc", "pdl", "debut", "fin", "fta", "energie_base_kwh", "energie_hp_kwh", "energie_hc_kwh",
+        "turpe_variable_eur", "erreur",
+    )
+
+
+def point_timeline(
+    spark: SparkSession, tables_dir: str, pdl: str | None = None, rsc: str | None = None,
+    bound: str = BOUND, horizon: str = HORIZON,
+) -> DataFrame:
+    """Events, identified readings and energy periods per contract in date order (all points by default)."""
+    from wattflow.operators import export
+
+    run = BillingRun(spark, tables_dir, bound, horizon)
+    events, timeline, energy = run.events, run.timeline, run.energy_periods
+    if pdl is not None:
+        events, timeline, energy = (d.where(F.col("pdl") == pdl) for d in (events, timeline, energy))
+    if rsc is not None:
+        events, timeline, energy = (d.where(F.col("rsc") == rsc) for d in (events, timeline, energy))
+    return export.point_timeline(events, timeline, energy)
+
+
+def billing_periods_export(
+    spark: SparkSession, tables_dir: str, month: str = CAMPAIGN_MONTH, rsc: str | None = None,
+    bound: str = BOUND, horizon: str = HORIZON,
+) -> DataFrame:
+    """One month of billing periods with taxes, reading trace and hash, validated and written as JSON lines."""
+    from wattflow.operators import export
+    from wattflow.sources.storage import new_table_path
+
+    run = BillingRun(spark, tables_dir, bound, horizon)
+    out = export.billing_export(run.monthly, run.timeline, run.table("tax_rates"), month, rsc)
+    out = write_table(out, spark, "billing_export")
+    export.write_json_lines(out, new_table_path(spark, "billing_export_jsonl"), export.export_violations(out))
+    return out
+
+
+def campaign_documents(
+    spark: SparkSession, tables_dir: str, month: str = CAMPAIGN_MONTH, bound: str = BOUND, horizon: str = HORIZON,
+) -> DataFrame:
+    """The month's six campaign tables, written; returns one row per table with its path and row count."""
+    from wattflow.operators import erp, portfolio
+    from wattflow.sources.storage import new_table_path
+
+    run = BillingRun(spark, tables_dir, bound, horizon)
+    f15 = run.table("network_invoice_lines").where(F.date_format("date_facture", "yyyy-MM") == month)
+    month_start, month_end = F.to_date(F.lit(month + "-01")), F.add_months(F.to_date(F.lit(month + "-01")), 1)
+    from wattflow.functions.civil import civil_date
+
+    in_month = (civil_date("date_evenement") >= month_start) & (civil_date("date_evenement") < month_end)
+    c15 = run.events.where(in_month)
+    lines = erp.month_invoice_lines(run.table("erp_orders"), run.table("erp_invoice_lines"), month)
+    tables = {
+        "f15": f15,
+        "prestations": portfolio.one_off_services(f15),
+        "c15": c15,
+        "sorties": contracts.contract_entries_exits(c15).where(F.col("mouvement") == "sortie"),
+        "rapprochement": erp.reconcile_invoice_lines(lines, run.monthly, run.spine, month, strict=False),
+        "changements_puissance": run.monthly.where((F.col("mois_annee") == month) & (F.col("memo_puissance") != "")),
+    }
+    rows = []
+    for name, df in tables.items():
+        path = new_table_path(spark, f"campaign_{name}")
+        df.write.mode("errorifexists").parquet(path)
+        rows.append((name, path, spark.read.parquet(path).count()))
+    return spark.createDataFrame(rows, "table_name string, path string, nb_lignes long")
