@@ -27,13 +27,20 @@ class BillingRun:
     taken at Paris midnight.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, bound: str, horizon: str | None = None):
+    def __init__(
+        self, spark: SparkSession, tables_dir: str | None, bound: str, horizon: str | None = None,
+        tables: dict[str, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.tables = tables or {}
         self.bound = civil_midnight_literal(bound)
         self.horizon = civil_midnight_literal(horizon or bound)
 
     def table(self, name: str) -> DataFrame:
+        """A feed table: one given to the run, else read from the tables folder."""
+        if name in self.tables:
+            return self.tables[name]
         return read_table(self.spark, self.tables_dir, name)
 
     @cached_property

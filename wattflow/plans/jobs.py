@@ -627,3 +627,37 @@ def campaign_documents(
         df.write.mode("errorifexists").parquet(path)
         rows.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "table_name string, path string, nb_lignes long")
+
+
+# Relay journal on the archive listing -------------------------------------------
+
+
+def seed_relay_journal(spark: SparkSession, tables_dir: str, before: str = "2025-01-01") -> DataFrame:
+    """Journal after seeding: archives modified before the date marked 'amorce', the rest 'vu' (written)."""
+    from wattflow.sources import archives as arc
+
+    listing = _t(spark, tables_dir, "feed_archives")
+    journal = arc.empty_journal(spark)
+    at = F.current_timestamp()
+    seeded = arc.seed_journal(listing, journal, civil_midnight_literal(before), at)
+    seen = arc.mark_seen(listing, journal.unionByName(seeded), at)
+    return write_table(seeded.unionByName(seen), spark, "relay_journal")
+
+
+def unrelayed_archives(
+    spark: SparkSession, tables_dir: str, feeds: list[str] | None = None, before: str = "2025-01-01",
+) -> DataFrame:
+    """Listed archives of the chosen feeds (all by default) not delivered or seeded in the journal."""
+    from wattflow.sources import archives as arc
+
+    listing = _t(spark, tables_dir, "feed_archives")
+    journal = seed_relay_journal(spark, tables_dir, before)
+    chosen = feeds or sorted(arc.FEED_GLOBS) + ["X13"]
+    return arc.unrelayed_archives(listing, journal, chosen).select("zip_name", "flux", "modification_date")
+
+
+def rebuild_feed_tables(spark: SparkSession, tables_dir: str, bound: str = BOUND) -> DataFrame:
+    """Rebuild feed tables and marts from the landed documents; one row per written table."""
+    from wattflow.plans.rebuild import rebuild_from_documents
+
+    return rebuild_from_documents(spark, _t(spark, tables_dir, "feed_documents"), bound)

@@ -44,11 +44,14 @@ def _instant(c: Column) -> Column:
 
 C15_SCHEMA = (
     "PRM array<struct<Id_PRM:string, Segment_Clientele:string, Niveau_Ouverture_Services:string,"
+    " Date_Changement_Niveau_Ouverture_Services:string, Num_Depannage:string, Date_Derniere_Modification_FTA:string,"
     " Situation_Contractuelle:array<struct<Etat_Contractuel:string, Ref_Situation_Contractuelle:string,"
+    "  Titulaire_Contrat:array<struct<Categorie:string>>,"
     "  Structure_Tarifaire:array<struct<Puissance_Souscrite:string, Formule_Tarifaire_Acheminement:string>>>>,"
+    " Dispositif_De_Comptage:array<struct<Compteur:array<struct<Type:string, Num_Serie:string>>>>,"
     " Evenement_Declencheur:array<struct<Nature_Evenement:string, Type_Evenement:string, Date_Evenement:string,"
-    "  Id_Affaire:string, Releves:array<struct<Donnees_Releve:array<struct<Code_Qualification:string,"
-    "   Date_Releve:string, Nature_Index:string, Id_Calendrier_Distributeur:string,"
+    "  Ref_Demandeur:string, Id_Affaire:string, Releves:array<struct<Donnees_Releve:array<struct<Code_Qualification:string,"
+    "   Date_Releve:string, Nature_Index:string, Id_Calendrier_Distributeur:string, Id_Calendrier:string,"
     "   Classe_Temporelle_Distributeur:array<struct<Id_Classe_Temporelle:string, Classe_Mesure:string,"
     "    Sens_Mesure:string, Valeur:string>>>>>>>>>>, _corrupt_record string"
 )
@@ -132,34 +135,69 @@ def _whole_kwh(c: Column) -> Column:
 
 
 def flatten_c15(docs: DataFrame) -> DataFrame:
-    """One row per PRM of landed C15 documents, readings pivoted before/after."""
+    """One row per PRM of landed C15 documents, in the contract-events layout.
+
+    The situation comes from the first situation, tariff structure, meter and
+    event; readings with Code_Qualification 1 fill the `avant_` side and 2 the
+    `apres_` side, counting only classes with Classe_Mesure 1 and Sens_Mesure 0.
+    """
     d = parse_documents(docs, "flux_C15").where("parse_ok")
-    prm = d.select("file_name", F.posexplode("doc.PRM").alias("_pos", "p"))
+    prm = d.select("file_name", "modification_date", F.posexplode("doc.PRM").alias("_pos", "p"))
     situation = F.get(F.col("p.Situation_Contractuelle"), 0)
     structure = F.get(situation["Structure_Tarifaire"], 0)
+    holder = F.get(situation["Titulaire_Contrat"], 0)
+    meter = F.get(F.get(F.col("p.Dispositif_De_Comptage"), 0)["Compteur"], 0)
     ev = F.get(F.col("p.Evenement_Declencheur"), 0)
     readings = F.flatten(F.transform(ev["Releves"], lambda r: r["Donnees_Releve"]))
 
+    def chosen(code: str) -> Column:
+        return F.filter(readings, lambda r: _text(r["Code_Qualification"]) == code)
+
     def side(code: str, register: str) -> Column:
-        chosen = F.filter(readings, lambda r: _text(r["Code_Qualification"]) == code)
-        classes = F.flatten(F.transform(chosen, lambda r: r["Classe_Temporelle_Distributeur"]))
+        classes = F.flatten(F.transform(chosen(code), lambda r: r["Classe_Temporelle_Distributeur"]))
         counted = F.filter(
             classes, lambda c: (_text(c["Classe_Mesure"]) == "1") & (_text(c["Sens_Mesure"]) == "0")
         )
         return _register_value(counted, register, lambda c: _whole_kwh(c["Valeur"]))
 
+    def side_field(code: str, field: str) -> Column:
+        return _text(F.get(chosen(code), 0)[field])
+
+    sides = []
+    for prefix, code in (("avant_", "1"), ("apres_", "2")):
+        sides += [
+            _instant(F.get(chosen(code), 0)["Date_Releve"]).alias(f"{prefix}date_releve"),
+            side_field(code, "Nature_Index").alias(f"{prefix}nature_index"),
+            side_field(code, "Id_Calendrier_Distributeur").alias(f"{prefix}id_calendrier_distributeur"),
+            side_field(code, "Id_Calendrier").alias(f"{prefix}id_calendrier_fournisseur"),
+            *[side(code, r).alias(f"{prefix}index_{r}_kwh") for r in REGISTERS],
+        ]
     return prm.select(
         F.concat(F.col("file_name"), F.lit("#"), (F.col("_pos") + 1).cast("string")).alias("occurrence_id"),
         "file_name",
+        "modification_date",
         _text(F.col("p.Id_PRM")).alias("pdl"),
         _text(situation["Ref_Situation_Contractuelle"]).alias("rsc"),
         _instant(ev["Date_Evenement"]).alias("date_evenement"),
         _text(ev["Nature_Evenement"]).alias("evenement_declencheur"),
-        _text(structure["Formule_Tarifaire_Acheminement"]).alias("formule_tarifaire_acheminement"),
+        _text(ev["Type_Evenement"]).alias("type_evenement"),
+        _text(F.col("p.Segment_Clientele")).alias("segment_clientele"),
+        _text(situation["Etat_Contractuel"]).alias("etat_contractuel"),
         _text(structure["Puissance_Souscrite"]).try_cast("double").alias("puissance_souscrite_kva"),
+        _text(structure["Formule_Tarifaire_Acheminement"]).alias("formule_tarifaire_acheminement"),
+        _text(meter["Type"]).alias("type_compteur"),
+        _text(meter["Num_Serie"]).alias("num_compteur"),
+        _text(holder["Categorie"]).alias("categorie"),
+        _text(ev["Ref_Demandeur"]).alias("ref_demandeur"),
+        _text(ev["Id_Affaire"]).alias("id_affaire"),
         _text(F.col("p.Niveau_Ouverture_Services")).alias("niveau_ouverture_services"),
-        *[side("1", r).alias(f"avant_index_{r}_kwh") for r in REGISTERS],
-        *[side("2", r).alias(f"apres_index_{r}_kwh") for r in REGISTERS],
+        F.try_to_date(_text(F.col("p.Date_Changement_Niveau_Ouverture_Services"))).alias(
+            "date_changement_niveau_ouverture_services"
+        ),
+        _text(F.col("p.Num_Depannage")).alias("num_depannage"),
+        F.try_to_date(_text(F.col("p.Date_Derniere_Modification_FTA"))).alias("date_derniere_modification_fta"),
+        *sides,
+        F.lit("kWh").alias("unite"),
     )
 
 
