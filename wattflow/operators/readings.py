@@ -181,6 +181,11 @@ def energy_event_flags(events: DataFrame) -> DataFrame:
     )
 
 
+def with_month_start_flag(df: DataFrame) -> DataFrame:
+    """Add `premier_du_mois`: the reading's civil day is the 1st of a month."""
+    return df.withColumn("premier_du_mois", F.dayofmonth(civil_date("date_releve")) == 1)
+
+
 SOURCE_PRIORITY = {"flux_C15": 0, "flux_R64": 1, "flux_R151": 2}
 
 
@@ -215,9 +220,12 @@ def reading_timeline(spine: DataFrame, readings: DataFrame, flags: DataFrame) ->
         civil_date("date_evenement").alias("_day"),
     )
     day = civil_date("date_releve")
+    month_start = (
+        F.col("premier_du_mois").cast("boolean") if "premier_du_mois" in readings.columns else F.dayofmonth(day) == 1
+    )
     first_of_month = (
         readings.where(F.col("source").isin("flux_R64", "flux_R151"))
-        .where(F.dayofmonth(day) == 1)
+        .where(month_start)
         .select("pdl", day.alias("_day"), "source", "releve_id", "nature_index", *INDEXES)
     )
     matched = boundaries.join(first_of_month, ["pdl", "_day"], "left").select(

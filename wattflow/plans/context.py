@@ -69,9 +69,13 @@ class BillingRun:
 
     @cached_property
     def readings(self) -> DataFrame:
-        return write_table(
-            readings.canonical_readings(self.table("periodic_readings"), self.events), self.spark, "readings"
+        """The readings mart, written partitioned by source and by whether the
+        reading falls on the 1st of a civil month, so the timeline's month-start
+        lookup reads only those partitions."""
+        mart = readings.with_month_start_flag(
+            readings.canonical_readings(self.table("periodic_readings"), self.events)
         )
+        return write_table(mart, self.spark, "readings", partition_by=["source", "premier_du_mois"])
 
     @cached_property
     def energy_flags(self) -> DataFrame:

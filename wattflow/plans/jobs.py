@@ -68,7 +68,7 @@ def event_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def canonical_readings(spark: SparkSession, tables_dir: str, bound: str = BOUND) -> DataFrame:
     """The readings table: daily, series and event readings, one row per reading id (written)."""
-    return BillingRun(spark, tables_dir, bound).readings
+    return BillingRun(spark, tables_dir, bound).readings.select(*readings.READING_COLUMNS)
 
 
 def energy_event_flags(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,12 +43,14 @@ def write_table(df: DataFrame, spark: SparkSession, name: str, partition_by: lis
     return spark.read.parquet(path)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast a rule table only when its row count is within `max_rows`.
+def bounded_broadcast(df: DataFrame, max_bytes: int = 64 * 1024 * 1024) -> DataFrame:
+    """Broadcast a rule table only when its planned size is within `max_bytes`.
 
-    Above the bound the table is returned as is and Spark plans a shuffle join.
+    The size is the optimizer's estimate for the plan, derived from the files
+    it scans; it is checked without running a job.  Above the bound the table
+    is returned as is and Spark plans a shuffle join instead.
     """
     from pyspark.sql import functions as F
 
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(df) if size <= max_bytes else df
