@@ -83,12 +83,37 @@ CASES_SCHEMA = (
     " _corrupt_record string"
 )
 
+R67_SCHEMA = (
+    "header struct<idDemande:string, codeFlux:string>,"
+    " mesures array<struct<idPrm:string, periode:struct<dateDebut:string, dateFin:string>,"
+    "  contexte:array<struct<etapeMetier:string, idMotifReleve:string,"
+    "   grandeur:array<struct<grandeurMetier:string, grandeurPhysique:string, unite:string,"
+    "    calendrier:array<struct<codeGrille:string, codeCalendrier:string,"
+    "     classeTemporelle:array<struct<idClasseTemporelle:string,"
+    "      quantite:array<struct<quantite:double, dbtMesure:string, finMesure:string, codeNature:string,"
+    "       codeStatut:string, dateCreation:string>>>>>>>>>>>>,"
+    " _corrupt_record string"
+)
+
+F15_SCHEMA = (
+    "En_Tete_Flux array<struct<Identifiant_Flux:string>>,"
+    " Rappel_En_Tete array<struct<Num_Facture:string, Date_Facture:string>>,"
+    " Donnees_Valorisation array<struct<Type_Facturation:string,"
+    "  Donnees_PRM:array<struct<Id_PRM:string, Ref_Situation_Contractuelle:string, Type_Compteur:string>>,"
+    "  Groupe_Valorise:array<struct<Nature_EV:string, Element_Valorise:array<struct<Id_EV:string, Libelle_EV:string,"
+    "   Taux_TVA_Applicable:string, Formule_Tarifaire_Acheminement:string, Unite_Quantite:string, Prix_Unitaire:string,"
+    "   Quantite:string, Montant_HT:string, Date_Debut:string, Date_Fin:string>>>>>>,"
+    " _corrupt_record string"
+)
+
 FEED_SCHEMAS = {
     "flux_C15": ("xml", C15_SCHEMA),
     "flux_R151": ("xml", R151_SCHEMA),
     "flux_R64": ("json", R64_SCHEMA),
     "flux_X12": ("xml", CASES_SCHEMA),
     "flux_X13": ("xml", CASES_SCHEMA),
+    "flux_R67": ("json", R67_SCHEMA),
+    "flux_F15": ("xml", F15_SCHEMA),
 }
 
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
@@ -289,3 +314,96 @@ def flatten_cases(docs: DataFrame, flux_type: str = "flux_X12") -> DataFrame:
     cols = ["jalon_date_heure", "affaire_etat", "affaire_etat_libelle", "statut", "prestation", "prestation_libelle", "pdl", "segment"]
     best = rows.groupBy("affaire_id", "jalon_num").agg(F.max(F.struct("modification_date", "file_name", *cols)).alias("_b"))
     return best.select("affaire_id", "jalon_num", *[F.col(f"_b.{c}").alias(c) for c in cols], F.lit(origine).alias("origine"))
+
+
+def _grid_rank(grid: Column, calendar: Column) -> Column:
+    return (
+        F.when((grid == "D") & (calendar == "DI000003"), 0)
+        .when((grid == "D") & (calendar == "DI000001"), 1)
+        .when(grid == "D", 2)
+        .otherwise(3)
+    )
+
+
+def flatten_r67(docs: DataFrame) -> DataFrame:
+    """Billed energy per (pdl, debut, fin) from R67 JSON documents.
+
+    All contexts of consumed active energy (CONS/EA) are read; quantities in Wh
+    become kWh floored (negative corrections stay negative).  Per period the
+    best grid wins (D with DI000003, D with DI000001, other D, then the rest),
+    then the latest delivery, then the latest creation.
+    """
+    d = parse_documents(docs, "flux_R67").where("parse_ok")
+    m = d.select("file_name", "modification_date", F.explode("doc.mesures").alias("m"))
+    c = m.select("file_name", "modification_date", F.col("m.idPrm").alias("pdl"), F.explode("m.contexte").alias("c"))
+    g = c.select("file_name", "modification_date", "pdl", F.explode("c.grandeur").alias("g")).where(
+        (F.col("g.grandeurMetier") == "CONS") & (F.col("g.grandeurPhysique") == "EA")
+    )
+    k = g.select("file_name", "modification_date", "pdl", F.explode("g.calendrier").alias("k"))
+    t = k.select(
+        "file_name", "modification_date", "pdl", F.col("k.codeGrille").alias("code_grille"),
+        F.col("k.codeCalendrier").alias("code_calendrier"), F.explode("k.classeTemporelle").alias("t"),
+    )
+    t = t.withColumn("reg", F.lower(F.trim(F.col("t.idClasseTemporelle")))).where(F.col("reg").isin(*REGISTERS))
+    q = t.select(
+        "file_name", "modification_date", "pdl", "code_grille", "code_calendrier", "reg", F.explode("t.quantite").alias("q")
+    ).select(
+        "file_name", "modification_date", "pdl", "code_grille", "code_calendrier", "reg",
+        F.try_to_date(F.col("q.dbtMesure")).alias("debut"),
+        F.try_to_date(F.col("q.finMesure")).alias("fin"),
+        F.col("q.codeNature").alias("code_nature"),
+        F.col("q.codeStatut").alias("code_statut"),
+        _instant(F.col("q.dateCreation")).alias("date_creation"),
+        F.floor(F.col("q.quantite") / 1000).cast("bigint").alias("kwh"),
+    )
+    key = ["pdl", "debut", "fin", "code_grille", "code_calendrier", "code_nature", "code_statut", "date_creation",
+           "file_name", "modification_date"]
+    per_doc = q.groupBy(*key).agg(
+        *[F.max(F.when(F.col("reg") == r, F.col("kwh"))).alias(f"energie_{r}_kwh") for r in REGISTERS]
+    )
+    cols = ["code_grille", "code_calendrier", "code_nature", "code_statut", "file_name",
+            *[f"energie_{r}_kwh" for r in REGISTERS]]
+    best = per_doc.groupBy("pdl", "debut", "fin").agg(
+        F.max(F.struct((-_grid_rank(F.col("code_grille"), F.col("code_calendrier"))).alias("_r"),
+                       "modification_date", "date_creation", *cols)).alias("_b")
+    )
+    return best.select(
+        "pdl", "debut", "fin", *[F.col(f"_b.{c}").alias(c) for c in ["date_creation", "modification_date", *cols]]
+    )
+
+
+def flatten_f15(docs: DataFrame) -> DataFrame:
+    """One row per priced element of F15 network invoices, with the invoice header."""
+    d = parse_documents(docs, "flux_F15").where("parse_ok")
+    head = F.get(F.col("doc.Rappel_En_Tete"), 0)
+    v = d.select(
+        "file_name", head["Num_Facture"].alias("_num"), head["Date_Facture"].alias("_date"),
+        F.explode("doc.Donnees_Valorisation").alias("v"),
+    )
+    prm = F.get(F.col("v.Donnees_PRM"), 0)
+    gv = v.select(
+        "file_name", "_num", "_date", F.col("v.Type_Facturation").alias("_type"), prm.alias("_prm"),
+        F.explode("v.Groupe_Valorise").alias("g"),
+    )
+    e = gv.select("file_name", "_num", "_date", "_type", "_prm", F.col("g.Nature_EV").alias("_nature"),
+                  F.explode("g.Element_Valorise").alias("e"))
+    return e.select(
+        _text(F.col("_num")).alias("num_facture"),
+        F.try_to_date(_text(F.col("_date"))).alias("date_facture"),
+        _text(F.col("_type")).alias("type_facturation"),
+        _text(F.col("_prm.Id_PRM")).alias("pdl"),
+        _text(F.col("_prm.Ref_Situation_Contractuelle")).alias("rsc"),
+        _text(F.col("_prm.Type_Compteur")).alias("type_compteur"),
+        _text(F.col("_nature")).alias("nature_ev"),
+        _text(F.col("e.Id_EV")).alias("id_ev"),
+        _text(F.col("e.Libelle_EV")).alias("libelle_ev"),
+        _text(F.col("e.Taux_TVA_Applicable")).alias("taux_tva_applicable"),
+        _text(F.col("e.Formule_Tarifaire_Acheminement")).alias("formule_tarifaire_acheminement"),
+        _text(F.col("e.Unite_Quantite")).alias("unite"),
+        _text(F.col("e.Prix_Unitaire")).try_cast("double").alias("prix_unitaire"),
+        _text(F.col("e.Quantite")).try_cast("double").alias("quantite"),
+        _text(F.col("e.Montant_HT")).try_cast("double").alias("montant_ht"),
+        F.try_to_date(_text(F.col("e.Date_Debut"))).alias("date_debut"),
+        F.try_to_date(_text(F.col("e.Date_Fin"))).alias("date_fin"),
+        "file_name",
+    )
