@@ -106,6 +106,40 @@ F15_SCHEMA = (
     " _corrupt_record string"
 )
 
+C12_SCHEMA = (
+    "Contrat array<struct<PRM:array<struct<Identifiant:string, Type_Evenement:array<struct<Date_Evenement:string,"
+    " Alimentation:array<struct<Alimentation_Principale:array<struct<Domaine_De_Tension:string>>>>,"
+    " Situation_Contractuelle:array<struct<Date_Debut:string, Date_Fin:string, Profil:string,"
+    "  Synthese_Contractuelle:array<struct<Date_De_Premiere_Mise_En_Service:string>>,"
+    "  Evenement:array<struct<Nature_Evenement:array<string>, Numero_Affaire:string>>,"
+    "  Utilisateur_Reseau:array<struct<Personne_Morale:array<struct<Raison_Sociale:string, Code_APE:string>>>>,"
+    "  Option_Tarifaire_TURPE_Souscrite:array<struct<Option_Tarifaire_TURPE:array<struct<Libelle:string>>,"
+    "   Classe_Temporelle_TURPE_Souscrite:array<struct<Libelle:string, Puissance_Souscrite:string>>>>>>>>>>>>,"
+    " _corrupt_record string"
+)
+
+R15_SCHEMA = (
+    "En_Tete_Flux array<struct<Unite_Mesure_Index:string>>,"
+    " PRM array<struct<Id_PRM:string, Donnees_Releve:array<struct<Date_Releve:string, Id_Calendrier_Distributeur:string,"
+    "  Id_Affaire:string, Id_Releve:string, Nature_Index:string, Id_Calendrier:string, Ref_Situation_Contractuelle:string,"
+    "  Type_Compteur:string, Motif_Releve:string, Ref_Demandeur:string, Statut_Releve:string,"
+    "  Autoconsommation_Collective:string,"
+    "  Classe_Temporelle_Distributeur:array<struct<Id_Classe_Temporelle:string, Classe_Mesure:string,"
+    "   Sens_Mesure:string, Valeur:string>>>>>>,"
+    " _corrupt_record string"
+)
+
+F12_SCHEMA = (
+    "Rappel_En_Tete array<struct<Num_Facture:string, Date_Facture:string>>,"
+    " Sous_Lot array<struct<Num_Sous_Lot:string, Type_Facturation:string, Motif_Rectif:string, Id_PRM:string,"
+    "  Type_PRM:string, Code_Segmentation_ERDF:string, Puissance_Ponderee:string, Autoproducteur:string,"
+    "  Tarif_Souscrit:string, Element_Valorise:array<struct<Id_EV:string, Libelle_EV:string, Code_Recapitulatif:string,"
+    "   CSPE_Applicable:string, Taux_TVA_Applicable:string, Code_Debit_Credit:string,"
+    "   Acheminement:array<struct<Date_Debut:string, Date_Fin:string, Unite_Quantite:string, Quantite:string,"
+    "    Prix_Unitaire:string, Montant_HT:string>>>>>>,"
+    " _corrupt_record string"
+)
+
 FEED_SCHEMAS = {
     "flux_C15": ("xml", C15_SCHEMA),
     "flux_R151": ("xml", R151_SCHEMA),
@@ -114,6 +148,9 @@ FEED_SCHEMAS = {
     "flux_X13": ("xml", CASES_SCHEMA),
     "flux_R67": ("json", R67_SCHEMA),
     "flux_F15": ("xml", F15_SCHEMA),
+    "flux_C12": ("xml", C12_SCHEMA),
+    "flux_R15": ("xml", R15_SCHEMA),
+    "flux_F12": ("xml", F12_SCHEMA),
 }
 
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
@@ -407,3 +444,124 @@ def flatten_f15(docs: DataFrame) -> DataFrame:
         F.try_to_date(_text(F.col("e.Date_Fin"))).alias("date_fin"),
         "file_name",
     )
+
+
+# Subscribed-power labels of large-site contracts and the register each one
+# fills; HPE and HCE are the summer peak/off-peak names of hpb and hcb.
+C12_POWER_LABELS = {"HPH": "hph", "HCH": "hch", "HPB": "hpb", "HCB": "hcb", "HPE": "hpb", "HCE": "hcb"}
+
+
+def flatten_c12(docs: DataFrame) -> DataFrame:
+    """One row per contract of C12 documents: its first PRM, first event and situation.
+
+    Subscribed powers are pivoted by time-class label into the four C4
+    registers; other labels (high-voltage classes) are dropped.
+    """
+    d = parse_documents(docs, "flux_C12").where("parse_ok")
+    c = d.select("file_name", F.posexplode("doc.Contrat").alias("_pos", "c"))
+    prm = F.get(F.col("c.PRM"), 0)
+    ev = F.get(prm["Type_Evenement"], 0)
+    sit = F.get(ev["Situation_Contractuelle"], 0)
+    option = F.get(sit["Option_Tarifaire_TURPE_Souscrite"], 0)
+    classes = option["Classe_Temporelle_TURPE_Souscrite"]
+    person = F.get(F.get(sit["Utilisateur_Reseau"], 0)["Personne_Morale"], 0)
+    event = F.get(sit["Evenement"], 0)
+
+    def power(register: str) -> Column:
+        labels = [k for k, v in C12_POWER_LABELS.items() if v == register]
+        matching = F.filter(classes, lambda k: F.upper(F.trim(k["Libelle"])).isin(*labels))
+        return F.array_max(F.transform(matching, lambda k: _text(k["Puissance_Souscrite"]).try_cast("double")))
+
+    return c.select(
+        F.concat(F.col("file_name"), F.lit("#"), (F.col("_pos") + 1).cast("string")).alias("occurrence_id"),
+        _text(prm["Identifiant"]).alias("pdl"),
+        _instant(ev["Date_Evenement"]).alias("date_evenement"),
+        _text(F.get(F.get(ev["Alimentation"], 0)["Alimentation_Principale"], 0)["Domaine_De_Tension"]).alias("domaine_tension"),
+        F.try_to_date(_text(sit["Date_Debut"])).alias("date_debut"),
+        F.try_to_date(_text(sit["Date_Fin"])).alias("date_fin"),
+        _text(sit["Profil"]).alias("profil"),
+        F.try_to_date(_text(F.get(sit["Synthese_Contractuelle"], 0)["Date_De_Premiere_Mise_En_Service"])).alias("date_mise_en_service"),
+        _text(F.get(event["Nature_Evenement"], 0)).alias("nature_evenement"),
+        _text(event["Numero_Affaire"]).alias("numero_affaire"),
+        _text(person["Raison_Sociale"]).alias("raison_sociale"),
+        _text(person["Code_APE"]).alias("code_ape"),
+        _text(F.get(option["Option_Tarifaire_TURPE"], 0)["Libelle"]).alias("option_tarifaire"),
+        *[power(r).alias(f"puissance_souscrite_{r}_kva") for r in ("hph", "hch", "hpb", "hcb")],
+    )
+
+
+# Measurement classes of self-consumption readings and the family each one
+# feeds: 3 self-produced, 4 other-produced, 5 self-consumed, 6 surplus.
+SELF_CONSUMPTION_CLASSES = {"3": "autoproduite", "4": "alloproduite", "5": "autoconsommee", "6": "surplus"}
+
+
+def flatten_r15(docs: DataFrame, self_consumption: bool = False) -> DataFrame:
+    """One row per cyclic reading of R15 documents, with its native reading id.
+
+    Indexes count classes with Classe_Mesure 1 and Sens_Mesure 0, in kWh as
+    delivered.  With `self_consumption`, classes 3 to 6 add the four families
+    `ea_<family>_index_<register>_kwh`.
+    """
+    d = parse_documents(docs, "flux_R15").where("parse_ok")
+    p = d.select("file_name", F.posexplode("doc.PRM").alias("_p", "p"))
+    r = p.select("file_name", "_p", F.col("p.Id_PRM").alias("_pdl"), F.posexplode("p.Donnees_Releve").alias("_r", "r"))
+    classes = F.col("r.Classe_Temporelle_Distributeur")
+
+    def index(register: str, measure: str, sens: str | None) -> Column:
+        keep = (lambda c: (_text(c["Classe_Mesure"]) == measure) & (_text(c["Sens_Mesure"]) == sens)) if sens else (
+            lambda c: _text(c["Classe_Mesure"]) == measure
+        )
+        return _register_value(classes, register, lambda c: _whole_kwh(c["Valeur"]), keep)
+
+    extra = []
+    if self_consumption:
+        extra = [
+            index(reg, measure, None).alias(f"ea_{family}_index_{reg}_kwh")
+            for measure, family in SELF_CONSUMPTION_CLASSES.items()
+            for reg in REGISTERS
+        ]
+    return r.select(
+        F.format_string("%s#%d#%d", F.col("file_name"), F.col("_p") + 1, F.col("_r") + 1).alias("occurrence_id"),
+        _text(F.col("r.Id_Releve")).alias("id_releve"),
+        _text(F.col("_pdl")).alias("pdl"),
+        _instant(F.col("r.Date_Releve")).alias("date_releve"),
+        _text(F.col("r.Nature_Index")).alias("nature_index"),
+        _text(F.col("r.Id_Calendrier_Distributeur")).alias("id_calendrier_distributeur"),
+        _text(F.col("r.Id_Calendrier")).alias("id_calendrier_fournisseur"),
+        _text(F.col("r.Ref_Situation_Contractuelle")).alias("rsc"),
+        _text(F.col("r.Type_Compteur")).alias("type_compteur"),
+        _text(F.col("r.Motif_Releve")).alias("motif_releve"),
+        _text(F.col("r.Statut_Releve")).alias("statut_releve"),
+        _text(F.col("r.Id_Affaire")).alias("id_affaire"),
+        *[index(reg, "1", "0").alias(f"index_{reg}_kwh") for reg in REGISTERS],
+        F.lit("kWh").alias("unite"),
+        *extra,
+    )
+
+
+def flatten_f12(docs: DataFrame) -> DataFrame:
+    """One row per priced element of F12 (large-site) invoices, amounts from the first routing block."""
+    d = parse_documents(docs, "flux_F12").where("parse_ok")
+    head = F.get(F.col("doc.Rappel_En_Tete"), 0)
+    lot = d.select("file_name", head.alias("_h"), F.explode("doc.Sous_Lot").alias("l"))
+    e = lot.select("file_name", "_h", "l", F.explode("l.Element_Valorise").alias("e"))
+    a = F.get(F.col("e.Acheminement"), 0)
+    return e.select(
+        _text(F.col("_h.Num_Facture")).alias("num_facture"),
+        F.try_to_date(_text(F.col("_h.Date_Facture"))).alias("date_facture"),
+        _text(F.col("l.Num_Sous_Lot")).alias("num_sous_lot"),
+        _text(F.col("l.Type_Facturation")).alias("type_facturation"),
+        _text(F.col("l.Id_PRM")).alias("pdl"),
+        _text(F.col("l.Tarif_Souscrit")).alias("tarif_souscrit"),
+        _text(F.col("e.Id_EV")).alias("id_ev"),
+        _text(F.col("e.Libelle_EV")).alias("libelle_ev"),
+        _text(F.col("e.Taux_TVA_Applicable")).alias("taux_tva_applicable"),
+        _text(F.col("e.Code_Debit_Credit")).alias("code_debit_credit"),
+        F.try_to_date(_text(a["Date_Debut"])).alias("date_debut"),
+        F.try_to_date(_text(a["Date_Fin"])).alias("date_fin"),
+        _text(a["Unite_Quantite"]).alias("unite"),
+        _text(a["Quantite"]).try_cast("double").alias("quantite"),
+        _text(a["Prix_Unitaire"]).try_cast("double").alias("prix_unitaire"),
+        _text(a["Montant_HT"]).try_cast("double").alias("montant_ht"),
+        "file_name",
+    )
