@@ -264,3 +264,11 @@ def distinct_case_ids(events: DataFrame, milestones: DataFrame) -> DataFrame:
     b = milestones.select(F.col("affaire_id").alias("id_affaire"))
     return a.unionByName(b).distinct()
 
+
+
+def select_feed(df: DataFrame, *predicates: Column) -> DataFrame:
+    """Rows of a feed table matching every predicate (equality, IN, comparisons)."""
+    out = df
+    for p in predicates:
+        out = out.where(p)
+    return out

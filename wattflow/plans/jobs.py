@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattflow.functions.civil import civil_midnight_literal
-from wattflow.operators import contracts, periods, readings, tariffs
+from wattflow.operators import contracts, readings, tariffs
 from wattflow.plans.context import BillingRun
 from wattflow.sources.storage import write_table
 from wattflow.sources.tables import read_table
