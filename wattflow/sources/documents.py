@@ -167,19 +167,18 @@ def parse_documents(docs: DataFrame, flux_type: str) -> DataFrame:
 
 
 def parse_report(docs: DataFrame) -> DataFrame:
-    """Per feed type: documents, parsed and malformed counts."""
-    parts = [
-        parse_documents(docs, ft).groupBy("flux_type").agg(
-            F.count(F.lit(1)).alias("documents"),
-            F.count_if("parse_ok").alias("parses"),
-            F.count_if(~F.col("parse_ok")).alias("malformes"),
-        )
-        for ft in FEED_SCHEMAS
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Per feed type: documents, parsed and malformed counts, in one pass over the documents."""
+    ok = None
+    for flux_type, (kind, schema) in FEED_SCHEMAS.items():
+        parsed = (F.from_xml if kind == "xml" else F.from_json)(F.col("content"), schema, _PARSE_OPTIONS)
+        good = parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+        ok = F.when(F.col("flux_type") == flux_type, good) if ok is None else ok.when(F.col("flux_type") == flux_type, good)
+    d = docs.where(F.col("flux_type").isin(*FEED_SCHEMAS)).select("flux_type", ok.alias("parse_ok"))
+    return d.groupBy("flux_type").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.count_if("parse_ok").alias("parses"),
+        F.count_if(~F.col("parse_ok")).alias("malformes"),
+    )
 
 
 def _register_value(classes: Column, register: str, value, keep=None) -> Column:
