@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from wattflow.functions.civil import civil_midnight_literal
 from wattflow.operators import billing, contracts, periods, readings, tariffs
-from wattflow.sources.storage import write_table
-from wattflow.sources.tables import read_table
+from wattflow.sources.storage import input_fingerprint, reusable_table, write_table
+from wattflow.sources.tables import read_table, table_path
 
 
 class BillingRun:
@@ -34,9 +34,21 @@ class BillingRun:
         self.spark = spark
         self.tables_dir = tables_dir
         self.tables = tables or {}
+        self.bound_text, self.horizon_text = bound, horizon or bound
         self.bound = civil_midnight_literal(bound)
         self.horizon = civil_midnight_literal(horizon or bound)
 
+    def _mart(self, name: str, inputs: list[str], build, **write_args) -> DataFrame:
+        """Write a mart once per session and input state; later runs reuse it."""
+        if self.tables or self.tables_dir is None:
+            return write_table(build(), self.spark, name, **write_args)
+        paths = [table_path(self.tables_dir, t) for t in inputs]
+        settings = tuple(
+            self.spark.conf.get(k) for k in ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions")
+        )
+        key = (input_fingerprint(self.spark, paths), self.bound_text, self.horizon_text, settings)
+        return reusable_table(self.spark, name, key, lambda: write_table(build(), self.spark, name, **write_args))
+
     def table(self, name: str) -> DataFrame:
         """A feed table: one given to the run, else read from the tables folder."""
         if name in self.tables:
@@ -49,7 +61,9 @@ class BillingRun:
 
     @cached_property
     def spine(self) -> DataFrame:
-        return write_table(contracts.contract_spine(self.events, self.bound), self.spark, "contract_spine")
+        return self._mart(
+            "contract_spine", ["contract_events"], lambda: contracts.contract_spine(self.events, self.bound)
+        )
 
     @cached_property
     def history(self) -> DataFrame:
@@ -72,10 +86,14 @@ class BillingRun:
         """The readings mart, written partitioned by source and by whether the
         reading falls on the 1st of a civil month, so the timeline's month-start
         lookup reads only those partitions."""
-        mart = readings.with_month_start_flag(
-            readings.canonical_readings(self.table("periodic_readings"), self.events)
+        return self._mart(
+            "readings",
+            ["periodic_readings", "contract_events"],
+            lambda: readings.with_month_start_flag(
+                readings.canonical_readings(self.table("periodic_readings"), self.events)
+            ),
+            partition_by=["source", "premier_du_mois"],
         )
-        return write_table(mart, self.spark, "readings", partition_by=["source", "premier_du_mois"])
 
     @cached_property
     def energy_flags(self) -> DataFrame:
@@ -83,8 +101,11 @@ class BillingRun:
 
     @cached_property
     def timeline(self) -> DataFrame:
-        tl = readings.reading_timeline(self.spine, self.readings, self.energy_flags)
-        return write_table(tl, self.spark, "reading_timeline")
+        return self._mart(
+            "reading_timeline",
+            ["periodic_readings", "contract_events"],
+            lambda: readings.reading_timeline(self.spine, self.readings, self.energy_flags),
+        )
 
     @cached_property
     def energy_periods(self) -> DataFrame:
@@ -104,5 +125,8 @@ class BillingRun:
 
     @cached_property
     def monthly(self) -> DataFrame:
-        merged = billing.monthly_billing(self.monthly_subscriptions, self.monthly_energy)
-        return write_table(merged, self.spark, "monthly_billing")
+        return self._mart(
+            "monthly_billing",
+            ["periodic_readings", "contract_events", "tariff_grid"],
+            lambda: billing.monthly_billing(self.monthly_subscriptions, self.monthly_energy),
+        )

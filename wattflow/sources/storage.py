@@ -54,3 +54,59 @@ def bounded_broadcast(df: DataFrame, max_bytes: int = 64 * 1024 * 1024) -> DataF
 
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return F.broadcast(df) if size <= max_bytes else df
+
+
+_REUSABLE: dict[tuple, str] = {}
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
+    """(path, size, modification time) of every file under `paths`, listed on the driver.
+
+    Only file metadata is read, never data; a change to any input file changes
+    the fingerprint.
+    """
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    entries = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            entries.append((p, -1, -1))
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(entries))
+
+
+def reusable_table(spark: SparkSession, name: str, key: tuple, build) -> DataFrame:
+    """Write the mart `build()` once per session and input fingerprint, then reuse it.
+
+    `key` must identify everything the mart depends on (input fingerprint and
+    parameters).  A later job of the same session with the same key reads the
+    written mart instead of recomputing it.
+    """
+    full_key = (spark.sparkContext.applicationId, work_root(spark), name, key)
+    path = _REUSABLE.get(full_key)
+    if path is not None:
+        try:
+            return spark.read.parquet(path)
+        except Exception:
+            _REUSABLE.pop(full_key, None)
+    df = build()
+    path = df.inputFiles()[0].rsplit("/", 1)[0] if df.inputFiles() else None
+    if path is not None:
+        _REUSABLE[full_key] = _table_root(path, name)
+    return df
+
+
+def _table_root(file_dir: str, name: str) -> str:
+    """Root folder of a written table, given the folder of one of its files."""
+    marker = f"/wattflow-tables/{name}-"
+    i = file_dir.find(marker)
+    if i < 0:
+        return file_dir
+    end = file_dir.find("/", i + len(marker))
+    return file_dir if end < 0 else file_dir[:end]
