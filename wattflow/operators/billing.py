@@ -143,6 +143,13 @@ def billing_month(monthly: DataFrame, month: str | None = None, rsc: str | None
     return df.join(F.broadcast(latest), month_label(df["debut"]) == latest["_m"], "inner").drop("_m")
 
 
+def with_period_labels(df: DataFrame) -> DataFrame:
+    """Add French civil labels of the bounds: '01 mars 2025', or 'en cours' when open."""
+    from wattflow.functions.civil import readable_day
+
+    return df.withColumn("debut_lisible", readable_day("debut")).withColumn("fin_lisible", readable_day("fin"))
+
+
 def month_bounds(month: str):
     """Instants of the civil month's first midnight and of the next month's."""
     start = month_start_instant(F.lit(month))

@@ -81,10 +81,7 @@ def export_violations(export: DataFrame) -> DataFrame:
 
 def write_json_lines(df: DataFrame, path: str, violations: DataFrame) -> None:
     """Write `df` as JSON lines only when no rule is violated; otherwise raise."""
-    bad = violations.where(F.col("nb_violations") > 0).collect()
-    if bad:
-        raise ValueError("export rejected: " + ", ".join(f"{r['regle']}={r['nb_violations']}" for r in bad))
-    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+    export_table(df, path, "json", violations)
 
 
 def point_timeline(events: DataFrame, timeline: DataFrame, energy: DataFrame) -> DataFrame:
@@ -109,3 +106,20 @@ def point_timeline(events: DataFrame, timeline: DataFrame, energy: DataFrame) ->
     )
     rows = ev.unionByName(rd, allowMissingColumns=True).unionByName(en, allowMissingColumns=True)
     return rows.orderBy("rsc", "date", "_fam", "reference").drop("_fam")
+
+
+def export_table(df: DataFrame, path: str, fmt: str, violations: DataFrame | None = None, omit_nulls: bool = False) -> None:
+    """Validate, then write `df` as JSON lines, CSV or Parquet; any violation means no output."""
+    if violations is not None:
+        bad = violations.where(F.col("nb_violations") > 0).collect()
+        if bad:
+            raise ValueError("export rejected: " + ", ".join(f"{r['regle']}={r['nb_violations']}" for r in bad))
+    writer = df.write.mode("errorifexists")
+    if fmt == "json":
+        writer.option("ignoreNullFields", str(omit_nulls).lower()).json(path)
+    elif fmt == "csv":
+        writer.option("header", "true").csv(path)
+    elif fmt == "parquet":
+        writer.parquet(path)
+    else:
+        raise ValueError(f"unknown export format {fmt!r}")

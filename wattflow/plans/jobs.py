@@ -661,3 +661,27 @@ def rebuild_feed_tables(spark: SparkSession, tables_dir: str, bound: str = BOUND
     from wattflow.plans.rebuild import rebuild_from_documents
 
     return rebuild_from_documents(spark, _t(spark, tables_dir, "feed_documents"), bound)
+
+
+def billing_report(
+    spark: SparkSession, tables_dir: str, month: str = CAMPAIGN_MONTH, bound: str = BOUND, horizon: str = HORIZON,
+) -> DataFrame:
+    """A month's billing report written as three tables: summary, reconciled lines, lines with a power memo."""
+    from wattflow.operators import billing, erp
+    from wattflow.sources.storage import new_table_path
+
+    df, run = _reconciled(spark, tables_dir, month, bound, horizon, False)
+    memo = run.monthly.where((F.col("mois_annee") == month) & (F.col("memo_puissance") != "")).select(
+        "rsc", "memo_puissance"
+    )
+    tables = {
+        "synthese": erp.billing_summary(df),
+        "lignes": billing.with_period_labels(df),
+        "lignes_memo_puissance": df.join(memo, "rsc", "inner"),
+    }
+    rows = []
+    for name, t in tables.items():
+        path = new_table_path(spark, f"billing_report_{name}")
+        t.write.mode("errorifexists").parquet(path)
+        rows.append((name, path, spark.read.parquet(path).count()))
+    return spark.createDataFrame(rows, "table_name string, path string, nb_lignes long")
