@@ -82,3 +82,13 @@ def test_reconciliation_keeps_line_count(spark, data_root):
 def test_first_excise_month_precedes_first_rate(spark, data_root):
     with pytest.raises(Exception, match="rate"):
         jobs.monthly_excise(spark, os.path.join(data_root, "sf0.01"), quarter=None).collect()
+
+
+def test_scoped_run_equals_full_run_restricted(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    full = BillingRun(spark, tables, "2026-01-01").monthly
+    some = full.select("pdl", "rsc").where(F.col("pdl").isNotNull()).orderBy("rsc").first()
+    scoped = BillingRun(spark, tables, "2026-01-01", pdl=some["pdl"]).monthly
+    assert _rows(scoped) == _rows(full.where(F.col("pdl") == some["pdl"]))
+    by_contract = BillingRun(spark, tables, "2026-01-01", rsc=some["rsc"]).monthly
+    assert _rows(by_contract) == _rows(full.where(F.col("rsc") == some["rsc"]))

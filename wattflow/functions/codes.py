@@ -69,6 +69,12 @@ def series_reading_nature(status) -> Column:
     return F.when(c == "CORR", F.lit("corrigé")).otherwise(F.lit("réel"))
 
 
+def billed_nature(code) -> Column:
+    """R67 nature: R is 'réel', C 'régularisé', anything else 'estimé'."""
+    c = F.col(code) if isinstance(code, str) else code
+    return F.when(c == "R", F.lit("réel")).when(c == "C", F.lit("régularisé")).otherwise(F.lit("estimé"))
+
+
 def quality_of_nature(nature) -> Column:
     c = F.col(nature) if isinstance(nature, str) else nature
     return (

@@ -69,8 +69,10 @@ def contract_spine(events: DataFrame, bound) -> DataFrame:
     occurrence_id).  Extra columns `occurrence_id` and `is_boundary` keep that
     order available to later windows.
     """
-    ev = distinct_events(events.where(F.col("rsc").isNotNull())).repartition("rsc")
-    ev = latest_event_per_instant(ev)
+    # One event per (rsc, instant, code) also collapses exact copies, so no
+    # separate de-duplication shuffle is needed: one exchange on rsc serves
+    # every window of the spine.
+    ev = latest_event_per_instant(events.where(F.col("rsc").isNotNull()).repartition("rsc"))
     facts = ev.select(
         "rsc",
         "pdl",
@@ -172,3 +174,19 @@ def contract_exits(events: DataFrame, rsc_list: DataFrame) -> DataFrame:
         F.col("_e.evenement_declencheur").alias("evenement_declencheur"),
         civil_date(F.col("_e.date_evenement")).alias("date_sortie"),
     )
+
+
+def scope(df: DataFrame, horizon=None, pdl: str | None = None, rsc: str | None = None, time_col: str = "date_evenement") -> DataFrame:
+    """Rows up to `horizon` (inclusive), optionally of one point or one contract.
+
+    Applied to the inputs before any window, so the filters reach the scan and
+    a scoped run equals the full run restricted to that point or contract.
+    """
+    out = df
+    if horizon is not None:
+        out = out.where(F.col(time_col) <= horizon)
+    if pdl is not None:
+        out = out.where(F.col("pdl") == pdl)
+    if rsc is not None:
+        out = out.where(F.col("rsc") == rsc)
+    return out

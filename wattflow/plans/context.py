@@ -29,18 +29,19 @@ class BillingRun:
 
     def __init__(
         self, spark: SparkSession, tables_dir: str | None, bound: str, horizon: str | None = None,
-        tables: dict[str, DataFrame] | None = None,
+        tables: dict[str, DataFrame] | None = None, pdl: str | None = None, rsc: str | None = None,
     ):
         self.spark = spark
         self.tables_dir = tables_dir
         self.tables = tables or {}
+        self.pdl, self.rsc = pdl, rsc
         self.bound_text, self.horizon_text = bound, horizon or bound
         self.bound = civil_midnight_literal(bound)
         self.horizon = civil_midnight_literal(horizon or bound)
 
     def _mart(self, name: str, inputs: list[str], build, **write_args) -> DataFrame:
         """Write a mart once per session and input state; later runs reuse it."""
-        if self.tables or self.tables_dir is None:
+        if self.tables or self.tables_dir is None or self._scoped():
             return write_table(build(), self.spark, name, **write_args)
         paths = [table_path(self.tables_dir, t) for t in inputs]
         settings = tuple(
@@ -57,7 +58,10 @@ class BillingRun:
 
     @cached_property
     def events(self) -> DataFrame:
-        return self.table("contract_events")
+        return contracts.scope(self.table("contract_events"), pdl=self.pdl, rsc=self.rsc)
+
+    def _scoped(self) -> bool:
+        return self.pdl is not None or self.rsc is not None
 
     @cached_property
     def spine(self) -> DataFrame:
@@ -90,7 +94,7 @@ class BillingRun:
             "readings",
             ["periodic_readings", "contract_events"],
             lambda: readings.with_month_start_flag(
-                readings.canonical_readings(self.table("periodic_readings"), self.events)
+                readings.canonical_readings(contracts.scope(self.table("periodic_readings"), pdl=self.pdl), self.events)
             ),
             partition_by=["source", "premier_du_mois"],
         )
