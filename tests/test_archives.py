@@ -50,3 +50,15 @@ def test_completeness_counts_r151_parts_across_archives(spark):
     ]
     got = [tuple(r) for r in audit.audit_archive_completeness(listing(spark, rows)).collect()]
     assert got == [("R151", "R151|S1|00007", 2, 3, "R151|S1|00007 (2/3)")]
+
+
+def test_sequence_audit_runs_on_relay_journal(spark):
+    from wattflow.sources import archives
+
+    journal = spark.createDataFrame(
+        [("GRD_C15_Q_S1_A1_00001_20240101000000.zip", ["C15_1_1.xml"], "pousse", WHEN),
+         ("GRD_C15_Q_S1_A1_00003_20240102000000.zip", ["C15_1_1.xml"], "pousse", WHEN)],
+        archives.JOURNAL_SCHEMA,
+    )
+    found = {(r["anomalie"], r["detail"]) for r in audit.audit_archive_sequences(archives.journal_listing(journal)).collect()}
+    assert found == {("trou", "00002"), ("queue_inverifiable", "00003")}

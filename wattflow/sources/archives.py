@@ -163,6 +163,16 @@ def delivered(journal: DataFrame) -> DataFrame:
     return journal.where(F.col("statut").isin("pousse", "amorce")).select("zip").distinct()
 
 
+def journal_listing(journal: DataFrame) -> DataFrame:
+    """Relay journal rows as an archive listing (zip_name, flux, members), so the
+    numbering and completeness audits also run on what was relayed."""
+    feed = F.regexp_extract(F.col("zip"), r"_(C15|R151|R15|C12|F15|F12|X12|X13|R64|R67)_", 1)
+    return journal.select(
+        F.col("zip").alias("zip_name"), F.when(feed != "", feed).alias("flux"), F.col("fichiers").alias("members"),
+        F.col("at").alias("modification_date"),
+    ).dropDuplicates(["zip_name"])
+
+
 def unrelayed_archives(listing: DataFrame, journal: DataFrame, feeds: list[str]) -> DataFrame:
     """Listed archives of the chosen feeds with no delivered or seeded journal entry."""
     chosen = listing.where(F.col("flux").isin(*feeds))
