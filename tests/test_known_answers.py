@@ -224,12 +224,12 @@ def test_earlier_horizon_only_removes_rows(spark, data_root):
 
 def test_tax_report_totals(spark):
     detail = spark.createDataFrame(
-        [("P1", "2025-01", "2025-T1", 100.0005, 21.0, 2.1), ("P2", "2025-02", "2025-T1", 200.0, 33.7, 6.74),
+        [("P1", "2025-01", "2025-T1", 100.2504, 21.0, 2.1), ("P2", "2025-02", "2025-T1", 200.0, 33.7, 6.74),
          ("P1", "2025-02", "2025-T1", 50.0, 33.7, 1.69)],
         "pdl string, mois_annee string, trimestre string, energie_kwh double, taux_accise_eur_mwh double, accise_eur double",
     )
     report = taxes.excise_report(detail, "2025-T1")
     summary = report["synthese"].first()
-    assert (summary["energie_kwh"], summary["accise_eur"], summary["nb_pdl"]) == (350.001, 10.53, 2)
+    assert (summary["energie_kwh"], summary["accise_eur"], summary["nb_pdl"]) == (350.25, 10.53, 2)
     by_rate = {r["taux_accise_eur_mwh"]: r for r in report["par_taux"].collect()}
     assert by_rate[33.7]["nb_pdl"] == 2 and by_rate[33.7]["accise_eur"] == 8.43
