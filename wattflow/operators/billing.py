@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattflow.functions.civil import civil_date, civil_days_between, month_label, month_start_instant
+from wattflow.functions.civil import (
+    civil_date,
+    civil_days_between,
+    civil_midnight,
+    month_label,
+    month_start_instant,
+    readable_day,
+)
 from wattflow.functions.codes import quality_of_rank, quality_rank
 from wattflow.functions.money import exact_sum
 
@@ -145,8 +152,6 @@ def billing_month(monthly: DataFrame, month: str | None = None, rsc: str | None
 
 def with_period_labels(df: DataFrame) -> DataFrame:
     """Add French civil labels of the bounds: '01 mars 2025', or 'en cours' when open."""
-    from wattflow.functions.civil import readable_day
-
     return df.withColumn("debut_lisible", readable_day("debut")).withColumn("fin_lisible", readable_day("fin"))
 
 
@@ -154,6 +159,4 @@ def month_bounds(month: str):
     """Instants of the civil month's first midnight and of the next month's."""
     start = month_start_instant(F.lit(month))
     nxt = F.add_months(F.to_date(F.lit(month + "-01")), 1)
-    from wattflow.functions.civil import civil_midnight
-
     return start, civil_midnight(nxt)

@@ -1,14 +1,15 @@
 """Meter readings: event readings, the canonical readings table, the reading timeline.
 
 The periodic readings table is by far the largest input.  It is scanned with
-pushed-down filters, deduplicated with a map-side partial aggregation keyed
-by the reading id (a hash, so no key is hot), and joined to month boundaries
-only after being cut to readings taken on the 1st of a month.
+pushed-down filters, shuffled once on the reading id (an md5, so no key is
+hot even for a site holding a large share of the rows) to keep one row per
+id, and joined to month boundaries only after being cut to readings taken on
+the 1st of a civil month.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattflow.functions.civil import civil_date, civil_datetime_text
@@ -158,8 +159,6 @@ def energy_event_flags(events: DataFrame) -> DataFrame:
     after sides (both known); or an option that differs from the contract's
     previous event (both known).
     """
-    from pyspark.sql import Window
-
     ev = distinct_events(events.where(F.col("rsc").isNotNull()))
     w = Window.partitionBy("rsc").orderBy("date_evenement", "occurrence_id")
     fta = F.col("formule_tarifaire_acheminement")

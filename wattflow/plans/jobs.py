@@ -9,13 +9,18 @@ the end of 2025; pass others as keyword arguments.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattflow.functions.civil import civil_midnight_literal
-from wattflow.operators import contracts, readings, tariffs
+from wattflow.functions.civil import civil_date, civil_midnight_literal
+from wattflow.operators import audit, billing, contracts, erp, export, portfolio, readings, studies, tariffs, taxes
 from wattflow.plans.context import BillingRun
-from wattflow.sources.storage import write_table
+from wattflow.plans.rebuild import rebuild_from_documents
+from wattflow.sources import archives as arc
+from wattflow.sources import documents
+from wattflow.sources.storage import new_table_path, write_table
 from wattflow.sources.tables import read_table
 
 BOUND = "2026-01-01"
@@ -108,9 +113,7 @@ def billing_month(
     bound: str = BOUND, horizon: str = HORIZON,
 ) -> DataFrame:
     """Monthly billing rows of one civil month, by default the latest present."""
-    from wattflow.operators.billing import billing_month as pick
-
-    return pick(BillingRun(spark, tables_dir, bound, horizon).monthly, month, rsc)
+    return billing.billing_month(BillingRun(spark, tables_dir, bound, horizon).monthly, month, rsc)
 
 
 # Taxes ---------------------------------------------------------------------
@@ -122,8 +125,6 @@ AS_OF = "2025-12-31"
 
 def monthly_cta(spark: SparkSession, tables_dir: str, bound: str = BOUND, horizon: str = HORIZON) -> DataFrame:
     """CTA per contract and month, with the point's order name."""
-    from wattflow.operators import taxes
-
     run = BillingRun(spark, tables_dir, bound, horizon)
     df = taxes.monthly_cta(run.monthly, run.table("tax_rates"), run.table("erp_orders"))
     return df.select("rsc", "pdl", "mois_annee", "trimestre", "order_name", "turpe_fixe_eur", "taux_cta_pct", "cta_eur")
@@ -131,8 +132,6 @@ def monthly_cta(spark: SparkSession, tables_dir: str, bound: str = BOUND, horizo
 
 def monthly_excise(spark: SparkSession, tables_dir: str, quarter: str | None = QUARTER) -> DataFrame:
     """Excise per point and consumption month of one quarter (all quarters with None)."""
-    from wattflow.operators import taxes
-
     return taxes.monthly_excise(
         _t(spark, tables_dir, "erp_invoice_lines"), _t(spark, tables_dir, "erp_orders"),
         _t(spark, tables_dir, "tax_rates"), quarter,
@@ -141,30 +140,22 @@ def monthly_excise(spark: SparkSession, tables_dir: str, quarter: str | None = Q
 
 def excise_report(spark: SparkSession, tables_dir: str, quarter: str = QUARTER) -> DataFrame:
     """Quarterly excise totals per rate."""
-    from wattflow.operators import taxes
-
     return taxes.excise_by_rate(monthly_excise(spark, tables_dir, quarter), quarter)
 
 
 def cta_by_point(spark: SparkSession, tables_dir: str, quarter: str = QUARTER, bound: str = BOUND, horizon: str = HORIZON) -> DataFrame:
     """Quarterly CTA per point with the distinct rates applied."""
-    from wattflow.operators import taxes
-
     return taxes.cta_by_point(monthly_cta(spark, tables_dir, bound, horizon), quarter)
 
 
 def network_cost_totals(spark: SparkSession, tables_dir: str, bound: str = BOUND, horizon: str = HORIZON) -> DataFrame:
     """Portfolio totals per month of fixed, variable and CTA amounts."""
-    from wattflow.operators import taxes
-
     run = BillingRun(spark, tables_dir, bound, horizon)
     return taxes.network_cost_totals(run.monthly, run.table("tax_rates"))
 
 
 def rate_status(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Latest rate version per tax on a date and whether it is stale."""
-    from wattflow.operators import taxes
-
     return taxes.rate_status(spark, _t(spark, tables_dir, "tax_rates"), _t(spark, tables_dir, "tariff_grid"), as_of)
 
 
@@ -173,14 +164,10 @@ def rate_status(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> Dat
 
 def month_invoice_lines(spark: SparkSession, tables_dir: str, month: str = CAMPAIGN_MONTH) -> DataFrame:
     """Invoice lines of a campaign month, from confirmed orders."""
-    from wattflow.operators import erp
-
     return erp.month_invoice_lines(_t(spark, tables_dir, "erp_orders"), _t(spark, tables_dir, "erp_invoice_lines"), month)
 
 
 def _reconciled(spark, tables_dir, month, bound, horizon, strict):
-    from wattflow.operators import erp
-
     run = BillingRun(spark, tables_dir, bound, horizon)
     lines = erp.month_invoice_lines(run.table("erp_orders"), run.table("erp_invoice_lines"), month)
     return erp.reconcile_invoice_lines(lines, run.monthly, run.spine, month, strict=strict), run
@@ -204,56 +191,42 @@ def reconcile_invoice_lines(
 
 def billing_summary(spark: SparkSession, tables_dir: str, month: str = CAMPAIGN_MONTH, bound: str = BOUND, horizon: str = HORIZON) -> DataFrame:
     """One-row summary of a month's reconciliation."""
-    from wattflow.operators import erp
-
     df, _ = _reconciled(spark, tables_dir, month, bound, horizon, False)
     return erp.billing_summary(df)
 
 
 def quantity_updates(spark: SparkSession, tables_dir: str, month: str = CAMPAIGN_MONTH, bound: str = BOUND, horizon: str = HORIZON) -> DataFrame:
     """Quantities to write back to metered, non-flat-payment invoice lines."""
-    from wattflow.operators import erp
-
     df, _ = _reconciled(spark, tables_dir, month, bound, horizon, False)
     return erp.quantity_updates(df)
 
 
 def moved_points(spark: SparkSession, tables_dir: str, month: str = CAMPAIGN_MONTH, bound: str = BOUND, horizon: str = HORIZON) -> DataFrame:
     """Reconciled lines of points with more than one contract in the month."""
-    from wattflow.operators import erp
-
     df, _ = _reconciled(spark, tables_dir, month, bound, horizon, False)
     return erp.moved_points(df).select("order_id", "line_id", "pdl", "rsc", "categorie_produit")
 
 
 def premature_drafts(spark: SparkSession, tables_dir: str, month: str = CAMPAIGN_MONTH, bound: str = BOUND, horizon: str = HORIZON) -> DataFrame:
     """Draft lines without a billing period whose contract starts after the month."""
-    from wattflow.operators import erp
-
     df, run = _reconciled(spark, tables_dir, month, bound, horizon, False)
     return erp.premature_drafts(df, run.events, month).select("order_id", "line_id", "rsc", "premier_evenement")
 
 
 def order_statuses(spark: SparkSession, tables_dir: str, month: str = CAMPAIGN_MONTH, bound: str = BOUND, horizon: str = HORIZON) -> DataFrame:
     """Per order, draft or up to date, with a seeded audit sample."""
-    from wattflow.operators import erp
-
     df, _ = _reconciled(spark, tables_dir, month, bound, horizon, False)
     return erp.order_statuses(df)
 
 
 def invoice_headers(spark: SparkSession, tables_dir: str, month: str = CAMPAIGN_MONTH, bound: str = BOUND, horizon: str = HORIZON) -> DataFrame:
     """Distinct invoice header per invoice and contract."""
-    from wattflow.operators import erp
-
     df, _ = _reconciled(spark, tables_dir, month, bound, horizon, False)
     return erp.invoice_headers(df)
 
 
 def prebilling_checks(spark: SparkSession, tables_dir: str, today: str = "2026-01-02") -> DataFrame:
     """Six pre-billing checks on confirmed orders with a point."""
-    from wattflow.operators import erp
-
     return erp.prebilling_checks(_t(spark, tables_dir, "erp_orders"), _t(spark, tables_dir, "erp_invoice_lines"), today)
 
 
@@ -262,15 +235,11 @@ def prebilling_checks(spark: SparkSession, tables_dir: str, today: str = "2026-0
 
 def billed_energy_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One billed-energy row per point and period."""
-    from wattflow.operators import portfolio
-
     return portfolio.billed_energy_periods(_t(spark, tables_dir, "billed_energy"))
 
 
 def annual_estimate(spark: SparkSession, tables_dir: str, as_of: str = "2026-01-01") -> DataFrame:
     """Annual and monthly consumption estimate per point."""
-    from wattflow.operators import portfolio
-
     return portfolio.annual_estimate(billed_energy_periods(spark, tables_dir), as_of)
 
 
@@ -299,29 +268,21 @@ def open_cases(
     origine: str | None = None,
 ) -> DataFrame:
     """Open service cases with their highest milestone and age."""
-    from wattflow.operators import portfolio
-
     return portfolio.open_cases(_t(spark, tables_dir, "case_milestones"), F.to_timestamp(F.lit(now)), exclude, origine)
 
 
 def one_off_services(spark: SparkSession, tables_dir: str, rsc: str | None = None) -> DataFrame:
     """One-off service invoice lines with a content reference."""
-    from wattflow.operators import portfolio
-
     return portfolio.one_off_services(_t(spark, tables_dir, "network_invoice_lines"), rsc)
 
 
 def audit_contract_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contract-event anomalies."""
-    from wattflow.operators import audit
-
     return audit.audit_contract_events(_t(spark, tables_dir, "contract_events"))
 
 
 def resolve_contracts(spark: SparkSession, tables_dir: str, case_ids: list[str] | None = None) -> DataFrame:
     """Case ids to contracts; by default every case id known to events or cases."""
-    from wattflow.operators import portfolio
-
     events, cases = _t(spark, tables_dir, "contract_events"), _t(spark, tables_dir, "case_milestones")
     if case_ids is None:
         ids = portfolio.distinct_case_ids(events, cases)
@@ -332,15 +293,11 @@ def resolve_contracts(spark: SparkSession, tables_dir: str, case_ids: list[str]
 
 def nearest_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per order, the contract whose first event is nearest the order date."""
-    from wattflow.operators import portfolio
-
     return portfolio.nearest_contract(_t(spark, tables_dir, "erp_orders"), _t(spark, tables_dir, "contract_events"))
 
 
 def assign_active_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assign each order the single non-terminated contract of its point."""
-    from wattflow.operators import portfolio
-
     return portfolio.assign_active_contract(_t(spark, tables_dir, "erp_orders"), _t(spark, tables_dir, "contract_events"))
 
 
@@ -352,24 +309,18 @@ def select_readings(
     start: str = "2024-01-01", end: str = "2025-12-31",
 ) -> DataFrame:
     """Readings of chosen points (all by default) and feed between two civil dates."""
-    from wattflow.operators import portfolio
-
     df = portfolio.select_readings(_t(spark, tables_dir, "periodic_readings"), pdls or [], flux, start, end)
     return df.select(*READING_SELECT_COLUMNS)
 
 
 def page_readings(spark: SparkSession, tables_dir: str, offset: int = 0, limit: int = 100) -> DataFrame:
     """One page of periodic readings in a fixed order."""
-    from wattflow.operators import portfolio
-
     df = portfolio.page_readings(_t(spark, tables_dir, "periodic_readings"), offset, limit)
     return df.select("rang", "occurrence_id", "pdl", "date_releve", "flux", "index_base_kwh", "index_hp_kwh", "index_hc_kwh")
 
 
 def feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count and latest business date per feed table."""
-    from wattflow.operators import portfolio
-
     return portfolio.feed_freshness({n: _t(spark, tables_dir, n) for n in portfolio.FRESHNESS})
 
 
@@ -382,8 +333,6 @@ def contract_entries_exits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule violation counts per feed table."""
-    from wattflow.operators import audit
-
     return audit.validate_feed_rows({n: _t(spark, tables_dir, n) for n in audit.feed_rules()})
 
 
@@ -392,22 +341,16 @@ def validate_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_archive_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaps, unverifiable tails and unrecognised names in archive numbering."""
-    from wattflow.operators import audit
-
     return audit.audit_archive_sequences(_t(spark, tables_dir, "feed_archives"))
 
 
 def audit_archive_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Multi-part deliveries with missing parts."""
-    from wattflow.operators import audit
-
     return audit.audit_archive_completeness(_t(spark, tables_dir, "feed_archives"))
 
 
 def check_archives_before_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archives failing the pre-relay checks."""
-    from wattflow.operators import audit
-
     return audit.check_archives_before_relay(_t(spark, tables_dir, "feed_archives"))
 
 
@@ -418,71 +361,51 @@ SEASONAL_WEIGHTS = [1.4, 1.3, 1.15, 0.95, 0.8, 0.7, 0.65, 0.65, 0.75, 0.95, 1.2,
 
 def service_level_cohort(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Present contracts by latest service level, meter type and category."""
-    from wattflow.operators import studies
-
     return studies.service_level_cohort(_t(spark, tables_dir, "contract_events"), as_of)
 
 
 def service_level_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Service-level transition matrix."""
-    from wattflow.operators import studies
-
     return studies.service_level_transitions(_t(spark, tables_dir, "contract_events"))
 
 
 def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily-reading cadence per point."""
-    from wattflow.operators import studies
-
     return studies.reading_gaps(_t(spark, tables_dir, "periodic_readings"))
 
 
 def window_tiling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How billed windows tile time per point."""
-    from wattflow.operators import studies
-
     return studies.window_tiling(billed_energy_periods(spark, tables_dir))
 
 
 def compare_energy_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Billed energy against network invoice energy on identical bounds."""
-    from wattflow.operators import studies
-
     return studies.compare_energy_sources(billed_energy_periods(spark, tables_dir), _t(spark, tables_dir, "network_invoice_lines"))
 
 
 def allocate_prorata(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Billed energy spread over calendar months by days."""
-    from wattflow.operators import studies
-
     return studies.allocate_prorata(billed_energy_periods(spark, tables_dir))
 
 
 def allocate_by_profile(spark: SparkSession, tables_dir: str, weights: list[float] | None = None) -> DataFrame:
     """Billed energy spread over months by a seasonal profile."""
-    from wattflow.operators import studies
-
     return studies.allocate_by_profile(billed_energy_periods(spark, tables_dir), weights or SEASONAL_WEIGHTS)
 
 
 def unsettled_remainder(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per point and month, settled and unsettled days and energy."""
-    from wattflow.operators import studies
-
     return studies.unsettled_remainder(billed_energy_periods(spark, tables_dir))
 
 
 def measured_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly consumption truth from daily indexes."""
-    from wattflow.operators import studies
-
     return studies.measured_months(_t(spark, tables_dir, "periodic_readings"), billed_energy_periods(spark, tables_dir))
 
 
 def allocation_error(spark: SparkSession, tables_dir: str, by: str = "month") -> DataFrame:
     """Error of prorata allocation against measured months."""
-    from wattflow.operators import studies
-
     return studies.allocation_error(allocate_prorata(spark, tables_dir), measured_months(spark, tables_dir), by)
 
 
@@ -496,8 +419,6 @@ C15_FLAT_COLUMNS = [
 
 
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from wattflow.sources import documents
-
     return documents.land_documents(_t(spark, tables_dir, "feed_documents"))
 
 
@@ -507,10 +428,6 @@ def land_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _log_malformed(spark: SparkSession, landed: DataFrame, flux_type: str) -> int:
-    import logging
-
-    from wattflow.sources import documents
-
     bad = documents.parse_documents(landed, flux_type).where(~F.col("parse_ok")).count()
     if bad:
         logging.getLogger("wattflow").warning("%d malformed %s documents skipped", bad, flux_type)
@@ -519,8 +436,6 @@ def _log_malformed(spark: SparkSession, landed: DataFrame, flux_type: str) -> in
 
 def flatten_c15_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contract events flattened from landed C15 documents (written; malformed counted)."""
-    from wattflow.sources import documents
-
     landed = land_documents(spark, tables_dir)
     _log_malformed(spark, landed, "flux_C15")
     return write_table(documents.flatten_c15(landed), spark, "flux_c15").select(*C15_FLAT_COLUMNS)
@@ -528,30 +443,22 @@ def flatten_c15_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flatten_r151_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily readings flattened from landed R151 documents."""
-    from wattflow.sources import documents
-
     landed = _landed(spark, tables_dir)
     return documents.flatten_r151(landed)
 
 
 def flatten_r64_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index series flattened from landed R64 JSON documents, latest delivery winning."""
-    from wattflow.sources import documents
-
     return documents.flatten_r64(_landed(spark, tables_dir))
 
 
 def flatten_case_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Case milestones flattened from landed X12 documents, latest snapshot winning."""
-    from wattflow.sources import documents
-
     return documents.flatten_cases(_landed(spark, tables_dir), "flux_X12")
 
 
 def parse_feed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed type: landed documents, parsed and malformed."""
-    from wattflow.sources import documents
-
     return documents.parse_report(_landed(spark, tables_dir))
 
 
@@ -572,8 +479,6 @@ def point_timeline(
     bound: str = BOUND, horizon: str = HORIZON,
 ) -> DataFrame:
     """Events, identified readings and energy periods per contract in date order (all points by default)."""
-    from wattflow.operators import export
-
     run = BillingRun(spark, tables_dir, bound, horizon)
     events, timeline, energy = run.events, run.timeline, run.energy_periods
     if pdl is not None:
@@ -588,9 +493,6 @@ def billing_periods_export(
     bound: str = BOUND, horizon: str = HORIZON,
 ) -> DataFrame:
     """One month of billing periods with taxes, reading trace and hash, validated and written as JSON lines."""
-    from wattflow.operators import export
-    from wattflow.sources.storage import new_table_path
-
     run = BillingRun(spark, tables_dir, bound, horizon)
     out = export.billing_export(run.monthly, run.timeline, run.table("tax_rates"), month, rsc)
     out = write_table(out, spark, "billing_export")
@@ -602,14 +504,9 @@ def campaign_documents(
     spark: SparkSession, tables_dir: str, month: str = CAMPAIGN_MONTH, bound: str = BOUND, horizon: str = HORIZON,
 ) -> DataFrame:
     """The month's six campaign tables, written; returns one row per table with its path and row count."""
-    from wattflow.operators import erp, portfolio
-    from wattflow.sources.storage import new_table_path
-
     run = BillingRun(spark, tables_dir, bound, horizon)
     f15 = run.table("network_invoice_lines").where(F.date_format("date_facture", "yyyy-MM") == month)
     month_start, month_end = F.to_date(F.lit(month + "-01")), F.add_months(F.to_date(F.lit(month + "-01")), 1)
-    from wattflow.functions.civil import civil_date
-
     in_month = (civil_date("date_evenement") >= month_start) & (civil_date("date_evenement") < month_end)
     c15 = run.events.where(in_month)
     lines = erp.month_invoice_lines(run.table("erp_orders"), run.table("erp_invoice_lines"), month)
@@ -634,8 +531,6 @@ def campaign_documents(
 
 def seed_relay_journal(spark: SparkSession, tables_dir: str, before: str = "2025-01-01") -> DataFrame:
     """Journal after seeding: archives modified before the date marked 'amorce', the rest 'vu' (written)."""
-    from wattflow.sources import archives as arc
-
     listing = _t(spark, tables_dir, "feed_archives")
     journal = arc.empty_journal(spark)
     at = F.current_timestamp()
@@ -648,8 +543,6 @@ def unrelayed_archives(
     spark: SparkSession, tables_dir: str, feeds: list[str] | None = None, before: str = "2025-01-01",
 ) -> DataFrame:
     """Listed archives of the chosen feeds (all by default) not delivered or seeded in the journal."""
-    from wattflow.sources import archives as arc
-
     listing = _t(spark, tables_dir, "feed_archives")
     journal = seed_relay_journal(spark, tables_dir, before)
     chosen = feeds or sorted(arc.FEED_GLOBS) + ["X13"]
@@ -658,8 +551,6 @@ def unrelayed_archives(
 
 def rebuild_feed_tables(spark: SparkSession, tables_dir: str, bound: str = BOUND) -> DataFrame:
     """Rebuild feed tables and marts from the landed documents; one row per written table."""
-    from wattflow.plans.rebuild import rebuild_from_documents
-
     return rebuild_from_documents(spark, _t(spark, tables_dir, "feed_documents"), bound)
 
 
@@ -667,9 +558,6 @@ def billing_report(
     spark: SparkSession, tables_dir: str, month: str = CAMPAIGN_MONTH, bound: str = BOUND, horizon: str = HORIZON,
 ) -> DataFrame:
     """A month's billing report written as three tables: summary, reconciled lines, lines with a power memo."""
-    from wattflow.operators import billing, erp
-    from wattflow.sources.storage import new_table_path
-
     df, run = _reconciled(spark, tables_dir, month, bound, horizon, False)
     memo = run.monthly.where((F.col("mois_annee") == month) & (F.col("memo_puissance") != "")).select(
         "rsc", "memo_puissance"
