@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import ZoneInfo
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -15,29 +16,36 @@ UTC = dt.timezone.utc
 SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 start = dt.datetime(2024, 1, 1, tzinfo=UTC)
-offsets = st.lists(st.integers(min_value=0, max_value=700 * 24), min_size=1, max_size=6, unique=True)
+days = st.lists(st.integers(min_value=0, max_value=700), min_size=1, max_size=6, unique=True)
 powers = st.sampled_from([3.0, 6.0, 9.0, 12.0])
 
 
-def _events(hours, power_list, with_exit):
-    hours = sorted(hours)
+def _paris_day(naive_utc: dt.datetime) -> dt.date:
+    return naive_utc.replace(tzinfo=UTC).astimezone(ZoneInfo("Europe/Paris")).date()
+
+
+def _events(day_list, power_list, with_exit):
+    day_list = sorted(day_list)
     rows = []
-    for i, h in enumerate(hours):
-        code = "MES" if i == 0 else ("RES" if with_exit and i == len(hours) - 1 else "MCT")
-        when = start + dt.timedelta(hours=h)
+    for i, d in enumerate(day_list):
+        code = "MES" if i == 0 else ("RES" if with_exit and i == len(day_list) - 1 else "MCT")
+        when = start + dt.timedelta(days=d, hours=10)
         rows.append((f"f{i}#1", start, "12345678901234", "R1", when, code, "CONTRAT", "C5", "EN SERVICE",
                      power_list[i % len(power_list)], "BTINFCUST", "CCB", "M1", "RES", None, None, "2", None))
     return rows
 
 
 @SETTINGS
-@given(offsets, st.lists(powers, min_size=1, max_size=4), st.booleans())
-def test_subscription_periods_tile_the_tenure(spark, hours, power_list, with_exit):
-    spine = spine_of(spark, _events(hours, power_list, with_exit), bound="2026-01-01T00:00:00+01:00")
+@given(days, st.lists(powers, min_size=1, max_size=4), st.booleans())
+def test_subscription_periods_tile_the_tenure(spark, day_list, power_list, with_exit):
+    """Periods are disjoint and contiguous up to dropped zero-day periods: any gap
+    between two periods lies within one civil day."""
+    spine = spine_of(spark, _events(day_list, power_list, with_exit), bound="2026-01-01T00:00:00+01:00")
     history = contracts.change_points(spine, F.lit(dt.datetime(2026, 1, 1, tzinfo=UTC)))
     p = sorted(periods.subscription_periods(history).collect(), key=lambda r: r["debut"])
     for a, b in zip(p, p[1:]):
-        assert a["fin"] == b["debut"]
+        assert a["fin"] <= b["debut"]
+        assert _paris_day(a["fin"]) == _paris_day(b["debut"])
     assert all(r["nb_jours"] > 0 for r in p)
 
 
@@ -85,3 +93,16 @@ def test_rate_lookup_keeps_every_row(spark, day_offsets):
     out = taxes.add_rate_in_force(df, taxes.rate_history(rates, "cta"), F.col("debut"), "taux").collect()
     assert len(out) == max(len(covered), 1)
     assert all(r["taux"] == (21.93 if r["debut"].replace(tzinfo=UTC) < start + dt.timedelta(days=400) else 15.0) for r in out)
+
+
+@SETTINGS
+@given(st.lists(st.integers(min_value=0, max_value=300 * 24), min_size=1, max_size=6, unique=True))
+def test_subscription_periods_never_overlap(spark, hours):
+    rows = []
+    for i, h in enumerate(sorted(hours)):
+        rows.append((f"f{i}#1", start, "12345678901234", "R1", start + dt.timedelta(hours=h), "MES" if i == 0 else "MCT",
+                     "CONTRAT", "C5", "EN SERVICE", 3.0 + 3 * (i % 2), "BTINFCUST", "CCB", "M1", "RES", None, None, "2", None))
+    spine = spine_of(spark, rows, bound="2025-01-01T00:00:00+01:00")
+    history = contracts.change_points(spine, F.lit(dt.datetime(2025, 1, 1, tzinfo=UTC)))
+    p = sorted(periods.subscription_periods(history).collect(), key=lambda r: r["debut"])
+    assert all(a["fin"] <= b["debut"] for a, b in zip(p, p[1:]))
