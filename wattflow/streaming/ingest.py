@@ -11,7 +11,9 @@ watermark is used: late and back-dated deliveries must all be landed.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattflow.sources import archives as arc
 from wattflow.sources.documents import land_documents
@@ -60,3 +62,22 @@ def ingest_incremental(
 def landed(spark: SparkSession, target: str) -> DataFrame:
     """The landing table resolved to one document per file name."""
     return land_documents(spark.read.parquet(target))
+
+
+def land_missing(spark: SparkSession, root: str, feed: str, keyring: DataFrame, target: str) -> DataFrame:
+    """Batch retry: land archives of `feed` under `root` that have no document in the landing table yet.
+
+    The stream's checkpoint marks an archive processed even when it could not
+    be decrypted or unzipped; this anti-join on the landed source archives
+    picks those up again (for instance after a key was added to the keyring).
+    Returns the archives that were attempted.
+    """
+    archives = arc.scan_archives(spark, root, feed)
+    try:
+        landed_zips = spark.read.parquet(target).select(F.col("source_zip").alias("zip_name")).distinct()
+        archives = archives.join(landed_zips, "zip_name", "left_anti")
+    except AnalysisException:
+        pass
+    members = arc.extract_members(arc.decrypt_archives(archives, keyring), arc.member_extension(feed))
+    arc.member_documents(members, FLUX_TYPES[feed]).write.mode("append").parquet(target)
+    return archives.select("zip_name", "modification_date")
