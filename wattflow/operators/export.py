@@ -10,6 +10,7 @@ from wattflow.functions.civil import civil_day_text
 from wattflow.functions.codes import REGISTERS
 from wattflow.functions.hashing import content_reference, instant_text
 from wattflow.functions.money import round_cents
+from wattflow.operators.contracts import distinct_events
 from wattflow.operators.taxes import add_rate_in_force, rate_history
 
 EXPORT_COLUMNS = [
@@ -89,7 +90,7 @@ def point_timeline(events: DataFrame, timeline: DataFrame, energy: DataFrame) ->
 
     Ordered by contract, date, then family (event, reading, energy period).
     """
-    ev = events.where(F.col("rsc").isNotNull()).select(
+    ev = distinct_events(events.where(F.col("rsc").isNotNull())).select(
         "rsc", "pdl", F.col("date_evenement").alias("date"), F.lit("evenement").alias("type_ligne"), F.lit(0).alias("_fam"),
         "evenement_declencheur", F.col("formule_tarifaire_acheminement").alias("fta"), "puissance_souscrite_kva",
         F.col("occurrence_id").alias("reference"),
