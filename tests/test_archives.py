@@ -62,3 +62,23 @@ def test_sequence_audit_runs_on_relay_journal(spark):
     )
     found = {(r["anomalie"], r["detail"]) for r in audit.audit_archive_sequences(archives.journal_listing(journal)).collect()}
     assert found == {("trou", "00002"), ("queue_inverifiable", "00003")}
+
+
+def test_sequence_audit_matches_a_whole_series_scan(spark):
+    import random
+
+    rng = random.Random(7)
+    rows, n = [], 0
+    for day in range(1, 29):
+        for k in range(rng.randint(0, 4)):
+            n = 1 if rng.random() < 0.05 else n + rng.choice([1, 1, 1, 2, 3])
+            rows.append((f"GRD_C15_Q_S1_A1_{n:05d}_202402{day:02d}{k:02d}0000.zip", "C15", []))
+    found = {(r["anomalie"], r["zip_name"], r["detail"]) for r in audit.audit_archive_sequences(listing(spark, rows)).collect()}
+    ordered = sorted(rows, key=lambda r: (r[0].split("_")[-1], int(r[0].split("_")[5]), r[0]))
+    want = set()
+    for prev, cur in zip(ordered, ordered[1:]):
+        a, b = int(prev[0].split("_")[5]), int(cur[0].split("_")[5])
+        if b > a + 1:
+            want.add(("trou", cur[0], f"{a + 1:05d}" if b == a + 2 else f"{a + 1:05d}-{b - 1:05d}"))
+    want.add(("queue_inverifiable", ordered[-1][0], ordered[-1][0].split("_")[5]))
+    assert found == want

@@ -69,6 +69,33 @@ def parse_archive_names(archives: DataFrame) -> DataFrame:
     )
 
 
+def _previous_in_series(ok: DataFrame) -> DataFrame:
+    """Add `_prev` (previous number in the series) and `_tail` (last archive of the series).
+
+    Order within a series is (timestamp, number, name).  A series may hold a
+    large share of all archives, so no window runs over a whole series: the
+    lag is taken within (series, civil day of the timestamp) buckets, and the
+    first archive of each bucket takes the last number of the series' previous
+    non-empty bucket from a one-row-per-bucket summary.
+    """
+    order = [F.col("horodatage"), F.col("_n"), F.col("zip_name")]
+    ok = ok.withColumn("_bucket", F.substring("horodatage", 1, 8))
+    w_in = Window.partitionBy("cle", "_bucket").orderBy(*order)
+    ok = ok.withColumn("_prev_in", F.lag("_n").over(w_in)).withColumn("_rank_in", F.row_number().over(w_in))
+    last = ok.groupBy("cle", "_bucket").agg(F.max(F.struct("horodatage", "_n", "zip_name")).alias("_last"))
+    w_b = Window.partitionBy("cle").orderBy("_bucket")
+    last = last.select(
+        "cle", "_bucket",
+        F.lag(F.col("_last._n")).over(w_b).alias("_prev_bucket"),
+        F.col("_last.zip_name").alias("_last_zip"),
+        F.lead("_bucket").over(w_b).isNull().alias("_final_bucket"),
+    )
+    ok = ok.join(last, ["cle", "_bucket"])
+    prev = F.when(F.col("_rank_in") == 1, F.col("_prev_bucket")).otherwise(F.col("_prev_in"))
+    tail = F.col("_final_bucket") & (F.col("zip_name") == F.col("_last_zip"))
+    return ok.withColumn("_prev", prev).withColumn("_tail", tail)
+
+
 def audit_archive_sequences(archives: DataFrame) -> DataFrame:
     """Gaps in each series' numbering, its unverifiable tail, unrecognised names."""
     p = parse_archive_names(archives)
@@ -76,18 +103,13 @@ def audit_archive_sequences(archives: DataFrame) -> DataFrame:
         F.lit("nom_non_reconnu").alias("anomalie"), "flux", F.lit(None).cast("string").alias("cle"),
         F.lit(None).cast("string").alias("detail"), "zip_name",
     )
-    ok = p.where(F.col("reconnu")).withColumn("_n", F.col("numero").cast("int"))
-    order = [F.col("horodatage"), F.col("_n"), F.col("zip_name")]
-    w = Window.partitionBy("cle").orderBy(*order)
-    ok = ok.withColumn("_prev", F.lag("_n").over(w)).withColumn(
-        "_last", F.row_number().over(Window.partitionBy("cle").orderBy(*[c.desc() for c in order]))
-    )
+    ok = _previous_in_series(p.where(F.col("reconnu")).withColumn("_n", F.col("numero").cast("int")))
     a, b = F.col("_prev"), F.col("_n")
     gap_text = F.when(b == a + 2, F.lpad((a + 1).cast("string"), 5, "0")).otherwise(
         F.concat(F.lpad((a + 1).cast("string"), 5, "0"), F.lit("-"), F.lpad((b - 1).cast("string"), 5, "0"))
     )
     gaps = ok.where(b > a + 1).select(F.lit("trou").alias("anomalie"), "flux", "cle", gap_text.alias("detail"), "zip_name")
-    tails = ok.where(F.col("_last") == 1).select(
+    tails = ok.where(F.col("_tail")).select(
         F.lit("queue_inverifiable").alias("anomalie"), "flux", "cle", F.col("numero").alias("detail"), "zip_name"
     )
     return gaps.unionByName(tails).unionByName(bad)
