@@ -92,3 +92,18 @@ def test_scoped_run_equals_full_run_restricted(spark, data_root):
     assert _rows(scoped) == _rows(full.where(F.col("pdl") == some["pdl"]))
     by_contract = BillingRun(spark, tables, "2026-01-01", rsc=some["rsc"]).monthly
     assert _rows(by_contract) == _rows(full.where(F.col("rsc") == some["rsc"]))
+
+
+def test_reading_trace_equals_plain_range_join(spark, data_root):
+    from wattflow.operators import export
+
+    run = BillingRun(spark, os.path.join(data_root, "sf0.01"), "2026-01-01")
+    m, t = run.monthly, run.timeline.where("releve_id is not null")
+    pairs = m.alias("m").join(
+        t.alias("t"),
+        (F.col("m.rsc") == F.col("t.rsc")) & (F.col("t.date_releve") >= F.col("m.debut")) & (F.col("t.date_releve") <= F.col("m.fin")),
+    ).where(F.col("m.qualite").isin("réelle", "estimée"))
+    want = {tuple(r) for r in pairs.groupBy("m.rsc", "m.mois_annee").agg(F.count(F.lit(1))).collect()}
+    got = {(r["rsc"], r["mois_annee"], len(r["releves_utilises"])) for r in export.reading_trace(m, run.timeline).collect()
+           if r["releves_utilises"]}
+    assert got == want

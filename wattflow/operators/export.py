@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattflow.functions.civil import civil_day_text
+from wattflow.functions.civil import civil_day_text, civil_wall
 from wattflow.functions.codes import REGISTERS
 from wattflow.functions.hashing import content_reference, instant_text
 from wattflow.functions.money import round_cents
@@ -27,8 +27,16 @@ def reading_trace(monthly: DataFrame, timeline: DataFrame) -> DataFrame:
     is 'réelle' or 'estimée'.  The join is on rsc with a range condition, so
     each contract's readings only meet that contract's months.
     """
+    # A reading inside [debut, fin] of a billing month belongs to that month or
+    # closes it at the next month's first instant, so each reading is offered
+    # to its own month and the previous one: the join is on (rsc, month) and
+    # stays linear in a contract's history.
+    reading_month = F.to_date(civil_wall("date_releve"))
     t = timeline.where(F.col("releve_id").isNotNull()).select(
         F.col("rsc").alias("_t_rsc"),
+        F.explode(F.array(
+            F.date_format(reading_month, "yyyy-MM"), F.date_format(F.add_months(reading_month, -1), "yyyy-MM")
+        )).alias("_t_month"),
         F.col("date_releve").alias("_t_date"),
         F.struct(
             F.col("date_releve").alias("_order"),
@@ -43,7 +51,10 @@ def reading_trace(monthly: DataFrame, timeline: DataFrame) -> DataFrame:
     )
     key = ["rsc", "pdl", "mois_annee"]
     m = monthly.select(*key, "debut", "fin", "qualite")
-    cond = (m["rsc"] == t["_t_rsc"]) & (t["_t_date"] >= m["debut"]) & (t["_t_date"] <= m["fin"])
+    cond = (
+        (m["rsc"] == t["_t_rsc"]) & (m["mois_annee"] == t["_t_month"])
+        & (t["_t_date"] >= m["debut"]) & (t["_t_date"] <= m["fin"])
+    )
     keep = F.col("qualite").isin("réelle", "estimée") & F.col("_item").isNotNull()
     grouped = m.join(t, cond, "left").groupBy(*key).agg(
         F.sort_array(F.collect_list(F.when(keep, F.col("_item")))).alias("_items")
