@@ -219,10 +219,22 @@ def _writer(target: str):
                 os.makedirs(folder, exist_ok=True)
                 path = os.path.join(folder, member)
                 payload = bytes(data)
-                tmp = f"{path}.part-{os.getpid()}"
+                if os.path.exists(path):
+                    # Never replace a file this run did not write: identical
+                    # bytes count as delivered, anything else fails the archive.
+                    with open(path, "rb") as fh:
+                        ok = fh.read() == payload
+                    out.append((zip_name, member, ok))
+                    continue
+                tmp = f"{path}.part-{os.getpid()}-{id(payload)}"
                 with open(tmp, "wb") as fh:
                     fh.write(payload)
-                os.replace(tmp, path)
+                try:
+                    os.link(tmp, path)
+                except FileExistsError:
+                    pass
+                finally:
+                    os.remove(tmp)
                 ok = os.path.getsize(path) == len(payload)
                 out.append((zip_name, member, ok))
             yield pd.DataFrame(out, columns=["zip_name", "member", "ok"])
@@ -233,9 +245,10 @@ def _writer(target: str):
 def relay_archives(archives: DataFrame, keyring: DataFrame, journal: DataFrame, target: str, at) -> DataFrame:
     """Forward archives not yet delivered: decrypt, check, write members, journal the outcome.
 
-    Members are written under `target/<feed>/` by the tasks (a write replaces
-    the same file atomically, so a retried task is harmless) and their sizes
-    verified.  Returns the journal rows to append: 'pousse' for a delivered
+    Members are written under `target/<feed>/` by the tasks through a
+    temporary file and a hard link, so a member appears whole or not at all; an
+    existing file is never replaced (identical bytes count as delivered, so a
+    retried task is harmless).  Sizes are verified.  Returns the journal rows to append: 'pousse' for a delivered
     archive, 'echec' otherwise; failed archives are retried on the next run.
     """
     pending = archives.join(delivered(journal), archives["zip_name"] == F.col("zip"), "left_anti")
