@@ -233,3 +233,13 @@ def test_tax_report_totals(spark):
     assert (summary["energie_kwh"], summary["accise_eur"], summary["nb_pdl"]) == (350.25, 10.53, 2)
     by_rate = {r["taux_accise_eur_mwh"]: r for r in report["par_taux"].collect()}
     assert by_rate[33.7]["nb_pdl"] == 2 and by_rate[33.7]["accise_eur"] == 8.43
+
+
+def test_content_reference_of_nested_values_matches_key_sorted_json(spark):
+    import hashlib
+    import json
+
+    df = spark.createDataFrame([([{"b": 1, "a": None}], True, 12345678.5)], "x array<struct<a:int,b:int>>, f boolean, d double")
+    parts = [json.dumps([{"a": None, "b": 1}], sort_keys=True), str(True), str(12345678.5)]
+    want = hashlib.sha256("␟".join(parts).encode()).hexdigest()[:16]
+    assert df.select(content_reference(df, ["x", "f", "d"])).first()[0] == want

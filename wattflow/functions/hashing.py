@@ -79,12 +79,16 @@ def instant_text(c: Column) -> Column:
 
 
 def json_text(c: Column, dtype) -> Column:
-    """Key-sorted JSON with ', ' and ': ' separators (simple values)."""
+    """Key-sorted JSON with ', ' and ': ' separators, nulls kept (simple values).
+
+    Top-level struct fields and map keys are sorted here; structs nested in
+    arrays are expected to be built with their fields in name order.
+    """
     if isinstance(dtype, StructType):
         c = F.struct(*[c[f].alias(f) for f in sorted(dtype.fieldNames())])
     elif isinstance(dtype, MapType):
         c = F.map_from_entries(F.array_sort(F.map_entries(c)))
-    raw = F.to_json(c)
+    raw = F.to_json(c, {"ignoreNullFields": "false"})
     return F.regexp_replace(F.regexp_replace(raw, '":', '": '), ',"', ', "')
 
 

@@ -41,12 +41,18 @@ def reading_trace(monthly: DataFrame, timeline: DataFrame) -> DataFrame:
         F.struct(
             F.col("date_releve").alias("_order"),
             F.col("ordre_index").alias("_order2"),
-            F.col("releve_id").alias("releve_id"),
-            instant_text(F.col("date_releve")).alias("date_releve"),
-            F.col("nature_index").alias("nature_index"),
-            F.when(F.col("source") == "flux_C15", F.lit("événementiel")).otherwise(F.lit("périodique")).alias("origine"),
-            F.col("source").alias("source"),
-            *[F.col(f"index_{r}_kwh").alias(f"index_{r}_kwh") for r in REGISTERS],
+            # Item fields in name order, so the item's JSON is key-sorted.
+            *[
+                field.alias(name)
+                for name, field in sorted({
+                    "date_releve": instant_text(F.col("date_releve")),
+                    "nature_index": F.col("nature_index"),
+                    "origine": F.when(F.col("source") == "flux_C15", F.lit("événementiel")).otherwise(F.lit("périodique")),
+                    "releve_id": F.col("releve_id"),
+                    "source": F.col("source"),
+                    **{f"index_{r}_kwh": F.col(f"index_{r}_kwh") for r in REGISTERS},
+                }.items())
+            ],
         ).alias("_item"),
     )
     key = ["rsc", "pdl", "mois_annee"]
