@@ -107,3 +107,19 @@ def test_reading_trace_equals_plain_range_join(spark, data_root):
     got = {(r["rsc"], r["mois_annee"], len(r["releves_utilises"])) for r in export.reading_trace(m, run.timeline).collect()
            if r["releves_utilises"]}
     assert got == want
+
+
+def test_portfolio_profile_leaves_the_point_out_and_conserves_energy(spark, data_root):
+    from wattflow.operators import studies
+
+    truth = spark.createDataFrame(
+        [("P1", "2025-01", 300.0), ("P1", "2025-07", 100.0), ("P2", "2025-01", 100.0), ("P2", "2025-07", 300.0)],
+        "pdl string, mois_annee string, energie_kwh double",
+    )
+    w = {r["pdl"]: r["poids"] for r in studies.portfolio_profile_weights(truth).collect()}
+    assert w["P1"][0] == 100.0 and w["P1"][6] == 300.0 and w["P2"][0] == 300.0 and w["P1"][3] == 0.0
+    windows = jobs.billed_energy_periods(spark, os.path.join(data_root, "sf0.01"))
+    weights = windows.select("pdl").distinct().withColumn("poids", F.array(*[F.lit(1.0)] * 12))
+    per_point = studies.allocate_by_profile(windows, weights).groupBy("pdl").agg(F.sum("energie_kwh").alias("a"))
+    totals = studies._windows_with_total(windows).groupBy("pdl").agg(F.sum("_total").alias("t"))
+    assert per_point.join(totals, "pdl").where(F.abs(F.col("a") - F.col("t")) > 1e-6).count() == 0

@@ -394,6 +394,12 @@ def allocate_by_profile(spark: SparkSession, tables_dir: str, weights: list[floa
     return studies.allocate_by_profile(billed_energy_periods(spark, tables_dir), weights or SEASONAL_WEIGHTS)
 
 
+def allocate_by_portfolio_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed energy spread over months by the portfolio's measured seasonal shares, leaving each point out."""
+    truth = measured_months(spark, tables_dir)
+    return studies.allocate_by_profile(billed_energy_periods(spark, tables_dir), studies.portfolio_profile_weights(truth))
+
+
 def unsettled_remainder(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per point and month, settled and unsettled days and energy."""
     return studies.unsettled_remainder(billed_energy_periods(spark, tables_dir))
@@ -404,9 +410,10 @@ def measured_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return studies.measured_months(_t(spark, tables_dir, "periodic_readings"), billed_energy_periods(spark, tables_dir))
 
 
-def allocation_error(spark: SparkSession, tables_dir: str, by: str = "month") -> DataFrame:
-    """Error of prorata allocation against measured months."""
-    return studies.allocation_error(allocate_prorata(spark, tables_dir), measured_months(spark, tables_dir), by)
+def allocation_error(spark: SparkSession, tables_dir: str, by: str = "month", method: str = "prorata") -> DataFrame:
+    """Error of an allocation (prorata or portfolio profile) against measured months."""
+    estimates = allocate_prorata(spark, tables_dir) if method == "prorata" else allocate_by_portfolio_profile(spark, tables_dir)
+    return studies.allocation_error(estimates, measured_months(spark, tables_dir), by)
 
 
 # Documents -------------------------------------------------------------------
