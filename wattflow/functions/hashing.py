@@ -116,6 +116,18 @@ def canonical_text(df, name: str) -> Column:
 
 
 def content_reference(df, columns: list[str]) -> Column:
-    """First 16 hex digits of sha256 over the columns' canonical texts."""
-    parts = [canonical_text(df, c) for c in columns]
+    """First 16 hex digits of sha256 over the columns' canonical texts.
+
+    Double columns are formatted together inside one higher-order function over
+    an array of them: the formatting expression is large, and repeating it per
+    column would overflow the size of one generated method.
+    """
+    doubles = [c for c in columns if isinstance(df.schema[c].dataType, (DoubleType, FloatType))]
+    texts = F.transform(F.array(*[F.col(c).cast("double") for c in doubles]), double_text) if doubles else None
+    parts = []
+    for c in columns:
+        if c in doubles:
+            parts.append(F.coalesce(F.get(texts, doubles.index(c)), F.lit(NULL_MARK)))
+        else:
+            parts.append(canonical_text(df, c))
     return F.substring(F.sha2(F.concat_ws(UNIT_SEPARATOR, *parts), 256), 1, 16)
