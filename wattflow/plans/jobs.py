@@ -406,8 +406,9 @@ def unsettled_remainder(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def measured_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly consumption truth from daily indexes."""
-    return studies.measured_months(_t(spark, tables_dir, "periodic_readings"), billed_energy_periods(spark, tables_dir))
+    """Monthly consumption truth from daily indexes (the daily index is written once)."""
+    index = write_table(studies.daily_index(_t(spark, tables_dir, "periodic_readings")), spark, "daily_index")
+    return studies.measured_months(None, billed_energy_periods(spark, tables_dir), index=index)
 
 
 def allocation_error(spark: SparkSession, tables_dir: str, by: str = "month", method: str = "prorata") -> DataFrame:
