@@ -32,34 +32,6 @@ def latest_event_per_instant(events: DataFrame) -> DataFrame:
     return events.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def month_boundaries(events: DataFrame, bound) -> DataFrame:
-    """Civil month starts of each contract tenure.
-
-    From the month after the first entry through the month of the last exit
-    (or of `bound` when there is none), inclusive; none when that range is
-    empty.  `bound` is an instant Column.
-    """
-    spans = events.groupBy("rsc").agg(
-        F.min(F.when(is_entry("evenement_declencheur"), F.col("date_evenement"))).alias("_first_entry"),
-        F.max(F.when(is_exit("evenement_declencheur"), F.col("date_evenement"))).alias("_last_exit"),
-        F.min("pdl").alias("pdl"),
-    ).where(F.col("_first_entry").isNotNull())
-    first = F.add_months(F.trunc(civil_date("_first_entry"), "month"), 1)
-    last = F.trunc(civil_date(F.coalesce(F.col("_last_exit"), bound)), "month")
-    months = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
-    return spans.select(
-        "rsc", "pdl", F.explode(months).alias("_month")
-    ).select(
-        "rsc",
-        "pdl",
-        civil_midnight("_month").alias("date_evenement"),
-        F.lit("synthese_mensuelle").alias("source"),
-        F.lit("facturation").alias("type_fait"),
-        F.lit("FACTURATION").alias("evenement_declencheur"),
-        F.lit("artificiel").alias("type_evenement"),
-    )
-
-
 def contract_spine(events: DataFrame, bound) -> DataFrame:
     """Per contract, its events plus a row on each civil month start of the tenure.
 
@@ -68,27 +40,45 @@ def contract_spine(events: DataFrame, bound) -> DataFrame:
     forward-filled in spine order (instant, events before boundaries, then
     occurrence_id).  Extra columns `occurrence_id` and `is_boundary` keep that
     order available to later windows.
+
+    The events are hash-partitioned on rsc once.  Month boundaries are
+    generated inside that partitioning (attached to each contract's first event
+    and exploded), so the whole spine, forward fill included, needs no other
+    shuffle.
     """
-    # One event per (rsc, instant, code) also collapses exact copies, so no
-    # separate de-duplication shuffle is needed: one exchange on rsc serves
-    # every window of the spine.
     ev = latest_event_per_instant(events.where(F.col("rsc").isNotNull()).repartition("rsc"))
-    facts = ev.select(
-        "rsc",
-        "pdl",
-        "date_evenement",
-        F.lit("flux_C15").alias("source"),
-        F.lit("evenement").alias("type_fait"),
-        "evenement_declencheur",
-        "type_evenement",
-        "occurrence_id",
-        F.lit(False).alias("is_boundary"),
-        *SITUATION_COLUMNS,
-    )
-    bounds = month_boundaries(ev, bound).withColumn("occurrence_id", F.lit(None).cast("string")).withColumn(
-        "is_boundary", F.lit(True)
+    whole = Window.partitionBy("rsc")
+    ev = ev.select(
+        "*",
+        F.min(F.when(is_entry("evenement_declencheur"), F.col("date_evenement"))).over(whole).alias("_first_entry"),
+        F.max(F.when(is_exit("evenement_declencheur"), F.col("date_evenement"))).over(whole).alias("_last_exit"),
+        F.min("pdl").over(whole).alias("_pdl"),
+        F.row_number().over(Window.partitionBy("rsc").orderBy("date_evenement", "occurrence_id")).alias("_rn"),
     )
-    rows = facts.unionByName(bounds, allowMissingColumns=True)
+    first = F.add_months(F.trunc(civil_date("_first_entry"), "month"), 1)
+    last = F.trunc(civil_date(F.coalesce(F.col("_last_exit"), bound)), "month")
+    months = F.when(
+        (F.col("_rn") == 1) & F.col("_first_entry").isNotNull() & (first <= last),
+        F.sequence(first, last, F.expr("INTERVAL 1 MONTH")),
+    ).otherwise(F.array().cast("array<date>"))
+
+    types = dict(ev.dtypes)
+
+    def row(pdl, when, source, fait, code, kind, occurrence, boundary, situation):
+        return F.struct(
+            pdl.alias("pdl"), when.alias("date_evenement"), F.lit(source).alias("source"), F.lit(fait).alias("type_fait"),
+            code.alias("evenement_declencheur"), kind.alias("type_evenement"), occurrence.alias("occurrence_id"),
+            F.lit(boundary).alias("is_boundary"),
+            *[(F.col(c) if situation else F.lit(None).cast(types[c])).alias(c) for c in SITUATION_COLUMNS],
+        )
+
+    fact = row(F.col("pdl"), F.col("date_evenement"), "flux_C15", "evenement", F.col("evenement_declencheur"),
+               F.col("type_evenement"), F.col("occurrence_id"), False, True)
+    bounds = F.transform(months, lambda m: row(
+        F.col("_pdl"), civil_midnight(m), "synthese_mensuelle", "facturation", F.lit("FACTURATION"),
+        F.lit("artificiel"), F.lit(None).cast("string"), True, False,
+    ))
+    rows = ev.select("rsc", F.explode(F.concat(F.array(fact), bounds)).alias("_r")).select("rsc", "_r.*")
     w = Window.partitionBy("rsc").orderBy(*SPINE_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.select(
         *[c for c in rows.columns if c not in SITUATION_COLUMNS],
