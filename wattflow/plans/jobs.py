@@ -26,6 +26,7 @@ from wattflow.sources.tables import read_table
 BOUND = "2026-01-01"
 HORIZON = "2026-01-01"
 
+
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
