@@ -54,3 +54,31 @@ def test_measured_months_brute_force(spark, data_root):
     )
     got = sorted((r["pdl"], r["mois_annee"], round(r["energie_kwh"], 6)) for r in jobs.measured_months(spark, tables).collect())
     assert got == want
+
+
+def test_prebilling_checks_brute_force(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    o = pd.read_parquet(os.path.join(tables, "erp_orders.parquet"))
+    o = o[(o.state == "sale") & o.x_pdl.notna() & (o.x_pdl.str.strip() != "")]
+    lines = pd.read_parquet(os.path.join(tables, "erp_invoice_lines.parquet"))
+    links = o[["name", "x_lisse", "invoice_ids"]].explode("invoice_ids").rename(
+        columns={"invoice_ids": "move_id", "name": "order_name"}
+    )
+    links["move_id"] = links.move_id.astype("int64")
+    ol = links.merge(lines, on="move_id")
+    got = jobs.prebilling_checks(spark, tables).toPandas()
+
+    def rows(kind):
+        return got[got.controle == kind]
+
+    assert sorted(rows("sans_rsc").order_name) == sorted(o[o.x_ref_situation_contractuelle.isna()].name)
+    assert sorted(rows("sans_date_cfne").order_name) == sorted(o[o.x_date_cfne.isna()].name)
+    states = o.x_invoicing_state.fillna("(non défini)").value_counts().to_dict()
+    assert dict(zip(rows("etat_facturation").objet, rows("etat_facturation").nb)) == states
+    drafts = ol[ol.move_state == "draft"]
+    assert sorted(map(int, rows("facture_brouillon").objet)) == sorted(drafts[["order_name", "move_id"]].drop_duplicates().move_id)
+    flat = ol[ol.x_lisse.fillna(False).astype(bool) & ol.categ_name.isin(["Base", "HP", "HC"]) & (ol.quantity == 1)]
+    assert sorted(map(int, rows("lisse_quantite_1").objet)) == sorted(flat.id)
+    fifth = pd.Timestamp("2026-01-05").date()
+    misdated = drafts[drafts.invoice_date.isna() | (drafts.invoice_date != fifth)]
+    assert sorted(map(int, rows("brouillon_mal_date").objet)) == sorted(misdated[["order_name", "move_id"]].drop_duplicates().move_id)
