@@ -82,3 +82,18 @@ def test_prebilling_checks_brute_force(spark, data_root):
     fifth = pd.Timestamp("2026-01-05").date()
     misdated = drafts[drafts.invoice_date.isna() | (drafts.invoice_date != fifth)]
     assert sorted(map(int, rows("brouillon_mal_date").objet)) == sorted(misdated[["order_name", "move_id"]].drop_duplicates().move_id)
+
+
+def test_validate_feed_rows_counts(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    got = {(r["table_name"], r["regle"], r["colonne"]): r["nb_violations"] for r in jobs.validate_feed_rows(spark, tables).collect()}
+    ce = pd.read_parquet(os.path.join(tables, "contract_events.parquet"))
+    pr = pd.read_parquet(os.path.join(tables, "periodic_readings.parquet"))
+    be = pd.read_parquet(os.path.join(tables, "billed_energy.parquet"))
+    assert got[("contract_events", "non_null", "rsc")] == int(ce.rsc.isna().sum())
+    assert got[("contract_events", "motif", "pdl")] == int((~ce.pdl.str.fullmatch(r"[0-9]{14}")).sum())
+    assert got[("periodic_readings", "unite_wh", "unite")] == int((pr.unite != "kWh").sum())
+    assert got[("periodic_readings", "non_null", "date_releve")] == int(pr.date_releve.isna().sum())
+    assert got[("billed_energy", "ordre_periode", "debut")] == int((be.debut >= be.fin).sum())
+    dup = be.groupby("occurrence_id").size()
+    assert got[("billed_energy", "cle_unique", "occurrence_id")] == int(dup[dup > 1].sum())
