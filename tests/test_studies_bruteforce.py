@@ -97,3 +97,28 @@ def test_validate_feed_rows_counts(spark, data_root):
     assert got[("billed_energy", "ordre_periode", "debut")] == int((be.debut >= be.fin).sum())
     dup = be.groupby("occurrence_id").size()
     assert got[("billed_energy", "cle_unique", "occurrence_id")] == int(dup[dup > 1].sum())
+
+
+def test_billing_export_hash_recomputed_in_python(spark, data_root):
+    import datetime as dt
+    import hashlib
+    import json
+
+    from wattflow.operators.export import EXPORT_COLUMNS
+
+    paris = ZoneInfo("Europe/Paris")
+    rows = jobs.billing_periods_export(spark, os.path.join(data_root, "sf0.01")).collect()
+    assert rows
+
+    def text(v):
+        if v is None:
+            return "∅"
+        if isinstance(v, dt.datetime):
+            return v.replace(tzinfo=dt.timezone.utc).astimezone(paris).isoformat()
+        if isinstance(v, list):
+            return json.dumps([r.asDict() for r in v], sort_keys=True)
+        return str(v)
+
+    for r in rows:
+        raw = "␟".join(text(r[c]) for c in EXPORT_COLUMNS)
+        assert r["source_hash"] == hashlib.sha256(raw.encode()).hexdigest()[:16]
