@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattflow.llm import decontaminate, near_duplicates
+from wattflow.llm import decontaminate, fingerprints, lines, mixture, near_duplicates
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,3 +19,18 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose two-word shingle sets overlap by 80 percent or more."""
     return near_duplicates.group_near_duplicates(_table(spark, tables_dir, "documents"), shingle=2)
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of each document that other documents repeat, and what is left without them."""
+    return lines.repeated_line_report(_table(spark, tables_dir, "documents"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of the sources by weight takes."""
+    return mixture.mixing_report(_table(spark, tables_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of each document, before and after replacing half of it."""
+    return fingerprints.fingerprint_report(_table(spark, tables_dir, "documents"))
