@@ -66,7 +66,8 @@ def mark_repeated_lines(documents: DataFrame, least_chars: int = LEAST_CHARS, le
     spark = documents.sparkSession
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     row_id = F.xxhash64("doc_id", text)
-    lines = documents.select("doc_id", row_id.alias("row_id"), F.posexplode(F.split(text, "\n")).alias("at", "line")).select("doc_id", "row_id", "at", line_key(F.col("line")).alias("key"))
+    named = documents.select("doc_id", row_id.alias("row_id"), text.alias("text"))
+    lines = named.select("doc_id", "row_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).select("doc_id", "row_id", "at", line_key(F.col("line")).alias("key"))
     hashed = lines.where(F.length("key") >= least_chars).select("doc_id", "row_id", "at", F.xxhash64("key").alias("high"), F.xxhash64(F.lit(1), "key").alias("low"))
     keys = write_table(hashed.withColumn("batch", F.pmod("row_id", F.lit(BATCHES))), spark, "line-keys", ["batch"])
 

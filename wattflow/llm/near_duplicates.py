@@ -37,6 +37,7 @@ BANDS, ROWS = 40, 6
 REGISTERS = BANDS * ROWS
 #: Turns in which bucket members meet one hub each before the groups left over are compared in full.
 HUB_ROUNDS = 2
+NEAREST_HUBS = 4
 BASE = 1.05
 RATE = 20.0
 #: A pair stays a candidate unless this similarity is less likely than the best one by so much (about five standard deviations).
@@ -172,14 +173,15 @@ def _comparable(a: str, b: str, percent: int) -> Column:
 
 
 def _nearest_hubs(buckets: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Each member with the most similar hub, of another group, among its buckets; every turn draws other hubs."""
+    """Each member with the most similar hubs, of other groups, among its buckets; every turn draws other hubs."""
     hubs = buckets.groupBy("key").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "member.node").alias("draw"), "member", "component")).alias("hub"))
     distance = F.bit_count(F.col("member.bits").bitwiseXOR(F.col("hub.bits")))
     return (
         buckets.join(hubs.select("key", F.col("hub.member").alias("hub"), F.col("hub.component").alias("hub_component")), "key")
         .where((F.col("component") != F.col("hub_component")) & _comparable("member", "hub", percent))
         .groupBy(F.col("member.node").alias("a"))
-        .agg(F.min(F.struct(distance.alias("d"), F.col("hub.node").alias("b"))).alias("h"))
+        .agg(F.collect_set(F.struct(distance.alias("d"), F.col("hub.node").alias("b"))).alias("hubs"))
+        .select("a", F.explode(F.slice(F.array_sort("hubs"), 1, NEAREST_HUBS)).alias("h"))
         .select("a", "h.b")
     )
 
@@ -209,9 +211,11 @@ def group_near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent:
         found = write_table(_verified(_nearest_hubs(open_, turn, percent), sets, percent), spark, "near-links")
         links = links.union(found) if links else found
         open_ = _open_buckets(buckets, connected_components(links))
-    left, right = (open_.select("key", F.col("member").alias(m), F.col("component").alias(f"component_{m}")) for m in ("x", "y"))
+    keyed = open_.join(classes.select(F.col("node").alias("n"), "keys"), F.col("member.node") == F.col("n"))
+    left, right = (keyed.select("key", F.col("member").alias(m), F.col("component").alias(f"component_{m}"), F.col("keys").alias(f"keys_{m}")) for m in ("x", "y"))
     apart = (F.col("x.node") < F.col("y.node")) & (F.col("component_x") != F.col("component_y")) & _comparable("x", "y", percent)
-    across = left.join(right, "key").where(apart).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    first_shared = F.array_min(F.array_intersect("keys_x", "keys_y")) == F.col("key")
+    across = left.join(right, "key").where(apart & first_shared).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     found = connected_components(links.union(_verified(across, sets, percent)))
 
     groups = classes.select("digest_a", "digest_b", "node").join(found, "node", "left").select("digest_a", "digest_b", F.coalesce("component", "node").alias("component"))

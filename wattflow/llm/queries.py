@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattflow.llm import decontaminate, fingerprints, lines, mixture, near_duplicates
+from wattflow.llm import decontaminate, fingerprints, lines, mixture, near_duplicates, phrases
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,3 +34,8 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of each document, before and after replacing half of it."""
     return fingerprints.fingerprint_report(_table(spark, tables_dir, "documents"))
+
+
+def repeated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document in 13-word phrases that an earlier document has, and what is left without them."""
+    return phrases.repeated_phrase_report(_table(spark, tables_dir, "documents"))
