@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattflow.llm import decontaminate, fingerprints, lines, mixture, near_duplicates, phrases
+from wattflow.llm import decontaminate, fingerprints, language, lines, mixture, near_duplicates, passages, phrases
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,3 +39,13 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of each document in 13-word phrases that an earlier document has, and what is left without them."""
     return phrases.repeated_phrase_report(_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main language of each document and its share of the text."""
+    return language.language_report(_table(spark, tables_dir, "documents"))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that share passages of 50 words or more, with the passages and the other documents."""
+    return passages.shared_passage_report(_table(spark, tables_dir, "documents"))
