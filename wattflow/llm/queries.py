@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattflow.llm import decontaminate, fingerprints, language, lines, mixture, near_duplicates, passages, phrases
+from wattflow.llm import decontaminate, fingerprints, language, lines, mixture, near_duplicates, passages, phrases, quality, sanitise
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -49,3 +49,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that share passages of 50 words or more, with the passages and the other documents."""
     return passages.shared_passage_report(_table(spark, tables_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document, and the words that reveal it."""
+    return sanitise.personal_data_report(_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each document by text and by page metadata."""
+    return quality.score_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
