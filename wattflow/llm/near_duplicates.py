@@ -44,6 +44,9 @@ RATE = 20.0
 LOG_LIKELIHOOD_MARGIN = 12.5
 #: Of 64 one-bit registers, two sets of similarity 0.8 differ in more than so many with a chance below 1e-6.
 MOST_DIFFERENT_BITS = 20
+#: The same for one bit of every register.
+MOST_DIFFERENT_OF_ALL = 48
+PARITY = ["bits", "bits_1", "bits_2", "bits_3"]
 
 _MULTIPLIERS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -99,14 +102,16 @@ def _signatures(documents: DataFrame, shingle: int) -> DataFrame:
             sizes = np.diff(first)
             full = np.flatnonzero(sizes)
             digests = np.zeros((2, len(sizes)), np.uint64)
-            bits = np.zeros(len(sizes), np.uint64)
+            bits = np.zeros((len(PARITY), len(sizes)), np.uint64)
             keys = np.zeros((len(sizes), BANDS), np.uint64)
             if len(full):
                 starts = first[full]
                 for row, base in enumerate((0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)):
                     digests[row, full] = window_hashes(hashes, starts, sizes[full], base)
                 registers = sketch(hashes, np.append(starts, len(hashes)))
-                bits[full] = ((registers[:, :64].astype(np.uint64) & np.uint64(1)) << np.arange(64, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
+                for part in range(len(PARITY)):
+                    parity = registers[:, part * 64 : part * 64 + 64].astype(np.uint64) & np.uint64(1)
+                    bits[part, full] = (parity << np.arange(parity.shape[1], dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
                 bands = registers.reshape(len(full), BANDS, ROWS).astype(np.uint64)
                 key = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(full), BANDS)).copy()
                 for row in range(ROWS):
@@ -114,12 +119,12 @@ def _signatures(documents: DataFrame, shingle: int) -> DataFrame:
                 keys[full] = key
             offsets = np.concatenate([[0], np.cumsum(np.where(sizes > 0, BANDS, 0))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), *(pa.array(d.view(np.int64)) for d in digests), pa.array(bits.view(np.int64)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[full].ravel().view(np.int64)))],
-                names=["doc_id", "n_shingles", "digest_a", "digest_b", "bits", "keys"],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), *(pa.array(d.view(np.int64)) for d in digests), *(pa.array(b.view(np.int64)) for b in bits), pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[full].ravel().view(np.int64)))],
+                names=["doc_id", "n_shingles", "digest_a", "digest_b", *PARITY, "keys"],
             )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(sign, f"doc_id {kind}, n_shingles long, digest_a long, digest_b long, bits long, keys array<long>")
+    return documents.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(sign, f"doc_id {kind}, n_shingles long, digest_a long, digest_b long, {', '.join(f'{b} long' for b in PARITY)}, keys array<long>")
 
 
 def _sets(documents: DataFrame, shingle: int) -> DataFrame:
@@ -197,7 +202,7 @@ def group_near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent:
     """One row per document row: doc_id, n_shingles, component_id, kept."""
     spark = documents.sparkSession
     signed = write_table(_signatures(documents, shingle), spark, "signatures")
-    classes = signed.where("n_shingles > 0").groupBy("digest_a", "digest_b").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"), F.first("keys").alias("keys"))
+    classes = signed.where("n_shingles > 0").groupBy("digest_a", "digest_b").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), *[F.first(b).alias(b) for b in PARITY], F.first("keys").alias("keys"))
     member = F.struct("node", "n_shingles", "bits").alias("member")
     rows = classes.where("node is not null").select(F.explode("keys").alias("key"), member)
     shared = rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
@@ -211,17 +216,18 @@ def group_near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent:
         found = write_table(_verified(_nearest_hubs(open_, turn, percent), sets, percent), spark, "near-links")
         links = links.union(found) if links else found
         open_ = _open_buckets(buckets, connected_components(links))
-    keyed = open_.join(classes.select(F.col("node").alias("n"), "keys"), F.col("member.node") == F.col("n"))
-    left, right = (keyed.select("key", F.col("member").alias(m), F.col("component").alias(f"component_{m}"), F.col("keys").alias(f"keys_{m}")) for m in ("x", "y"))
+    keyed = open_.join(classes.select(F.col("node").alias("n"), "keys", F.struct(*PARITY).alias("all_bits")), F.col("member.node") == F.col("n"))
+    left, right = (keyed.select("key", F.col("member").alias(m), *[F.col(c).alias(f"{c}_{m}") for c in ("component", "keys", "all_bits")]) for m in ("x", "y"))
+    different = sum(F.bit_count(F.col(f"all_bits_x.{b}").bitwiseXOR(F.col(f"all_bits_y.{b}"))) for b in PARITY)
     apart = (F.col("x.node") < F.col("y.node")) & (F.col("component_x") != F.col("component_y")) & _comparable("x", "y", percent)
     first_shared = F.array_min(F.array_intersect("keys_x", "keys_y")) == F.col("key")
-    across = left.join(right, "key").where(apart & first_shared).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    across = left.join(right, "key").where(apart & (different <= MOST_DIFFERENT_OF_ALL) & first_shared).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     found = connected_components(links.union(_verified(across, sets, percent)))
 
     groups = classes.select("digest_a", "digest_b", "node").join(found, "node", "left").select("digest_a", "digest_b", F.coalesce("component", "node").alias("component"))
     own = F.col("n_shingles") == 0
     return (
-        signed.drop("keys", "bits")
+        signed.drop("keys", *PARITY)
         .join(groups, ["digest_a", "digest_b"], "left")
         .select("doc_id", "n_shingles", F.when(own, F.col("doc_id")).otherwise(F.col("component")).alias("component_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
