@@ -3,7 +3,7 @@
 A phrase is `PHRASE` consecutive words.  First, short anchors chosen by content
 show which phrases can recur at all; their full hashes then confirm which do,
 and which document has each first.  Every chunk of documents compiles the
-phrases confirmed for it into Aho-Corasick automata over word numbers, in
+phrases confirmed for it into Aho-Corasick automata, in
 shards of bounded size, and streams its documents through them.  Words covered
 by an occurrence go if a document with a smaller doc_id has the phrase.
 
@@ -44,23 +44,36 @@ def _known(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
     return np.where(known[at] == hashes, at, -1)
 
 
+def _spelled(hashes: np.ndarray) -> tuple[str, int]:
+    """Words as one string of equally many letters each, from a small alphabet.
+
+    An automaton looks through a node's branches one by one, so a letter has few
+    values; a word's first letter is marked, so that no match begins inside one.
+    """
+    vocabulary, number = np.unique(hashes, return_inverse=True)
+    width = max(1, -(-len(vocabulary).bit_length() // 5))
+    letters = np.empty((len(number), width), np.uint8)
+    for at in range(width):
+        letters[:, at] = ((number >> (5 * at)) & 31) + (64 if at else 32)
+    return letters.tobytes().decode("latin-1"), width
+
+
 def _occurrences(w: Words, table: pa.Table, starts: np.ndarray, first_owner: np.ndarray) -> np.ndarray:
     """Words to remove: those in any occurrence of a phrase that a smaller doc_id has.
 
     starts: one occurrence of each phrase; first_owner: the smallest doc_id that has it.
     """
-    _, number = np.unique(w.hashes, return_inverse=True)
+    letters, width = _spelled(w.hashes)
     doc_ids = table.column("doc_id").to_numpy()
-    texts = [tuple(number[a:b].tolist()) for a, b in zip(w.first[:-1], w.first[1:])]
-    ends, owners = [], []
+    ends: list[int] = []
     for shard in range(0, len(starts), SHARD):
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        automaton = ahocorasick.Automaton()
         for start, owner in zip(starts[shard : shard + SHARD].tolist(), first_owner[shard : shard + SHARD].tolist()):
-            automaton.add_word(tuple(number[start : start + PHRASE].tolist()), owner)
+            automaton.add_word(letters[start * width : (start + PHRASE) * width], owner)
         automaton.make_automaton()
-        for text, begin, doc_id in zip(texts, w.first.tolist(), doc_ids.tolist()):
-            if len(text) >= PHRASE:
-                ends += [begin + end for end, owner in automaton.iter(text) if owner < doc_id]
+        for begin, end, doc_id in zip(w.first[:-1].tolist(), w.first[1:].tolist(), doc_ids.tolist()):
+            if end - begin >= PHRASE:
+                ends += [at // width for at, owner in automaton.iter(letters, begin * width, end * width) if owner < doc_id]
     covered = np.zeros(len(w.hashes) + 1, np.int64)
     ends = np.array(ends, np.int64)
     np.add.at(covered, ends - PHRASE + 1, 1)
