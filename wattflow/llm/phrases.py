@@ -73,7 +73,7 @@ def _occurrences(w: Words, table: pa.Table, starts: np.ndarray, first_owner: np.
         automaton.make_automaton()
         for begin, end, doc_id in zip(w.first[:-1].tolist(), w.first[1:].tolist(), doc_ids.tolist()):
             if end - begin >= PHRASE:
-                ends += [at // width for at, owner in automaton.iter(letters, begin * width, end * width) if owner < doc_id]
+                ends += [begin + at // width for at, owner in automaton.iter(letters[begin * width : end * width]) if owner < doc_id]
     covered = np.zeros(len(w.hashes) + 1, np.int64)
     ends = np.array(ends, np.int64)
     np.add.at(covered, ends - PHRASE + 1, 1)
