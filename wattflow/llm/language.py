@@ -27,6 +27,7 @@ STEPS, REFINING_STEPS = 8, 4
 MOST_LANGUAGES = 4
 #: Log-likelihood that another language has to add, in units of log(n-grams).
 PENALTY = 4.0
+LEAST_SHARE = 0.03
 SMOOTHING = 0.1
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -74,15 +75,23 @@ def mixtures(chance: np.ndarray, times: np.ndarray, first: np.ndarray) -> np.nda
     shares, _ = _fit(chance, times, first, np.full((texts, languages), 1 / languages, np.float32), STEPS)
     order = np.argsort(-shares, axis=1)
     penalty = PENALTY * np.log(np.add.reduceat(times, first) + 1)
-    best, best_value = shares, np.full(texts, -np.inf)
+    sizes = np.diff(np.append(first, len(times)))
+    best, best_value = shares.copy(), np.full(texts, -np.inf)
     for size in range(1, min(MOST_LANGUAGES, languages) + 1):
-        start = np.zeros_like(shares)
-        np.put_along_axis(start, order[:, :size], np.maximum(np.take_along_axis(shares, order[:, :size], 1), 1e-3), 1)
+        # A language without a share worth mentioning cannot pay for itself.
+        some = np.flatnonzero(np.take_along_axis(shares, order[:, size - 1 : size], 1)[:, 0] >= LEAST_SHARE)
+        if not len(some):
+            break
+        mine = np.repeat(np.isin(np.arange(texts), some), sizes)
+        begin = np.cumsum(sizes[some]) - sizes[some]
+        start = np.zeros((len(some), languages), np.float32)
+        chosen = order[some, :size]
+        np.put_along_axis(start, chosen, np.take_along_axis(shares[some], chosen, 1), 1)
         start /= start.sum(axis=1, keepdims=True)
-        fitted, value = _fit(chance, times, first, start, REFINING_STEPS if size > 1 else 0)
-        value = value - penalty * size
-        better = value > best_value
-        best, best_value = np.where(better[:, None], fitted, best), np.where(better, value, best_value)
+        fitted, value = _fit(chance[mine], times[mine], begin, start, REFINING_STEPS if size > 1 else 0)
+        value = value - penalty[some] * size
+        better = value > best_value[some]
+        best[some[better]], best_value[some[better]] = fitted[better], value[better]
     return best
 
 
