@@ -116,7 +116,7 @@ def test_portfolio_profile_leaves_the_point_out_and_conserves_energy(spark, data
         [("P1", "2025-01", 300.0), ("P1", "2025-07", 100.0), ("P2", "2025-01", 100.0), ("P2", "2025-07", 300.0)],
         "pdl string, mois_annee string, energie_kwh double",
     )
-    w = {r["pdl"]: r["poids"] for r in studies.portfolio_profile_weights(truth).collect()}
+    w = {r["pdl"]: r["poids"] for r in studies.portfolio_profile_weights(truth, truth).collect()}
     assert w["P1"][0] == 100.0 and w["P1"][6] == 300.0 and w["P2"][0] == 300.0 and w["P1"][3] == 0.0
     windows = jobs.billed_energy_periods(spark, os.path.join(data_root, "sf0.01"))
     weights = windows.select("pdl").distinct().withColumn("poids", F.array(*[F.lit(1.0)] * 12))

@@ -71,3 +71,11 @@ def test_truncated_document_is_malformed(spark):
     bad = docs(spark, "flux_C12", C12[:300])
     assert documents.flatten_c12(bad).count() == 0
     assert documents.parse_documents(bad, "flux_C12").first()["parse_ok"] is False
+
+
+def test_c12_keeps_every_point_of_a_contract(spark):
+    begin, end = C12.index("<PRM>"), C12.index("</PRM>") + len("</PRM>")
+    second = C12[begin:end].replace("30000000000001", "30000000000002")
+    rows = documents.flatten_c12(docs(spark, "flux_C12", C12[:end] + second + C12[end:])).collect()
+    assert sorted(r.pdl for r in rows) == ["30000000000001", "30000000000002"]
+    assert len({r.occurrence_id for r in rows}) == 2

@@ -79,7 +79,7 @@ def instant_text(c: Column) -> Column:
 
 
 def json_text(c: Column, dtype) -> Column:
-    """Key-sorted JSON with ', ' and ': ' separators, nulls kept, non-ASCII escaped (simple values).
+    """Key-sorted JSON with ', ' and ': ' separators, nulls kept, text unescaped (simple values).
 
     Top-level struct fields and map keys are sorted here; structs nested in
     arrays are expected to be built with their fields in name order.
@@ -89,14 +89,7 @@ def json_text(c: Column, dtype) -> Column:
     elif isinstance(dtype, MapType):
         c = F.map_from_entries(F.array_sort(F.map_entries(c)))
     raw = F.to_json(c, {"ignoreNullFields": "false"})
-    spaced = F.regexp_replace(F.regexp_replace(raw, '":', '": '), r',(?=["{\[0-9ntf-])', ', ')
-    # Non-ASCII characters are written as \uXXXX escapes, as a default JSON
-    # encoder does.
-    escaped = F.transform(
-        F.split(spaced, ""),
-        lambda ch: F.when(F.ascii(ch) < 128, ch).otherwise(F.format_string("\\u%04x", F.ascii(ch))),
-    )
-    return F.array_join(escaped, "")
+    return F.regexp_replace(F.regexp_replace(raw, '":', '": '), r',(?=["{\[0-9ntf-])', ', ')
 
 
 def canonical_text(df, name: str) -> Column:

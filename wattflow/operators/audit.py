@@ -186,7 +186,7 @@ def audit_contract_events(events: DataFrame) -> DataFrame:
     """Contract-event anomalies per contract."""
     ev = distinct_events(events.where(F.col("rsc").isNotNull()))
     per = ev.groupBy("rsc").agg(
-        F.bool_or(F.col("etat_contractuel") == "RESILIE").alias("_res"),
+        F.coalesce(F.bool_or(F.col("etat_contractuel") == "RESILIE"), F.lit(False)).alias("_res"),
         F.bool_or(is_exit("evenement_declencheur")).alias("_exit"),
         F.min(F.when(is_exit("evenement_declencheur"), F.col("date_evenement"))).alias("_first_exit"),
     )
@@ -245,7 +245,7 @@ def feed_rules() -> dict[str, list]:
         ],
         "periodic_readings": [
             not_null("date_releve"), pdl_pattern, enum("flux", ["R151", "R64"]),
-            enum("id_calendrier_distributeur", list(("DI000001", "DI000002", "DI000003"))),
+            enum("id_calendrier_distributeur", ["DI000001", "DI000002", "DI000003"]),
             _rule("unite_wh", "unite", F.col("unite") != "kWh"),
             _rule("cadrans_calendrier", "id_calendrier_distributeur", missing_registers),
         ],

@@ -106,7 +106,7 @@ def open_cases(milestones: DataFrame, now: Column, exclude: list[str] | None = N
         F.min("jalon_date_heure").alias("premier"),
         F.max("jalon_date_heure").alias("dernier"),
     )
-    age = F.floor((F.unix_micros(now) - F.unix_micros(F.col("premier"))) / F.lit(86_400_000_000)).cast("bigint")
+    age = F.call_function("div", F.unix_micros(now) - F.unix_micros(F.col("premier")), F.lit(86_400_000_000))
     return agg.select(
         "affaire_id",
         F.col("_h.origine").alias("origine"),

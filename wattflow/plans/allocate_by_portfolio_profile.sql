@@ -36,7 +36,7 @@ truth AS (
 by_month AS (SELECT pdl, substr(mois_annee, 6, 2)::INTEGER AS k, energie_kwh FROM truth),
 totals AS (SELECT k, sum(energie_kwh) AS tot FROM by_month GROUP BY k),
 own AS (SELECT pdl, k, sum(energie_kwh) AS own FROM by_month GROUP BY pdl, k),
-points AS (SELECT DISTINCT pdl FROM by_month),
+points AS (SELECT DISTINCT pdl FROM window_months),
 weights AS (
     SELECT p.pdl, g.k, greatest(coalesce(t.tot, 0) - coalesce(o.own, 0), 0) AS w
     FROM points p CROSS JOIN range(1, 13) g(k)

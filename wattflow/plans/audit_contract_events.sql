@@ -1,6 +1,6 @@
 WITH ev AS (SELECT DISTINCT * FROM contract_events WHERE rsc IS NOT NULL),
 per AS (
-    SELECT rsc, bool_or(etat_contractuel = 'RESILIE') AS res, bool_or(evenement_declencheur IN ('RES', 'CFNS')) AS ex,
+    SELECT rsc, coalesce(bool_or(etat_contractuel = 'RESILIE'), false) AS res, bool_or(evenement_declencheur IN ('RES', 'CFNS')) AS ex,
            min(date_evenement) FILTER (WHERE evenement_declencheur IN ('RES', 'CFNS')) AS first_exit
     FROM ev GROUP BY rsc
 )

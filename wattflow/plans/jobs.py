@@ -398,7 +398,8 @@ def allocate_by_profile(spark: SparkSession, tables_dir: str, weights: list[floa
 def allocate_by_portfolio_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Billed energy spread over months by the portfolio's measured seasonal shares, leaving each point out."""
     truth = measured_months(spark, tables_dir)
-    return studies.allocate_by_profile(billed_energy_periods(spark, tables_dir), studies.portfolio_profile_weights(truth))
+    windows = billed_energy_periods(spark, tables_dir)
+    return studies.allocate_by_profile(windows, studies.portfolio_profile_weights(truth, windows))
 
 
 def unsettled_remainder(spark: SparkSession, tables_dir: str) -> DataFrame:

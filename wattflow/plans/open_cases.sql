@@ -10,6 +10,6 @@ SELECT affaire_id,
        arg_max_null(affaire_etat, jalon_num) AS affaire_etat, arg_max_null(affaire_etat_libelle, jalon_num) AS affaire_etat_libelle,
        arg_max_null(prestation, jalon_num) AS prestation, arg_max_null(pdl, jalon_num) AS pdl,
        min(jalon_date_heure) AS premier, max(jalon_date_heure) AS dernier,
-       floor((epoch_us(TIMESTAMPTZ '2026-01-01 00:00:00+01') - epoch_us(min(jalon_date_heure))) / 86400000000)::BIGINT AS age_jours
+       trunc((epoch_us(TIMESTAMPTZ '2026-01-01 00:00:00+01') - epoch_us(min(jalon_date_heure))) / 86400000000)::BIGINT AS age_jours
 FROM kept
 GROUP BY affaire_id

@@ -31,10 +31,11 @@ FEED_GLOBS = {
     "R67": "*_R67_*.zip",
     "F15": "*_F15_*.zip",
     "F12": "*_F12_*.zip",
-    "X12": "*_X1[23]_*.zip",
+    "X12": "*_X12_*.zip",
+    "X13": "*_X13_*.zip",
 }
 FEED_EXTENSIONS = {"R64": "json", "R67": "json"}
-ZIP_MAGIC = bytes.fromhex("504b0304")
+ZIP_MAGIC = b"PK\x03\x04"
 
 # The functions run in Python workers use only the standard library and
 # pandas; shipping this module's code with the tasks spares the workers from

@@ -314,7 +314,7 @@ def flatten_r64(docs: DataFrame) -> DataFrame:
         F.max("cal").alias("id_calendrier_distributeur"),
         *[F.max(F.when(F.col("reg") == r, F.col("kwh"))).alias(f"index_{r}_kwh") for r in REGISTERS],
     )
-    cols = ["id_calendrier_distributeur", "file_name", *[f"index_{r}_kwh" for r in REGISTERS]]
+    cols = ["file_name", "id_calendrier_distributeur", *[f"index_{r}_kwh" for r in REGISTERS]]
     best = per_doc.groupBy("pdl", "type_releve", "date_releve").agg(
         F.max(F.struct("modification_date", *cols)).alias("_b")
     )
@@ -447,18 +447,19 @@ def flatten_f15(docs: DataFrame) -> DataFrame:
 
 # Subscribed-power labels of large-site contracts and the register each one
 # fills; HPE and HCE are the summer peak/off-peak names of hpb and hcb.
-C12_POWER_LABELS = {"HPH": "hph", "HCH": "hch", "HPB": "hpb", "HCB": "hcb", "HPE": "hpb", "HCE": "hcb"}
+C12_POWER_LABELS = {"BASE": "base", "HP": "hp", "HC": "hc", "HPH": "hph", "HCH": "hch", "HPB": "hpb", "HCB": "hcb", "HPE": "hpb", "HCE": "hcb"}
 
 
 def flatten_c12(docs: DataFrame) -> DataFrame:
-    """One row per contract of C12 documents: its first PRM, first event and situation.
+    """One row per PRM of each contract of C12 documents, with its first event and situation.
 
-    Subscribed powers are pivoted by time-class label into the four C4
+    Subscribed powers are pivoted by time-class label into the seven
     registers; other labels (high-voltage classes) are dropped.
     """
     d = parse_documents(docs, "flux_C12").where("parse_ok")
-    c = d.select("file_name", F.posexplode("doc.Contrat").alias("_pos", "c"))
-    prm = F.get(F.col("c.PRM"), 0)
+    prms = F.flatten(F.filter(F.col("doc.Contrat.PRM"), lambda p: p.isNotNull()))
+    c = d.select("file_name", F.posexplode(prms).alias("_pos", "prm"))
+    prm = F.col("prm")
     ev = F.get(prm["Type_Evenement"], 0)
     sit = F.get(ev["Situation_Contractuelle"], 0)
     option = F.get(sit["Option_Tarifaire_TURPE_Souscrite"], 0)
@@ -485,7 +486,7 @@ def flatten_c12(docs: DataFrame) -> DataFrame:
         _text(person["Raison_Sociale"]).alias("raison_sociale"),
         _text(person["Code_APE"]).alias("code_ape"),
         _text(F.get(option["Option_Tarifaire_TURPE"], 0)["Libelle"]).alias("option_tarifaire"),
-        *[power(r).alias(f"puissance_souscrite_{r}_kva") for r in ("hph", "hch", "hpb", "hcb")],
+        *[power(r).alias(f"puissance_souscrite_{r}_kva") for r in ("base", "hp", "hc", "hph", "hch", "hpb", "hcb")],
     )
 
 

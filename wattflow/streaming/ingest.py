@@ -22,7 +22,7 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, cont
 
 FLUX_TYPES = {
     "C15": "flux_C15", "C12": "flux_C12", "R15": "flux_R15", "R151": "flux_R151", "R64": "flux_R64",
-    "R67": "flux_R67", "F15": "flux_F15", "F12": "flux_F12", "X12": "flux_X12",
+    "R67": "flux_R67", "F15": "flux_F15", "F12": "flux_F12", "X12": "flux_X12", "X13": "flux_X13",
 }
 
 
@@ -39,7 +39,7 @@ def landing_batch(keyring: DataFrame, feed: str, target: str):
 
 def ingest_incremental(
     spark: SparkSession, root: str, feed: str, keyring: DataFrame, target: str, checkpoint: str,
-    max_file_age: str = "3650d",
+    max_file_age: str = "1000000d",
 ) -> None:
     """Land the archives of `feed` under `root` not yet processed by this checkpoint."""
     stream = (
