@@ -7,8 +7,8 @@ pseudo-labels.  Both are then calibrated on labels kept apart, combined, and
 applied to every document.
 
 Fitting uses a bounded sample of about `LABELLED` labelled and `UNLABELLED` other
-documents; features and scores cover all.  Without labels of both classes every
-score is 0.5.  Null texts and metadata have features of their own.  Rows that
+documents; features and scores cover all.  With fewer than four labels of either
+class every score is 0.5.  Null texts and metadata have features of their own.  Rows that
 repeat a doc_id are scored alike if they are alike.
 """
 
@@ -82,9 +82,11 @@ def log_odds(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def co_train(views: list[np.ndarray], y: np.ndarray, others: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """Weights of each view's classifier, and of their calibrated combination.
 
-    Every fourth labelled row is kept for calibration.
+    Every fourth labelled row of each class is kept for calibration.
     """
-    apart = np.arange(len(y)) % 4 == 3
+    apart = np.zeros(len(y), bool)
+    for label in (0, 1):
+        apart[np.flatnonzero(y == label)[3::4]] = True
     training = [(v[~apart], y[~apart]) for v in views]
     free = np.ones(len(others[0]), bool)
     most = max(1, int(len(free) * PER_ROUND))
@@ -123,7 +125,7 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     unpack = lambda table, c: np.frombuffer(b"".join(table.column(c).to_pylist()), np.float16).astype(np.float32).reshape(len(table), -1)
     fitted = features.join(sampled, "doc_id").orderBy("doc_id").toArrow()
     y = np.array(fitted.column("quality").to_pylist(), float)
-    if len(set(y[np.arange(len(y)) % 4 == 3])) < 2 or len(set(y[np.arange(len(y)) % 4 != 3])) < 2:
+    if min((y == 0).sum(), (y == 1).sum()) < 4:
         nothing = F.lit(0.0)
         return documents.select("doc_id", F.lit(0.5).alias("quality"), nothing.alias("text_odds"), nothing.alias("page_odds"), F.lit(True).alias("keep"))
     pool = features.where(draw < share(UNLABELLED, features.count())).join(known, "doc_id", "left_anti").orderBy("doc_id").toArrow()
