@@ -98,7 +98,9 @@ def revealing_terms(documents: DataFrame, found: DataFrame, disclosure: float =
     together = write_table(together, spark, "entity-terms")
     wanted = write_table(together.select("term").distinct(), spark, "terms")
     text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    spread = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), 0))).alias("term")).join(wanted, "term").groupBy("term").agg(F.count("*").alias("holders"))
+    # Counted before the join, so that a frequent word is one row per task when it is shuffled.
+    held = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), 0))).alias("term")).groupBy("term").agg(F.count("*").alias("holders"))
+    spread = held.join(wanted, "term")
     entities = words.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("contexts"))
     corpus = documents.agg(F.count("*").alias("documents"))
     information = F.log(F.greatest(F.col("documents"), F.col("contexts") + 1) / F.col("contexts"))
