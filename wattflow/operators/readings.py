@@ -196,14 +196,18 @@ def reading_timeline(spine: DataFrame, readings: DataFrame, flags: DataFrame) ->
     on that civil day, dated at the boundary, or a row marked
     `releve_manquant` when none exists.  One row per (rsc, date_releve,
     ordre_index), preferring C15, then R64, then R151, then missing.
+
+    Events are matched by contract and instant, so that it does not matter
+    which delivery of an event was kept; points are matched without the white
+    space around their number.
     """
-    bounding = flags.where("impacte_energie").select("occurrence_id")
+    bounding = flags.where("impacte_energie").select("rsc", F.col("date_evenement").alias("date_releve"))
     events_on_spine = spine.where(~F.col("is_boundary")).select(
         "rsc", F.col("date_evenement").alias("date_releve")
     ).distinct()
     c15 = (
         readings.where(F.col("source") == "flux_C15")
-        .join(bounding, "occurrence_id", "left_semi")
+        .join(bounding, ["rsc", "date_releve"], "left_semi")
         .join(events_on_spine, ["rsc", "date_releve"], "left_semi")
         .select(
             "rsc", "pdl", "date_releve", "ordre_index", "source", "releve_id", "nature_index", "fta",
@@ -216,6 +220,7 @@ def reading_timeline(spine: DataFrame, readings: DataFrame, flags: DataFrame) ->
         F.col("date_evenement").alias("date_releve"),
         F.col("formule_tarifaire_acheminement").alias("fta"),
         "niveau_ouverture_services",
+        strip_ws("pdl").alias("_point"),
         civil_date("date_evenement").alias("_day"),
     )
     day = civil_date("date_releve")
@@ -225,9 +230,9 @@ def reading_timeline(spine: DataFrame, readings: DataFrame, flags: DataFrame) ->
     first_of_month = (
         readings.where(F.col("source").isin("flux_R64", "flux_R151"))
         .where(month_start)
-        .select("pdl", day.alias("_day"), "source", "releve_id", "nature_index", *INDEXES)
+        .select(strip_ws("pdl").alias("_point"), day.alias("_day"), "source", "releve_id", "nature_index", *INDEXES)
     )
-    matched = boundaries.join(first_of_month, ["pdl", "_day"], "left").select(
+    matched = boundaries.join(first_of_month, ["_point", "_day"], "left").select(
         "rsc",
         "pdl",
         "date_releve",

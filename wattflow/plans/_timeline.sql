@@ -5,7 +5,7 @@ timeline_rows AS (
            r.index_hcb_kwh, 0 AS prio
     FROM readings r
     WHERE r.source = 'flux_C15'
-      AND r.occurrence_id IN (SELECT occurrence_id FROM energy_flags WHERE impacte_energie)
+      AND EXISTS (SELECT 1 FROM energy_flags f WHERE f.impacte_energie AND f.rsc = r.rsc AND f.date_evenement = r.date_releve)
       AND EXISTS (SELECT 1 FROM spine s WHERE NOT s.is_boundary AND s.rsc = r.rsc AND s.date_evenement = r.date_releve)
     UNION ALL
     SELECT b.rsc, b.pdl, b.date_evenement, false, p.source, p.releve_id, p.nature_index, b.formule_tarifaire_acheminement,
@@ -15,7 +15,7 @@ timeline_rows AS (
            CASE p.source WHEN 'flux_R64' THEN 1 WHEN 'flux_R151' THEN 2 ELSE 3 END
     FROM spine b
     LEFT JOIN readings p
-      ON p.pdl = b.pdl AND p.source IN ('flux_R64', 'flux_R151')
+      ON regexp_replace(p.pdl, '^\s+|\s+$', '', 'g') = regexp_replace(b.pdl, '^\s+|\s+$', '', 'g') AND p.source IN ('flux_R64', 'flux_R151')
      AND timezone('Europe/Paris', p.date_releve)::DATE = timezone('Europe/Paris', b.date_evenement)::DATE
     WHERE b.is_boundary
 ),

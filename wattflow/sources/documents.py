@@ -365,9 +365,11 @@ def flatten_r67(docs: DataFrame) -> DataFrame:
     """Billed energy per (pdl, debut, fin) from R67 JSON documents.
 
     All contexts of consumed active energy (CONS/EA) are read; quantities in Wh
-    become kWh floored (negative corrections stay negative).  Per period the
-    best grid wins (D with DI000003, D with DI000001, other D, then the rest),
-    then the latest delivery, then the latest creation.
+    become kWh floored (negative corrections stay negative), those in kWh are
+    only floored.  Per period the best grid wins (D with DI000003, D with
+    DI000001, other D, then the rest), then the latest delivery.  Registers of
+    one document, period and grid stay together: each takes its latest
+    creation, and the row takes nature and status from the latest of all.
     """
     d = parse_documents(docs, "flux_R67").where("parse_ok")
     m = d.select("file_name", "modification_date", F.explode("doc.mesures").alias("m"))
@@ -375,14 +377,14 @@ def flatten_r67(docs: DataFrame) -> DataFrame:
     g = c.select("file_name", "modification_date", "pdl", F.explode("c.grandeur").alias("g")).where(
         (F.col("g.grandeurMetier") == "CONS") & (F.col("g.grandeurPhysique") == "EA")
     )
-    k = g.select("file_name", "modification_date", "pdl", F.explode("g.calendrier").alias("k"))
+    k = g.select("file_name", "modification_date", "pdl", F.col("g.unite").alias("unite"), F.explode("g.calendrier").alias("k"))
     t = k.select(
-        "file_name", "modification_date", "pdl", F.col("k.codeGrille").alias("code_grille"),
+        "file_name", "modification_date", "pdl", "unite", F.col("k.codeGrille").alias("code_grille"),
         F.col("k.codeCalendrier").alias("code_calendrier"), F.explode("k.classeTemporelle").alias("t"),
     )
     t = t.withColumn("reg", F.lower(F.trim(F.col("t.idClasseTemporelle")))).where(F.col("reg").isin(*REGISTERS))
     q = t.select(
-        "file_name", "modification_date", "pdl", "code_grille", "code_calendrier", "reg", F.explode("t.quantite").alias("q")
+        "file_name", "modification_date", "pdl", "unite", "code_grille", "code_calendrier", "reg", F.explode("t.quantite").alias("q")
     ).select(
         "file_name", "modification_date", "pdl", "code_grille", "code_calendrier", "reg",
         F.try_to_date(F.col("q.dbtMesure")).alias("debut"),
@@ -390,13 +392,14 @@ def flatten_r67(docs: DataFrame) -> DataFrame:
         F.col("q.codeNature").alias("code_nature"),
         F.col("q.codeStatut").alias("code_statut"),
         _instant(F.col("q.dateCreation")).alias("date_creation"),
-        F.floor(F.col("q.quantite") / 1000).cast("bigint").alias("kwh"),
+        F.floor(F.when(F.lower("unite") == "kwh", F.col("q.quantite")).otherwise(F.col("q.quantite") / 1000)).cast("bigint").alias("kwh"),
     )
-    key = ["pdl", "debut", "fin", "code_grille", "code_calendrier", "code_nature", "code_statut", "date_creation",
-           "file_name", "modification_date"]
+    key = ["pdl", "debut", "fin", "code_grille", "code_calendrier", "file_name", "modification_date"]
+    latest = F.max(F.struct("date_creation", "code_nature", "code_statut"))
     per_doc = q.groupBy(*key).agg(
-        *[F.max(F.when(F.col("reg") == r, F.col("kwh"))).alias(f"energie_{r}_kwh") for r in REGISTERS]
-    )
+        latest.alias("_l"),
+        *[F.max(F.when(F.col("reg") == r, F.struct("date_creation", "kwh")))["kwh"].alias(f"energie_{r}_kwh") for r in REGISTERS],
+    ).select("*", "_l.*")
     cols = ["code_grille", "code_calendrier", "code_nature", "code_statut", "file_name",
             *[f"energie_{r}_kwh" for r in REGISTERS]]
     best = per_doc.groupBy("pdl", "debut", "fin").agg(
