@@ -15,6 +15,7 @@ import io
 import os
 import sys
 import zipfile
+import zlib
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -103,31 +104,44 @@ def decrypt_archives(archives: DataFrame, keyring: DataFrame) -> DataFrame:
 MEMBER_SCHEMA = "zip_name string, modification_date timestamp, member string, content binary, error string"
 
 
+#: Unpacked bytes that a task gathers before it hands them on.
+UNPACKED_BYTES = 16 << 20
+
+
+def _members(zip_name, modified, data, extension: str, pattern: str):
+    """Rows of MEMBER_SCHEMA for one archive, each member read when it is asked for."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(bytes(data)))
+    except (zipfile.BadZipFile, OSError, ValueError):
+        yield zip_name, modified, None, None, "zip_corrompu"
+        return
+    for info in archive.infolist():
+        base = os.path.basename(info.filename)
+        if info.is_dir() or not base.lower().endswith("." + extension.lower()) or not fnmatch.fnmatch(base, pattern):
+            continue
+        try:
+            content, error = archive.read(info), None
+        except (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, RuntimeError):
+            content, error = None, "membre_illisible"
+        yield zip_name, modified, base, content, error
+
+
 def _unzip(extension: str, pattern: str):
+    columns = ["zip_name", "modification_date", "member", "content", "error"]
+
     def run(batches):
         for pdf in batches:
-            out = []
-            for zip_name, mod, data in zip(pdf["zip_name"], pdf["modification_date"], pdf["zip_bytes"]):
+            rows, held = [], 0
+            for zip_name, modified, data in zip(pdf["zip_name"], pdf["modification_date"], pdf["zip_bytes"]):
                 if data is None:
                     continue
-                try:
-                    archive = zipfile.ZipFile(io.BytesIO(bytes(data)))
-                    infos = archive.infolist()
-                except (zipfile.BadZipFile, OSError, ValueError):
-                    out.append((zip_name, mod, None, None, "zip_corrompu"))
-                    continue
-                for info in infos:
-                    name = info.filename
-                    base = os.path.basename(name)
-                    if info.is_dir() or not base.lower().endswith("." + extension.lower()):
-                        continue
-                    if not fnmatch.fnmatch(base, pattern):
-                        continue
-                    try:
-                        out.append((zip_name, mod, base, archive.read(info), None))
-                    except (zipfile.BadZipFile, OSError, ValueError, RuntimeError):
-                        out.append((zip_name, mod, base, None, "membre_illisible"))
-            yield pd.DataFrame(out, columns=["zip_name", "modification_date", "member", "content", "error"])
+                for row in _members(zip_name, modified, data, extension, pattern):
+                    rows.append(row)
+                    held += len(row[3] or b"")
+                    if held >= UNPACKED_BYTES:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows, held = [], 0
+            yield pd.DataFrame(rows, columns=columns)
 
     return run
 
