@@ -2,10 +2,10 @@
 
 A phrase is `PHRASE` consecutive words.  First, short anchors chosen by content
 show which phrases can recur at all; their full hashes then confirm which do,
-and which document has each first.  Every chunk of documents compiles the
-phrases confirmed for it into Aho-Corasick automata, in
+and which document has each first.  Every chunk of documents joins neighbouring
+confirmed phrases to passages, compiles these into Aho-Corasick automata, in
 shards of bounded size, and streams its documents through them.  Words covered
-by an occurrence go if a document with a smaller doc_id has the phrase.
+by an occurrence go if documents with a smaller doc_id have all its phrases.
 
 Null and blank texts have no words.  Rows that repeat a doc_id don't remove
 each other's phrases; a row without a doc_id comes after all others.
@@ -23,7 +23,10 @@ from wattflow.llm.tokens import Words, joined, window_hashes, words
 
 PHRASE = 13
 ANCHOR = 5
-SHARD = 50_000
+#: Most phrases in one passage: automata grow with their patterns' total length and are as deep as the longest.
+PASSAGE = 64
+#: Passages in one automaton.
+SHARD = 10_000
 
 
 def _phrases(table: pa.Table) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
@@ -58,26 +61,40 @@ def _spelled(hashes: np.ndarray) -> tuple[str, int]:
     return letters.tobytes().decode("latin-1"), width
 
 
+def _passages(starts: np.ndarray) -> np.ndarray:
+    """Where passages begin among the phrases: neighbouring phrases form one, of at most `PASSAGE` phrases."""
+    if not len(starts):
+        return starts
+    run = np.flatnonzero(np.append(True, np.diff(starts) != 1))
+    place = np.arange(len(starts)) - np.repeat(run, np.diff(np.append(run, len(starts))))
+    return np.flatnonzero(place % PASSAGE == 0)
+
+
 def _occurrences(w: Words, table: pa.Table, starts: np.ndarray, first_owner: np.ndarray) -> np.ndarray:
-    """Words to remove: those in any occurrence of a phrase that a smaller doc_id has.
+    """Words to remove: those in any occurrence of a passage whose phrases all have a smaller doc_id.
 
-    starts: one occurrence of each phrase; first_owner: the smallest doc_id that has it.
+    starts: every phrase that a smaller doc_id has; first_owner: the smallest one.
     """
     letters, width = _spelled(w.hashes)
     doc_ids = table.column("doc_id").to_numpy()
-    ends: list[int] = []
-    for shard in range(0, len(starts), SHARD):
+    begins = _passages(starts)
+    sizes = np.diff(np.append(begins, len(starts))) + PHRASE - 1
+    latest = np.maximum.reduceat(first_owner, begins) if len(begins) else first_owner
+    passages = {letters[at * width : (at + size) * width]: (owner, size) for at, size, owner in zip(starts[begins].tolist(), sizes.tolist(), latest.tolist())}
+    known = list(passages.items())
+    covered = np.zeros(len(w.hashes) + 1, np.int64)
+    for shard in range(0, len(known), SHARD):
         automaton = ahocorasick.Automaton()
-        for start, owner in zip(starts[shard : shard + SHARD].tolist(), first_owner[shard : shard + SHARD].tolist()):
-            automaton.add_word(letters[start * width : (start + PHRASE) * width], owner)
+        for passage, found in known[shard : shard + SHARD]:
+            automaton.add_word(passage, found)
         automaton.make_automaton()
         for begin, end, doc_id in zip(w.first[:-1].tolist(), w.first[1:].tolist(), doc_ids.tolist()):
             if end - begin >= PHRASE:
-                ends += [begin + at // width for at, owner in automaton.iter(letters[begin * width : end * width]) if owner < doc_id]
-    covered = np.zeros(len(w.hashes) + 1, np.int64)
-    ends = np.array(ends, np.int64)
-    np.add.at(covered, ends - PHRASE + 1, 1)
-    np.add.at(covered, ends + 1, -1)
+                for at, (owner, size) in automaton.iter(letters[begin * width : end * width]):
+                    if owner < doc_id:
+                        last = begin + at // width + 1
+                        covered[last - size] += 1
+                        covered[last] -= 1
     return np.cumsum(covered)[:-1] > 0
 
 
@@ -110,7 +127,6 @@ def mark_repeated_phrases(documents: DataFrame) -> DataFrame:
             least = np.where(at >= 0, np.minimum(least, known_least[order][at]), least)
         first = least[np.searchsorted(distinct, hashes)] if len(hashes) else owners
         late = np.flatnonzero(first < owners)
-        late = late[np.unique(hashes[late], return_index=True)[1]]
         gone = _occurrences(w, table, starts[late], first[late])
         total = np.concatenate([[0], np.cumsum(gone)])[w.first]
         return pa.table({"row": table.column("row"), "n_words": np.diff(w.first).astype(np.int64), "n_removed": np.diff(total).astype(np.int64), "kept": joined(w, ~gone)})
