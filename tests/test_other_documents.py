@@ -79,3 +79,8 @@ def test_c12_keeps_every_point_of_a_contract(spark):
     rows = documents.flatten_c12(docs(spark, "flux_C12", C12[:end] + second + C12[end:])).collect()
     assert sorted(r.pdl for r in rows) == ["30000000000001", "30000000000002"]
     assert len({r.occurrence_id for r in rows}) == 2
+
+
+def test_invoices_of_both_feeds_share_one_table(spark):
+    rows = documents.flatten_invoices(docs(spark, "flux_F12", F12)).collect()
+    assert [(r["flux"], r["num_facture"], r["montant_ht"], r["rsc"]) for r in rows] == [("F12", "G0001", 50.0, None)]

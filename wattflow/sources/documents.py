@@ -568,3 +568,9 @@ def flatten_f12(docs: DataFrame) -> DataFrame:
         _text(a["Montant_HT"]).try_cast("double").alias("montant_ht"),
         "file_name",
     )
+
+
+def flatten_invoices(docs: DataFrame) -> DataFrame:
+    """Priced elements of F12 and F15 invoices in one table; `flux` tells them apart, fields that one feed lacks are null."""
+    small, large = flatten_f15(docs).withColumn("flux", F.lit("F15")), flatten_f12(docs).withColumn("flux", F.lit("F12"))
+    return small.unionByName(large, allowMissingColumns=True)
