@@ -61,6 +61,18 @@ def test_removal_keeps_columns_and_rows_without_text(spark):
     assert near_duplicates.group_near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_each_row_is_removed_for_its_own_text(spark):
+    one, two, three, four = (" ".join(f"{c}{i}" for i in range(40)) for c in "pqrs")
+    near = one.replace("p39", "other")
+    rows = [(1, one, 1), (None, one, 2), (None, two, 3), (7, near, 4), (7, three, 5), (8, four, 6), (8, four, 7), (None, two + " more", 8), (None, None, 9)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, place int")
+    left = [r.place for r in near_duplicates.remove_near_duplicates(frame).collect()]
+    assert len(left) == 5 and {1, 5, 9} < set(left)
+    assert len({3, 8} & set(left)) == 1 and len({6, 7} & set(left)) == 1
+    kept = near_duplicates.group_near_duplicates(frame).where("kept").collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in kept) == [(0, 0), (0, 0), (1, 1), (7, 7), (8, 8)]
+
+
 def test_sketches_merge_by_maximum():
     values = np.random.default_rng(1).integers(0, 1 << 48, 500, dtype=np.uint64)
     whole, left, right = (near_duplicates.sketch(v, np.array([0, len(v)]))[0] for v in (values, values[:300], values[200:]))

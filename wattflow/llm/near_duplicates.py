@@ -13,9 +13,10 @@ Documents with equal sets collapse to one representative first.  In each bucket
 the members are compared with one hub; only members of different groups are
 then compared with each other, so a large group never yields all its pairs.
 
-Null, empty and blank texts have no shingles and are linked with nothing.  Rows
-that repeat a doc_id are one document and share their group.  A row without a
-doc_id is compared like any other and never names a group that has an id.
+Null, empty and blank texts have no shingles and are linked with nothing.  Every
+row is a document of its own, also if it repeats a doc_id or has none; of each
+group exactly one row is kept, the first by doc_id.  A row without a doc_id is
+compared like any other and never names a group that has an id.
 Columns other than doc_id and text are not read.
 """
 
@@ -93,7 +94,16 @@ def plausible(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarr
     return near >= likelihood.max(axis=1) - LOG_LIKELIHOOD_MARGIN
 
 
-def _signatures(documents: DataFrame, shingle: int) -> DataFrame:
+def _numbered(documents: DataFrame) -> DataFrame:
+    """(node, document) for each row: all its columns, and a key of its own that sorts by doc_id, missing ones last.
+
+    The table is written, so that every later reader sees the same keys.
+    """
+    node = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    return write_table(documents.select(node.alias("node"), F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document")), documents.sparkSession, "numbered-documents")
+
+
+def _signatures(numbered: DataFrame, shingle: int) -> DataFrame:
     """Per document: set size, 128-bit digest of the set, 64 one-bit registers and the band keys."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,15 +129,15 @@ def _signatures(documents: DataFrame, shingle: int) -> DataFrame:
                 keys[full] = key
             offsets = np.concatenate([[0], np.cumsum(np.where(sizes > 0, BANDS, 0))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), *(pa.array(d.view(np.int64)) for d in digests), *(pa.array(b.view(np.int64)) for b in bits), pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[full].ravel().view(np.int64)))],
-                names=["doc_id", "n_shingles", "digest_a", "digest_b", *PARITY, "keys"],
+                [batch.column("node"), pa.array(sizes, pa.int64()), *(pa.array(d.view(np.int64)) for d in digests), *(pa.array(b.view(np.int64)) for b in bits), pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[full].ravel().view(np.int64)))],
+                names=["node", "n_shingles", "digest_a", "digest_b", *PARITY, "keys"],
             )
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(sign, f"doc_id {kind}, n_shingles long, digest_a long, digest_b long, {', '.join(f'{b} long' for b in PARITY)}, keys array<long>")
+    kind = numbered.schema["node"].dataType.simpleString()
+    return numbered.select("node", F.col("document.text").cast("string").alias("text")).mapInArrow(sign, f"node {kind}, n_shingles long, digest_a long, digest_b long, {', '.join(f'{b} long' for b in PARITY)}, keys array<long>")
 
 
-def _sets(documents: DataFrame, shingle: int) -> DataFrame:
+def _sets(numbered: DataFrame, shingle: int) -> DataFrame:
     """Full sets and sketches of some documents."""
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,12 +145,12 @@ def _sets(documents: DataFrame, shingle: int) -> DataFrame:
             hashes, first = shingle_sets(batch.column("text"), shingle)
             registers = sketch(hashes, first) if len(hashes) else np.zeros((len(batch), 0), np.int16)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary()), pa.array([r.tobytes() for r in registers], pa.binary()), pa.array(np.diff(first), pa.int64())],
+                [batch.column("node"), pa.array([hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary()), pa.array([r.tobytes() for r in registers], pa.binary()), pa.array(np.diff(first), pa.int64())],
                 names=["node", "hashes", "registers", "size"],
             )
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(full, f"node {kind}, hashes binary, registers binary, size long")
+    kind = numbered.schema["node"].dataType.simpleString()
+    return numbered.select("node", F.col("document.text").cast("string").alias("text")).mapInArrow(full, f"node {kind}, hashes binary, registers binary, size long")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -198,17 +208,17 @@ def _open_buckets(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     return write_table(placed.join(mixed, "key"), buckets.sparkSession, "open-buckets")
 
 
-def group_near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """One row per document row: doc_id, n_shingles, component_id, kept."""
-    spark = documents.sparkSession
-    signed = write_table(_signatures(documents, shingle), spark, "signatures")
-    classes = signed.where("n_shingles > 0").groupBy("digest_a", "digest_b").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), *[F.first(b).alias(b) for b in PARITY], F.first("keys").alias("keys"))
+def _grouped(numbered: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """(node, n_shingles, component) for each row; the component is the smallest node of its group."""
+    spark = numbered.sparkSession
+    signed = write_table(_signatures(numbered, shingle), spark, "signatures")
+    classes = signed.where("n_shingles > 0").groupBy("digest_a", "digest_b").agg(F.min("node").alias("node"), F.first("n_shingles").alias("n_shingles"), *[F.first(b).alias(b) for b in PARITY], F.first("keys").alias("keys"))
     member = F.struct("node", "n_shingles", "bits").alias("member")
-    rows = classes.where("node is not null").select(F.explode("keys").alias("key"), member)
+    rows = classes.select(F.explode("keys").alias("key"), member)
     shared = rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
     buckets = write_table(rows.join(shared, "key"), spark, "buckets")
-    candidates = buckets.select("member.node").distinct()
-    sets = write_table(_sets(documents.join(candidates, documents.doc_id == candidates.node, "left_semi"), shingle), spark, "shingle-sets").dropDuplicates(["node"])
+    candidates = buckets.select(F.col("member.node.number").alias("candidate")).distinct()
+    sets = write_table(_sets(numbered.join(candidates, F.col("node.number") == F.col("candidate"), "left_semi"), shingle), spark, "shingle-sets")
 
     links = None
     open_ = buckets.withColumn("component", F.col("member.node"))
@@ -225,16 +235,18 @@ def group_near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent:
     found = connected_components(links.union(_verified(across, sets, percent)))
 
     groups = classes.select("digest_a", "digest_b", "node").join(found, "node", "left").select("digest_a", "digest_b", F.coalesce("component", "node").alias("component"))
-    own = F.col("n_shingles") == 0
-    return (
-        signed.drop("keys", *PARITY)
-        .join(groups, ["digest_a", "digest_b"], "left")
-        .select("doc_id", "n_shingles", F.when(own, F.col("doc_id")).otherwise(F.col("component")).alias("component_id"))
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
-    )
+    joined = signed.drop("keys", *PARITY).join(groups, ["digest_a", "digest_b"], "left")
+    return joined.select("node", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("node")).otherwise(F.col("component")).alias("component"))
+
+
+def group_near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """One row per document row: doc_id, n_shingles, component_id, kept."""
+    grouped = _grouped(_numbered(documents.select("doc_id", "text")), shingle, percent)
+    return grouped.select("node.doc_id", "n_shingles", F.col("component.doc_id").alias("component_id"), (F.col("node.number") == F.col("component.number")).alias("kept"))
 
 
 def remove_near_duplicates(documents: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """The documents, with all their columns, without those that another of their group stands for."""
-    dropped = group_near_duplicates(documents, shingle, percent).where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return documents.join(dropped, documents.doc_id.eqNullSafe(dropped.dropped_id), "left_anti")
+    numbered = _numbered(documents)
+    dropped = _grouped(numbered, shingle, percent).where("node.number <> component.number").select(F.col("node.number").alias("dropped"))
+    return numbered.join(dropped, F.col("node.number") == F.col("dropped"), "left_anti").select("document.*")
