@@ -35,8 +35,10 @@ def test_phrases_go_from_all_but_the_first_document(spark):
 
 def test_shared_passages_are_located_in_both_documents(spark):
     docs = frame(spark, [(1, f"a b {LONG} c", None, None), (2, f"{LONG} d", None, None), (3, " ".join(LONG.split()[:49]), None, None), (4, None, None, None)])
-    got = {r.doc_id: ([tuple(s) for s in r.spans], r.other_ids) for r in passages.shared_passage_report(docs).collect()}
-    assert got == {1: ([(2, 72)], [2]), 2: ([(0, 70)], [1])}
+    report = passages.shared_passage_report(docs)
+    assert {r.doc_id: [tuple(s) for s in r.spans] for r in report.collect()} == {1: [(2, 72)], 2: [(0, 70)]}
+    holders = passages.passage_holders(report).collect()
+    assert len({r.class_id for r in holders}) == 1 and sorted(r.doc_id for r in holders) == [1, 2]
 
 
 def test_mixture_meets_capped_targets(spark):

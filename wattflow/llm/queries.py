@@ -47,7 +47,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents that share passages of 50 words or more, with the passages and the other documents."""
+    """Documents that share passages of 50 words or more, with the passages and the class of documents that have each."""
     return passages.shared_passage_report(_table(spark, tables_dir, "documents"))
 
 

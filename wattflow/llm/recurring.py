@@ -62,8 +62,11 @@ def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("hashes", np.uint64), ("owners", np.int64)))
 
 
-def answer(asked: DataFrame) -> DataFrame:
-    """For every chunk, the hashes that other chunks have too, with the smallest owner of all."""
+def answer(asked: DataFrame, together=np.minimum.reduceat) -> DataFrame:
+    """For every chunk, the hashes that other chunks have too, with the smallest owner of all.
+
+    `together` (owners, first of each hash) may join the owners in another way.
+    """
 
     def shared(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(h, np.uint64) for h in table.column("hashes").to_pylist()]
@@ -77,7 +80,7 @@ def answer(asked: DataFrame) -> DataFrame:
         first = np.flatnonzero(new)
         group = np.cumsum(new) - 1
         several = np.diff(np.append(first, len(hashes)))[group] > 1
-        least = np.minimum.reduceat(owners[order], first)[group] if with_owners else np.zeros(0, np.int64)
+        least = together(owners[order], first)[group] if with_owners else np.zeros(0, np.int64)
         at = np.flatnonzero(several)
         at = at[np.argsort(chunk[at], kind="stable")]
         cuts = np.flatnonzero(np.append(True, chunk[at][1:] != chunk[at][:-1])) if len(at) else np.zeros(0, int)
