@@ -2,8 +2,9 @@
 
 Every learned language is a distribution over hashed n-grams, counted over all
 labelled documents.  A text is a mixture of them: expectation-maximisation
-estimates the proportions, and the language set is the one with the best
-likelihood less a penalty per language.
+estimates the proportions.  Starting from the likeliest language, the one that
+adds most to the likelihood joins the set, for as long as it adds more than a
+penalty.
 
 Documents whose crc32(doc_id) modulo 4 is 2 are held out of learning.  A text
 that is null or has no letter gets `und` with score 0, as does every text when
@@ -23,11 +24,11 @@ from wattflow.llm.tokens import slices, string_bytes
 
 GRAM = 3
 BUCKETS = 1 << 16
-STEPS, REFINING_STEPS = 8, 4
-MOST_LANGUAGES = 4
+#: Steps for the share of one more language beside the set, and for all shares of the larger set.
+TRYING_STEPS, STEPS = 4, 8
+FIRST_SHARE = 0.1
 #: Log-likelihood that another language has to add, in units of log(n-grams).
 PENALTY = 4.0
-LEAST_SHARE = 0.03
 SMOOTHING = 0.1
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -72,27 +73,28 @@ def _fit(chance: np.ndarray, times: np.ndarray, first: np.ndarray, start: np.nda
 def mixtures(chance: np.ndarray, times: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Proportions of the chosen language set of each (non-empty) text."""
     texts, languages = len(first), chance.shape[1]
-    shares, _ = _fit(chance, times, first, np.full((texts, languages), 1 / languages, np.float32), STEPS)
-    order = np.argsort(-shares, axis=1)
     penalty = PENALTY * np.log(np.add.reduceat(times, first) + 1)
-    sizes = np.diff(np.append(first, len(times)))
-    best, best_value = shares.copy(), np.full(texts, -np.inf)
-    for size in range(1, min(MOST_LANGUAGES, languages) + 1):
-        # A language without a share worth mentioning cannot pay for itself.
-        some = np.flatnonzero(np.take_along_axis(shares, order[:, size - 1 : size], 1)[:, 0] >= LEAST_SHARE)
-        if not len(some):
-            break
-        mine = np.repeat(np.isin(np.arange(texts), some), sizes)
-        begin = np.cumsum(sizes[some]) - sizes[some]
-        start = np.zeros((len(some), languages), np.float32)
-        chosen = order[some, :size]
-        np.put_along_axis(start, chosen, np.take_along_axis(shares[some], chosen, 1), 1)
-        start /= start.sum(axis=1, keepdims=True)
-        fitted, value = _fit(chance[mine], times[mine], begin, start, REFINING_STEPS if size > 1 else 0)
-        value = value - penalty[some] * size
-        better = value > best_value[some]
-        best[some[better]], best_value[some[better]] = fitted[better], value[better]
-    return best
+    alone = np.stack([np.add.reduceat(times * np.log(chance[:, i]), first) for i in range(languages)], axis=1)
+    shares = np.zeros((texts, languages), np.float32)
+    shares[np.arange(texts), alone.argmax(axis=1)] = 1
+    value = alone.max(axis=1)
+    rising = np.arange(texts)
+    while len(rising) and (shares[rising] == 0).any():
+        size, now = np.diff(np.append(first, len(times))), shares[rising]
+        mixed = (chance * np.repeat(now, size, axis=0)).sum(axis=1)
+        start = np.tile(np.float32([1 - FIRST_SHARE, FIRST_SHARE]), (len(rising), 1))
+        tried = [_fit(np.stack([mixed, chance[:, i]], axis=1), times, first, start, TRYING_STEPS) for i in range(languages)]
+        added, row = np.where(now > 0, -np.inf, np.stack([t[1] for t in tried], axis=1)).argmax(axis=1), np.arange(len(rising))
+        share = np.stack([t[0][:, 1] for t in tried], axis=1)[row, added]
+        larger = now * (1 - share)[:, None]
+        larger[row, added] = share
+        fitted, reached = _fit(chance, times, first, larger, STEPS)
+        better = reached - penalty[rising] > value[rising]
+        shares[rising[better]], value[rising[better]] = fitted[better], reached[better]
+        mine = np.repeat(better, size)
+        chance, times, rising = chance[mine], times[mine], rising[better]
+        first = np.cumsum(size[better]) - size[better]
+    return shares
 
 
 def held_out(doc_id: Column) -> Column:
