@@ -83,9 +83,20 @@ def test_personal_data_and_revealing_words(spark):
     docs = frame(spark, rows)
     got = {r.doc_id: r for r in sanitise.personal_data_report(docs).collect()}
     assert (got[90].n_email, got[90].n_ip, got[90].n_card, got[90].n_phone) == (0, 1, 1, 1)
-    assert got[0].spans == "email:26:46,term:15:22" and got[10].spans == "" and got[91].base_sha256 == sha("")
+    # Words of a single text reveal its address as surely as the name does.
+    assert got[0].spans == "email:26:46,term:5:9,term:15:22,term:47:52" and got[10].spans == "" and got[91].base_sha256 == sha("")
     clean = {r.doc_id: r.text for r in sanitise.sanitise(docs).collect()}
-    assert clean[0] == "note aaaa from  at [email] hhhhh" and clean[10] == "a note from the house" and clean[91] is None
+    assert clean[0] == "note  from  at [email] " and clean[10] == "a note from the house" and clean[91] is None
+
+
+def test_revealing_words_go_from_every_text(spark):
+    # Invented names and addresses.
+    far = "the plain words of a long report " * 10
+    rows = [(1, f"Zebulon {far} zebulon@mail.example.org {far} Zebulon", None, None), (2, f"{far} by zebulon", None, None)]
+    rows += [(10 + i, f"{far} number {'abcdefghij'[i // 10] * 3}{'abcdefghij'[i % 10] * 3}", None, None) for i in range(60)] + [(100 + i, f"{far} by copy", None, None) for i in range(9)]
+    clean = {r.doc_id: r.text for r in sanitise.sanitise(frame(spark, rows)).collect()}
+    assert clean[1] == f" {far} [email] {far} " and clean[2] == f"{far} by "
+    assert all(clean[d] == text for d, text, _, _ in rows[2:])
 
 
 def test_quality_on_held_out_labels(spark):
