@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattflow.llm import decontaminate, fingerprints, language, lines, mixture, near_duplicates, passages, phrases, quality, sanitise
+from wattflow.llm import clusters, decontaminate, fingerprints, language, lines, mixture, near_duplicates, passages, phrases, quality, sanitise, search, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,18 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of each document by text and by page metadata."""
     return quality.score_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Web pages as read back from WARC archives in which equal payloads are stored once."""
+    return warc.archive_report(_table(spark, tables_dir, "pages"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of each embedding and how far it lies from the centroid."""
+    return clusters.cluster_report(_table(spark, tables_dir, "embeddings"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that rank highest for each benchmark item."""
+    return search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
