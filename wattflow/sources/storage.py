@@ -4,7 +4,8 @@ Intermediate marts (spine, readings, timeline, monthly billing) are written as
 Parquet under the folder named by `spark.checkpoint.dir`, which on a cluster is
 shared storage.  Reading them back cuts the lineage, so a lost executor only
 recomputes from the last written table.  Each write goes to a fresh folder, so
-concurrent runs never overwrite each other and nothing is ever deleted.
+concurrent runs never overwrite each other.  Only the steps of a long
+computation are deleted, by the `PassingTable` that wrote them.
 """
 
 from __future__ import annotations
@@ -40,7 +41,31 @@ def write_table(df: DataFrame, spark: SparkSession, name: str, partition_by: lis
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+class PassingTable:
+    """A table that each step of a computation replaces: writing the next one deletes the last.
+
+    Nothing computed later may still read a replaced table.
+    """
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark, self.name, self.path = spark, name, None
+
+    def write(self, df: DataFrame) -> DataFrame:
+        path = new_table_path(self.spark, self.name)
+        df.write.mode("errorifexists").parquet(path)
+        self.clear()
+        self.path = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def clear(self) -> None:
+        """Delete the table that was written last."""
+        if self.path is not None:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self.path = None
 
 
 def bounded_broadcast(df: DataFrame, max_bytes: int = 64 * 1024 * 1024) -> DataFrame:
