@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from wattflow.llm.lookup import look_up
-from wattflow.sources.storage import new_table_path, write_table
+from wattflow.sources.storage import PassingTable, new_table_path, write_table
 
 RECORDS_PER_FILE = 5000
 PORTION_BYTES = 8 << 20
@@ -168,13 +168,15 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFra
     for archives that could not be read to the end.
     """
     done = _files(spark, source, r"([^/]+)$").mapInArrow(_normalise, f"archive string, content binary, entries array<{_ENTRY_SQL}>, damage string")
-    done = write_table(done, spark, "normalised-archives")
+    step = PassingTable(spark, "normalised-archives")
+    done = step.write(done)
     # The writer ends every row with a separator: here a whole, empty gzip member, so that the file stays valid.
     writer = done.select("archive", F.col("content").cast("string").alias("value")).write.option("encoding", "ISO-8859-1").option("lineSep", END_MEMBER.decode("latin-1"))
     writer.partitionBy("archive").text(f"{target}/archives")
     damaged = done.where("damage is not null").select("archive", F.lit(None).cast(_ENTRY_SQL).alias("entry"), "damage")
     entries = done.select("archive", F.explode("entries").alias("entry"), F.lit(None).cast("string").alias("damage"))
     entries.unionByName(damaged).select("archive", "entry.*", "damage").write.parquet(f"{target}/index")
+    step.clear()
     return spark.read.parquet(f"{target}/index")
 
 
