@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from wattflow.sources.storage import write_table
+from wattflow.sources.storage import PassingTable
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,10 +13,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node sends its larger
     neighbours to its smallest one, then its smaller neighbours.  Links become
     one star per component in a logarithmic number of rounds.  Each round is
-    written to the session's shared folder, which keeps the lineage short.
+    written to the session's shared folder, which keeps the lineage short, and
+    replaces the one before it.
     """
-    spark = links.sparkSession
-    edges = write_table(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), spark, "links")
+    rounds = PassingTable(links.sparkSession, "links")
+    edges = rounds.write(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
     while True:
         both = edges.union(edges.select("b", "a"))
@@ -24,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = write_table(small.union(least).distinct(), spark, "links")
+        edges = rounds.write(small.union(least).distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
