@@ -10,8 +10,9 @@ registers bring candidates together, the joint likelihood of two sketches
 discards hopeless pairs, and the full sets decide.
 
 Documents with equal sets collapse to one representative first.  In each bucket
-the members are compared with one hub; only members of different groups are
-then compared with each other, so a large group never yields all its pairs.
+the members are compared with one hub after another, for as long as that joins
+groups; only members of different groups are then compared with each other, so
+a large group never yields all its pairs.
 
 Null, empty and blank texts have no shingles and are linked with nothing.  Every
 row is a document of its own, also if it repeats a doc_id or has none; of each
@@ -23,6 +24,7 @@ Columns other than doc_id and text are not read.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +32,14 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from wattflow.llm.graph import connected_components
 from wattflow.llm.tokens import BETWEEN_SPACES, mix, slices, window_hashes, words
-from wattflow.sources.storage import write_table
+from wattflow.sources.storage import PassingTable, write_table
 
 SHINGLE = 5
 PERCENT = 80
 BANDS, ROWS = 40, 6
 REGISTERS = BANDS * ROWS
-#: Turns in which bucket members meet one hub each before the groups left over are compared in full.
-HUB_ROUNDS = 2
+#: Bucket members meet one hub per turn, as long as a turn joins one in so many of the groups that are left.
+LEAST_JOINED = 50
 NEAREST_HUBS = 4
 BASE = 1.05
 RATE = 20.0
@@ -145,12 +147,12 @@ def _sets(numbered: DataFrame, shingle: int) -> DataFrame:
             hashes, first = shingle_sets(batch.column("text"), shingle)
             registers = sketch(hashes, first) if len(hashes) else np.zeros((len(batch), 0), np.int16)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), pa.array([hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary()), pa.array([r.tobytes() for r in registers], pa.binary()), pa.array(np.diff(first), pa.int64())],
+                [batch.column("node"), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(hashes.view(np.int64))), pa.array([r.tobytes() for r in registers], pa.binary()), pa.array(np.diff(first), pa.int64())],
                 names=["node", "hashes", "registers", "size"],
             )
 
     kind = numbered.schema["node"].dataType.simpleString()
-    return numbered.select("node", F.col("document.text").cast("string").alias("text")).mapInArrow(full, f"node {kind}, hashes binary, registers binary, size long")
+    return numbered.select("node", F.col("document.text").cast("string").alias("text")).mapInArrow(full, f"node {kind}, hashes array<long>, registers binary, size long")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -167,17 +169,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             close = plausible(a, b, *(batch.column(f"size_{s}").to_numpy() for s in "ab"), percent / 100)
             yield batch.select(["a", "b"]).filter(pa.array(close))
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for a, b in zip(batch.column("hashes_a"), batch.column("hashes_b")):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                linked.append(100 * common >= percent * (len(a) + len(b) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
     likely = beside(pairs.select("a", "b"), "registers", "size").mapInArrow(estimate, pairs.schema)
-    return beside(likely, "hashes").mapInArrow(verify, pairs.schema)
+    common = F.size(F.array_intersect("hashes_a", "hashes_b"))
+    return beside(likely, "hashes", "size").where(common * 100 >= (F.col("size_a") + F.col("size_b") - common) * percent).select("a", "b")
 
 
 def _comparable(a: str, b: str, percent: int) -> Column:
@@ -201,11 +195,28 @@ def _nearest_hubs(buckets: DataFrame, turn: int, percent: int) -> DataFrame:
     )
 
 
-def _open_buckets(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Buckets whose members still belong to different groups."""
-    placed = buckets.join(groups.withColumnRenamed("node", "n"), F.col("member.node") == F.col("n"), "left").select("key", "member", F.coalesce("component", "member.node").alias("component"))
+def _still_open(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The buckets whose members belong to different groups, given what the groups have become."""
+    placed = buckets.join(groups.select("node", F.col("component").alias("now")), F.col("component") == F.col("node"), "left").select("key", "member", F.coalesce("now", "component").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    return write_table(placed.join(mixed, "key"), buckets.sparkSession, "open-buckets")
+    return placed.join(mixed, "key")
+
+
+def _across_groups(buckets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of bucket members in different groups that may be similar, each from the first bucket they share.
+
+    At least one of them is outside the bucket's largest group, so that one is
+    compared with the bucket, not every member with every other.
+    """
+    sizes = buckets.groupBy("key", "component").agg(F.count("*").alias("members"))
+    largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("members", "component")).alias("largest"))
+    keyed = buckets.join(classes.select(F.col("node").alias("n"), "keys", F.struct(*PARITY).alias("all_bits")), F.col("member.node") == F.col("n")).join(largest, "key")
+    left, right = (keyed.select("key", F.col("member").alias(m), (F.col("component") == F.col("largest")).alias(f"main_{m}"), *[F.col(c).alias(f"{c}_{m}") for c in ("component", "keys", "all_bits")]) for m in ("x", "y"))
+    different = sum(F.bit_count(F.col(f"all_bits_x.{b}").bitwiseXOR(F.col(f"all_bits_y.{b}"))) for b in PARITY)
+    once = F.col("main_y") | (F.col("x.node") < F.col("y.node"))
+    first_shared = F.array_min(F.array_intersect("keys_x", "keys_y")) == F.col("key")
+    near = once & (F.col("component_x") != F.col("component_y")) & _comparable("x", "y", percent) & (different <= MOST_DIFFERENT_OF_ALL) & first_shared
+    return left.where("not main_x").join(right, "key").where(near).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
 
 def _grouped(numbered: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -216,23 +227,23 @@ def _grouped(numbered: DataFrame, shingle: int, percent: int) -> DataFrame:
     member = F.struct("node", "n_shingles", "bits").alias("member")
     rows = classes.select(F.explode("keys").alias("key"), member)
     shared = rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
-    buckets = write_table(rows.join(shared, "key"), spark, "buckets")
+    turns = PassingTable(spark, "open-buckets")
+    buckets = turns.write(rows.join(shared, "key"))
     candidates = buckets.select(F.col("member.node.number").alias("candidate")).distinct()
     sets = write_table(_sets(numbered.join(candidates, F.col("node.number") == F.col("candidate"), "left_semi"), shingle), spark, "shingle-sets")
 
-    links = None
+    found, near = None, PassingTable(spark, "near-links")
     open_ = buckets.withColumn("component", F.col("member.node"))
-    for turn in range(HUB_ROUNDS):
-        found = write_table(_verified(_nearest_hubs(open_, turn, percent), sets, percent), spark, "near-links")
-        links = links.union(found) if links else found
-        open_ = _open_buckets(buckets, connected_components(links))
-    keyed = open_.join(classes.select(F.col("node").alias("n"), "keys", F.struct(*PARITY).alias("all_bits")), F.col("member.node") == F.col("n"))
-    left, right = (keyed.select("key", F.col("member").alias(m), *[F.col(c).alias(f"{c}_{m}") for c in ("component", "keys", "all_bits")]) for m in ("x", "y"))
-    different = sum(F.bit_count(F.col(f"all_bits_x.{b}").bitwiseXOR(F.col(f"all_bits_y.{b}"))) for b in PARITY)
-    apart = (F.col("x.node") < F.col("y.node")) & (F.col("component_x") != F.col("component_y")) & _comparable("x", "y", percent)
-    first_shared = F.array_min(F.array_intersect("keys_x", "keys_y")) == F.col("key")
-    across = left.join(right, "key").where(apart & (different <= MOST_DIFFERENT_OF_ALL) & first_shared).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    found = connected_components(links.union(_verified(across, sets, percent)))
+    for turn in count():
+        links = near.write(_verified(_nearest_hubs(open_, turn, percent), sets, percent))
+        joined, waiting = links.count(), open_.agg(F.count_distinct("component")).first()[0]
+        if joined:
+            found = connected_components(links if found is None else links.union(found.select("node", "component")))
+            open_ = turns.write(_still_open(open_, found))
+        if joined * LEAST_JOINED <= waiting:
+            break
+    rest = _verified(_across_groups(open_, classes, percent), sets, percent)
+    found = connected_components(rest if found is None else rest.union(found.select("node", "component")))
 
     groups = classes.select("digest_a", "digest_b", "node").join(found, "node", "left").select("digest_a", "digest_b", F.coalesce("component", "node").alias("component"))
     joined = signed.drop("keys", *PARITY).join(groups, ["digest_a", "digest_b"], "left")
