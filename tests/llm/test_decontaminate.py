@@ -80,3 +80,13 @@ def test_longest_match_and_empty_tables(spark):
     assert decontaminate.contamination_report(frame, items).first().longest_match == 17
     assert decontaminate.contamination_report(frame.limit(0), items).count() == 0
     assert not decontaminate.contamination_report(frame, items.limit(0)).first().contaminated
+
+
+def test_a_passage_that_all_items_and_documents_share(spark):
+    opening = " ".join(f"word{i}" for i in range(20))
+    benchmark = [(i, f"{opening} item{i} asks") for i in range(40)] + [(99, f"before {opening}")]
+    documents = [(i, f"{opening} item{i % 50} asks document{i}") for i in range(60)]
+    frame = spark.createDataFrame(documents, "doc_id long, text string")
+    items = spark.createDataFrame(benchmark, "item_id long, text string")
+    got = decontaminate.contamination_report(frame, items).drop("longest_match", "item_ids").collect()
+    assert sorted(map(tuple, got), key=str) == expected(documents, benchmark)

@@ -138,32 +138,63 @@ def _ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size) + low[which], which
 
 
-def find_matches(w: Words, items: Items) -> tuple[np.ndarray, list[set], np.ndarray]:
-    """Covered words, item names per text, and the longest match per text."""
+def find_matches(w: Words, items: Items) -> tuple[np.ndarray, list[tuple], np.ndarray]:
+    """Covered words, sorted item names per text, and the longest match per text.
+
+    Items that share a passage have equal suffix ranges there.  Each range is
+    followed once, and texts with the same ranges share one list of names.
+    """
     texts = len(w.first) - 1
     covered = np.zeros(len(w.hashes) + 1, np.int64)
-    names: list[set] = [set() for _ in range(texts)]
     longest = np.zeros(texts, np.int64)
     if not len(w.hashes) or not len(items.hashes):
-        return covered[:-1] > 0, names, longest
+        return covered[:-1] > 0, [()] * texts, longest
     array = SuffixArray.build(w, int(np.bincount(items.owners).max()))
     text_ends = w.first[1:] + np.arange(texts)  # where the sequence with end marks has each text's mark
+    classes: dict[bytes, int] = {}  # sets of items with a common window
+    members: list[np.ndarray] = []
+    held: list[np.ndarray] = []  # (text, class) pairs
     for depth, suffix, low, high in array.search(array.encode(items.hashes), items.ends):
-        far = items.window[suffix] <= depth
+        window = items.window[suffix]
+        far = window <= depth
         if not far.any():
             continue
-        places, which = _ranges(low[far], high[far])
+        order = np.lexsort((items.owners[suffix[far]], high[far], low[far]))
+        low, high, owner, exact = low[far][order], high[far][order], items.owners[suffix[far]][order], (window[far] == depth)[order]
+        first = np.flatnonzero(np.append(True, (low[1:] != low[:-1]) | (high[1:] != high[:-1])))
+        places, which = _ranges(low[first], high[first])
         at = array.suffixes[places]
         text = np.searchsorted(text_ends, at)
         longest[text] = np.maximum(longest[text], depth)
-        exact = items.window[suffix[far]][which] == depth
-        start, text = at[exact] - text[exact], text[exact]
+        number = np.full(len(first), -1)
+        for row, (a, b) in enumerate(zip(first, np.append(first[1:], len(low)))):
+            owners = np.unique(owner[a:b][exact[a:b]])
+            if len(owners):
+                number[row] = classes.setdefault(owners.tobytes(), len(classes))
+                if number[row] == len(members):
+                    members.append(owners)
+        ends_here = number[which] >= 0
+        start, text = at[ends_here] - text[ends_here], text[ends_here]
         np.add.at(covered, start, 1)
         np.add.at(covered, start + depth, -1)
-        pairs = np.unique(text * len(items.names) + items.owners[suffix[far]][which][exact])
-        for pair in pairs.tolist():
-            names[pair // len(items.names)].add(items.names[pair % len(items.names)])
-    return np.cumsum(covered)[:-1] > 0, names, longest
+        held.append(np.unique(np.stack([text, number[which][ends_here]], 1), axis=0))
+    return np.cumsum(covered)[:-1] > 0, _names(held, members, items.names, texts), longest
+
+
+def _names(held: list[np.ndarray], members: list[np.ndarray], names: np.ndarray, texts: int) -> list[tuple]:
+    """Sorted names of the items in each text's classes."""
+    out: list[tuple] = [()] * texts
+    if not held:
+        return out
+    pairs = np.unique(np.concatenate(held), axis=0)
+    known: dict[bytes, tuple] = {}
+    first = np.flatnonzero(np.append(True, pairs[1:, 0] != pairs[:-1, 0])) if len(pairs) else []
+    for a, b in zip(first, np.append(first[1:], len(pairs))):
+        key = pairs[a:b, 1].tobytes()
+        if key not in known:
+            known[key] = tuple(sorted({names[i] for i in np.unique(np.concatenate([members[c] for c in pairs[a:b, 1]])).tolist()}))
+        out[pairs[a, 0]] = known[key]
+    return out
 
 
 _SPANS = "array<struct<start:bigint,stop:bigint>>"
@@ -207,7 +238,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, window: int = WIND
                 columns = {
                     "n_words": pa.array(np.diff(w.first), pa.int64()),
                     "spans": pa.array(spans, batch.schema.field("spans").type),
-                    "item_ids": pa.array([sorted({*old, *new}) for old, new in zip(items_before, names)], batch.schema.field("item_ids").type),
+                    "item_ids": pa.array([sorted({*old, *new}) if old else new for old, new in zip(items_before, names)], batch.schema.field("item_ids").type),
                     "longest_match": pa.array(np.maximum(longest, batch.column("longest_match").to_numpy()), pa.int64()),
                 }
                 yield pa.RecordBatch.from_arrays([columns.get(f.name, batch.column(f.name)) for f in batch.schema], schema=batch.schema)
