@@ -49,7 +49,8 @@ def test_mixture_meets_capped_targets(spark):
         assert r.taken <= 3 * r.size
         by.setdefault(r.source_size, [r.target, 0])[1] += r.taken
     assert {k: (round(v[0], 6), v[1]) for k, v in by.items()} == {120: (42.5, by[120][1]), 5: (15.0, 15), 60: (127.5, by[60][1])}
-    assert abs(by[120][1] - 42.5) <= 1 and abs(by[60][1] - 127.5) <= 1
+    # Documents are taken whole, so the nearest that documents of 30 and 20 words come to their targets:
+    assert by[120][1] == 30 and by[60][1] in (120, 130)
     mixed = mixture.mix_sources(frame(spark, rows)).collect()
     assert sum(len(r.text.split()) for r in mixed) == sum(r.taken for r in got)
     assert mixture.mixing_report(frame(spark, rows).limit(0)).count() == 0
@@ -69,7 +70,7 @@ def test_fingerprints_and_search(spark):
 
 def test_languages_and_texts_without_letters(spark):
     english, french = "the house and the garden with this that", "la maison et le jardin avec les eaux"
-    rows = [(i, (english if i % 2 else french) * 3, "en" if i % 2 else "fr", None) for i in range(60)] + [(100, None, "en", None), (101, "12 !?", None, None), (102, english, None, None)]
+    rows = [(i, (english if i % 2 else french) * 3, "en" if i % 2 else "fr", None) for i in range(60)] + [(100, None, "en", None), (101, "12 !? ² ½ Ⅷ", None, None), (102, english, None, None)]
     got = {r.doc_id: r for r in language.language_report(frame(spark, rows)).collect()}
     assert all(got[i].lang_pred == ("en" if i % 2 else "fr") for i in range(60))
     assert (got[100].lang_pred, got[101].lang_pred, got[102].lang_pred, got[100].score) == ("und", "und", "en", 0.0)

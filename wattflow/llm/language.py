@@ -13,7 +13,6 @@ no document has a language.  A row without a doc_id is scored, not learned from.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +30,6 @@ FIRST_SHARE = 0.1
 PENALTY = 4.0
 SMOOTHING = 0.1
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 _LETTERS = np.full(256, 0x20, np.uint8)
 for _b in [*range(0x61, 0x7B), *range(0x80, 0x100)]:
@@ -131,15 +129,15 @@ def learn_languages(documents: DataFrame) -> tuple[list[str], np.ndarray]:
 
 
 def identify_languages(documents: DataFrame) -> DataFrame:
-    """Each document as a struct `row`, with lang_pred, score (that language's share) and all `shares`."""
+    """Each document as its `text` and a struct `row` of its other columns, with lang_pred, score (that language's share) and all `shares`."""
     names, model = learn_languages(documents)
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "text"]).alias("row"), F.col("text").cast("string").alias("text"))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, most=1 << 20):
             found, times, first = grams(batch.column("text"))
-            lettered = np.array([bool(LETTER.search(t)) for t in batch.column("text").to_pylist()])
+            lettered = np.array([any(map(str.isalpha, t or "")) for t in batch.column("text").to_pylist()], bool)
             shares = np.zeros((len(batch), len(names)), np.float32)
             full = np.flatnonzero(np.diff(first))
             if len(full) and names:
@@ -153,14 +151,15 @@ def identify_languages(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("row"),
+                    batch.column("text"),
                     pa.array([names[t] if k else UNKNOWN for t, k in zip(top, known)], pa.string()),
                     pa.array(np.minimum(1, shares.max(axis=1, initial=0)).astype(float)),
                     pa.array([[(names[i], float(s[i])) for i in np.flatnonzero(s > 0)] for s in shares], pa.map_(pa.string(), pa.float64())),
                 ],
-                names=["row", "lang_pred", "score", "shares"],
+                names=["row", "text", "lang_pred", "score", "shares"],
             )
 
-    schema = rows.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.create_map().cast("map<string,double>").alias("shares")).schema
+    schema = rows.select("row", "text", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.create_map().cast("map<string,double>").alias("shares")).schema
     return rows.mapInArrow(label, schema)
 
 
@@ -172,4 +171,4 @@ def language_report(documents: DataFrame) -> DataFrame:
 
 def drop_unknown_languages(documents: DataFrame) -> DataFrame:
     """The documents in which a language was found, with all their columns."""
-    return identify_languages(documents).where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    return identify_languages(documents).where(F.col("lang_pred") != UNKNOWN).select(*["text" if c == "text" else F.col(f"row.`{c}`") for c in documents.columns])
