@@ -1,15 +1,19 @@
 """Dropping lines that recur across documents, with levelled runs of line keys.
 
 A line's key is the line without white space at its ends and with A-Z in lower
-case.  `LineRuns` keeps, per key, how many documents hold it and the largest of
-their ids, in sorted runs: every batch of documents adds a run to the lowest
-level, and a full level is merged into one run of the next.  A line goes when
-its key has at least `least_chars` characters and at least `least_documents`
-documents hold it, unless the document is the last one that holds it.
+case.  A line goes when its key has at least `least_chars` characters and at
+least `least_documents` documents hold it, unless the document is the last one
+that holds it.  Documents therefore come in batches from the largest doc_id
+down: whatever key an earlier batch had is a repetition.
+
+`LineRuns` keeps the keys seen so far in sorted runs.  Every batch is anti-joined
+with the runs and adds what is new as a run of the lowest level; a full level is
+merged into one run of the next.
 
 A null or empty text is one empty line.  Equal keys within a document count
 once.  A row without a doc_id counts as a document but is never the last one
 while a row with an id holds the line.  Other columns are kept as they are.
+No documents, or only short lines, give the documents back unchanged.
 """
 
 from __future__ import annotations
@@ -20,7 +24,9 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from wattflow.sources.storage import write_table
+from wattflow.llm.lookup import look_up
+from wattflow.llm.tokens import slices
+from wattflow.sources.storage import PassingTable, write_table
 
 LEAST_CHARS = 20
 LEAST_DOCUMENTS = 3
@@ -34,15 +40,18 @@ def line_key(line: Column) -> Column:
 
 
 class LineRuns:
-    """Sorted runs of (key hash, documents, last doc_id), level by level."""
+    """Sorted runs of (key hash, last doc_id, lines), level by level; no key is in two of them."""
 
     def __init__(self, spark: SparkSession, runs_per_level: int = RUNS_PER_LEVEL) -> None:
         self.spark, self.runs_per_level = spark, runs_per_level
         self.levels: list[list[DataFrame]] = [[]]
 
-    def add(self, keys: DataFrame) -> None:
-        """Add a batch of (high, low, doc_id), one row for each key of each document."""
-        self._store(0, keys.groupBy("high", "low").agg(F.count("*").alias("documents"), F.max("doc_id").alias("last")))
+    def add(self, lines: DataFrame) -> None:
+        """Add the keys of a batch of (high, low, doc_id, lines) that no run has yet, each with its largest doc_id."""
+        keys = lines.groupBy("high", "low").agg(F.max("doc_id").alias("last"), F.max("lines").alias("lines"))
+        for run in self.runs():
+            keys = keys.join(run, ["high", "low"], "left_anti")
+        self._store(0, keys)
 
     def _store(self, level: int, run: DataFrame) -> None:
         if level == len(self.levels):
@@ -50,45 +59,51 @@ class LineRuns:
         self.levels[level].append(write_table(run.sortWithinPartitions("high", "low"), self.spark, f"line-run-{level}"))
         if len(self.levels[level]) == self.runs_per_level:
             full, self.levels[level] = self.levels[level], []
-            self._store(level + 1, self._merged(full))
+            self._store(level + 1, reduce(DataFrame.union, full).repartition("high", "low"))
 
-    @staticmethod
-    def _merged(runs: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.union, runs).groupBy("high", "low").agg(F.sum("documents").alias("documents"), F.max("last").alias("last"))
+    def runs(self) -> list[DataFrame]:
+        return [run for level in self.levels for run in level]
 
-    def merged(self) -> DataFrame:
-        """Every key once, over all runs."""
-        return self._merged([run for level in self.levels for run in level])
 
+def _recurring_lines(documents: DataFrame, least_chars: int, least_documents: int) -> DataFrame:
+    """(high, low, doc_id, row_id, at, lines, batch) of each line that enough documents hold.
 
-def mark_repeated_lines(documents: DataFrame, least_chars: int = LEAST_CHARS, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
-    """Each document as a struct `row`, with n_lines, n_dropped and the text `kept`."""
+    `lines` counts all lines of the key, `batch` numbers ranges of doc_id from the largest down.
+    """
     spark = documents.sparkSession
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    row_id = F.xxhash64("doc_id", text)
-    named = documents.select("doc_id", row_id.alias("row_id"), text.alias("text"))
-    lines = named.select("doc_id", "row_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).select("doc_id", "row_id", "at", line_key(F.col("line")).alias("key"))
-    hashed = lines.where(F.length("key") >= least_chars).select("doc_id", "row_id", "at", F.xxhash64("key").alias("high"), F.xxhash64(F.lit(1), "key").alias("low"))
-    keys = write_table(hashed.withColumn("batch", F.pmod("row_id", F.lit(BATCHES))), spark, "line-keys", ["batch"])
+    lines = documents.select("doc_id", "row_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).select("doc_id", "row_id", "at", line_key(F.col("line")).alias("key"))
+    step = PassingTable(spark, "line-keys")
+    hashed = step.write(lines.where(F.length("key") >= least_chars).select("doc_id", "row_id", "at", F.xxhash64("key").alias("high"), F.xxhash64(F.lit(1), "key").alias("low")))
+    held = hashed.groupBy("high", "low", "row_id").agg(F.count("*").alias("lines")).groupBy("high", "low").agg(F.count("*").alias("documents"), F.sum("lines").alias("lines"))
+    held = write_table(held.where(F.col("documents") >= least_documents).drop("documents"), spark, "recurring-keys")
+    total, bounds = hashed.agg(F.count("*"), F.percentile_approx("doc_id", [at / BATCHES for at in range(1, BATCHES)])).first()
+    batch = sum(((F.coalesce(F.col("doc_id") <= bound, F.lit(True))).cast("int") for bound in bounds or []), F.lit(0))
+    found = look_up(hashed, held, ["high", "low"], "lines", total, "row_id").where("found is not null")
+    recurring = write_table(found.select("high", "low", "doc_id", "row_id", "at", "found.lines", batch.alias("batch")), spark, "recurring-lines", ["batch"])
+    step.clear()
+    return recurring
+
 
+def mark_repeated_lines(documents: DataFrame, least_chars: int = LEAST_CHARS, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
+    """Each document as a struct `row` of its columns but text, with n_lines, n_dropped and the text `kept`, null if it was null."""
+    spark = documents.sparkSession
+    text = F.col("text").cast("string")
+    row_id = F.xxhash64("doc_id", F.coalesce(text, F.lit("")))
+    recurring = _recurring_lines(documents.select("doc_id", row_id.alias("row_id"), text.alias("text")), least_chars, least_documents)
     runs = LineRuns(spark)
     for batch in range(BATCHES):
-        runs.add(keys.where(F.col("batch") == batch).select("high", "low", "doc_id", "row_id").distinct())
-    repeated = runs.merged().where(F.col("documents") >= least_documents).select("high", "low", "last")
-    dropped = (
-        keys.join(repeated, ["high", "low"])
-        .where(~F.col("doc_id").eqNullSafe(F.col("last")))
-        .groupBy("row_id")
-        .agg(F.collect_set("at").alias("dropped"))
-    )
-    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), text.alias("text"), row_id.alias("row_id"))
+        runs.add(recurring.where(F.col("batch") == batch))
+    lasts = reduce(DataFrame.union, runs.runs())
+    repeated = look_up(recurring, lasts, ["high", "low"], "lines", recurring.count(), "row_id").where(~F.col("doc_id").eqNullSafe(F.col("found.last")))
+    dropped = repeated.groupBy("row_id").agg(F.collect_set("at").alias("dropped"))
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "text"]).alias("row"), text.alias("text"), row_id.alias("row_id"))
     beside = rows.join(dropped, "row_id", "left").select("row", "text", "dropped")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             totals, gone, kept = [], [], []
             for text, out in zip(batch.column("text").to_pylist(), batch.column("dropped").to_pylist()):
-                every, out = text.split("\n"), set(out or ())
+                every, out = (text or "").split("\n"), set(out or ())
                 totals.append(len(every))
                 gone.append(len(out))
                 kept.append("\n".join(line for at, line in enumerate(every) if at not in out) if out else text)
@@ -100,8 +115,7 @@ def mark_repeated_lines(documents: DataFrame, least_chars: int = LEAST_CHARS, le
 def drop_repeated_lines(documents: DataFrame, least_chars: int = LEAST_CHARS, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """The documents with repeated lines taken out of their text; texts that lose nothing stay as they are."""
     marked = mark_repeated_lines(documents, least_chars, least_documents)
-    text = F.when(F.col("n_dropped") > 0, F.col("kept")).otherwise(F.col("row.text"))
-    return marked.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in documents.columns])
+    return marked.select(*[F.col("kept").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in documents.columns])
 
 
 def repeated_line_report(documents: DataFrame) -> DataFrame:
@@ -110,5 +124,5 @@ def repeated_line_report(documents: DataFrame) -> DataFrame:
         "row.doc_id",
         "n_lines",
         "n_dropped",
-        F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"),
+        F.sha2(F.coalesce("kept", F.lit("")).cast("binary"), 256).alias("kept_sha256"),
     )

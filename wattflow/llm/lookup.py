@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, functions as F
 FREQUENT = 2000
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, holders: str, total: int, spread: str) -> DataFrame:
-    """Every row, with the table's row for its key as struct `found` (null where the key is absent).
+def look_up(rows: DataFrame, table: DataFrame, keys: list[str], holders: str, total: int, spread: str) -> DataFrame:
+    """Every row, with the table's row for its keys as struct `found` (null where there is none).
 
     `holders` is the table's count of rows per key and `total` the number of
     all rows.  Frequent keys are broadcast, of which there are FREQUENT at most,
@@ -18,9 +18,12 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, holders: str, total: in
     twice and should be a written one.
     """
     frequent = F.col(holders) * FREQUENT > total
-    often = table.where(frequent).select(F.col(key).alias("_often"), F.struct("*").alias("_found_often"))
-    seldom = table.where(~frequent).select(F.struct(F.col(key).alias("key"), F.lit(0).cast("bigint").alias("deal")).alias("_seldom"), F.struct("*").alias("_found_seldom"))
-    served = F.col("_often").isNotNull() | F.col(key).isNull()
-    place = F.struct(F.when(~served, F.col(key)).otherwise(F.lit("").cast(table.schema[key].dataType)).alias("key"), F.when(~served, F.lit(0).cast("bigint")).otherwise(F.xxhash64(spread).bitwiseOR(F.lit(1).cast("bigint"))).alias("deal"))
-    met = rows.join(F.broadcast(often), F.col(key) == F.col("_often"), "left").withColumn("_place", place).join(seldom, F.col("_place") == F.col("_seldom"), "left")
+    own = F.struct(*keys)
+    often = table.where(frequent).select(own.alias("_often"), F.struct("*").alias("_found_often"))
+    nowhere = F.lit(0).cast("bigint").alias("deal")
+    seldom = table.where(~frequent).select(F.struct(*keys, nowhere).alias("_seldom"), F.struct("*").alias("_found_seldom"))
+    served = F.col("_often").isNotNull()
+    deal = F.when(served, F.xxhash64(spread).bitwiseOR(F.lit(1).cast("bigint"))).otherwise(nowhere)
+    place = F.struct(*[F.when(~served, F.col(key)).alias(key) for key in keys], deal.alias("deal"))
+    met = rows.join(F.broadcast(often), own == F.col("_often"), "left").withColumn("_place", place).join(seldom, F.col("_place") == F.col("_seldom"), "left")
     return met.select(*[F.col(f"`{c}`") for c in rows.columns], F.coalesce("_found_often", "_found_seldom").alias("found"))

@@ -70,7 +70,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_from: int = 0, records
     rows = pages.select("page_id", F.col("url").cast("string").alias("url"), payload.alias("payload")).withColumn("digest", base32_sha1(F.col("payload").cast("binary")))
     shared = rows.where(F.octet_length("payload") >= revisit_from).groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("holders"))
     shared = write_table(shared.where("holders > 1"), spark, "shared-payloads")
-    told = look_up(rows, shared, "digest", "holders", pages.count(), "page_id")
+    told = look_up(rows, shared, ["digest"], "holders", pages.count(), "page_id")
 
     first_id = F.col("found.first_id")
     revisit = first_id.isNotNull() & ~first_id.eqNullSafe(F.col("page_id"))
