@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wattflow.functions.civil import civil_date, civil_midnight_literal
 from wattflow.operators import audit, billing, contracts, erp, export, portfolio, readings, studies, tariffs, taxes
 from wattflow.plans.context import BillingRun
+from wattflow.plans.feed_store import FeedStore
 from wattflow.plans.rebuild import rebuild_from_documents
 from wattflow.sources import archives as arc
 from wattflow.sources import documents
@@ -561,7 +562,24 @@ def unrelayed_archives(
 
 def rebuild_feed_tables(spark: SparkSession, tables_dir: str, bound: str = BOUND) -> DataFrame:
     """Rebuild feed tables and marts from the landed documents; one row per written table."""
-    return rebuild_from_documents(spark, _t(spark, tables_dir, "feed_documents"), bound)
+    docs = _t(spark, tables_dir, "feed_documents").unionByName(_t(spark, tables_dir, "other_documents"))
+    return rebuild_from_documents(spark, docs, bound)
+
+
+def archives_to_billing(
+    spark: SparkSession, tables_dir: str, bound: str = BOUND, horizon: str = HORIZON, store: str | None = None,
+) -> DataFrame:
+    """Monthly billing of every contract found in encrypted feed archives.
+
+    `store` is the folder that remembers what has landed; by default a new one.
+    """
+    run = FeedStore(spark, store or new_table_path(spark, "feed-store"))
+    keys = arc.hex_keyring(_t(spark, tables_dir, "archive_keys"))
+    landed = run.land(_t(spark, tables_dir, "archive_files"), keys)
+    for feed in run.report().collect():
+        logging.getLogger("wattflow").info("feed delivered: %s", feed.asDict())
+    logging.getLogger("wattflow").info("%d archives landed", landed)
+    return run.bill(_t(spark, tables_dir, "tariff_grid"), bound, horizon)
 
 
 def billing_report(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wattflow.functions.civil import civil_datetime_text
 from wattflow.functions.codes import REGISTERS
+from wattflow.operators import audit
 from wattflow.plans.context import BillingRun
 from wattflow.sources import documents
 from wattflow.sources.storage import write_table
@@ -20,9 +21,9 @@ from wattflow.sources.storage import write_table
 INDEXES = [f"index_{r}_kwh" for r in REGISTERS]
 
 
-def readings_from_documents(landed: DataFrame) -> DataFrame:
-    """R151 and R64 flattened rows in the periodic-readings layout."""
-    r151 = documents.flatten_r151(landed).join(
+def daily_readings(landed: DataFrame) -> DataFrame:
+    """R151 flattened rows in the periodic-readings layout."""
+    return documents.flatten_r151(landed).join(
         landed.select(F.col("file_name").alias("_f"), "modification_date"),
         F.split_part(F.col("occurrence_id"), F.lit("#"), F.lit(1)) == F.col("_f"),
     ).select(
@@ -30,6 +31,10 @@ def readings_from_documents(landed: DataFrame) -> DataFrame:
         "date_releve", F.lit(None).cast("string").alias("type_releve"), F.lit(None).cast("string").alias("statut_releve"),
         "id_calendrier_distributeur", "id_calendrier_fournisseur", F.lit("kWh").alias("unite"), *INDEXES,
     )
+
+
+def readings_from_documents(landed: DataFrame) -> DataFrame:
+    """R151 and R64 flattened rows in the periodic-readings layout."""
     r64 = documents.flatten_r64(landed).join(
         landed.select(F.col("file_name").alias("_f"), "modification_date"), F.col("file_name") == F.col("_f")
     ).select(
@@ -38,7 +43,7 @@ def readings_from_documents(landed: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("statut_releve"), "id_calendrier_distributeur",
         F.lit(None).cast("string").alias("id_calendrier_fournisseur"), F.lit("kWh").alias("unite"), *INDEXES,
     )
-    return r151.unionByName(r64)
+    return daily_readings(landed).unionByName(r64)
 
 
 def rebuild_from_documents(spark: SparkSession, docs: DataFrame, bound: str) -> DataFrame:
@@ -49,7 +54,14 @@ def rebuild_from_documents(spark: SparkSession, docs: DataFrame, bound: str) ->
         "flux_c15": write_table(documents.flatten_c15(landed), spark, "flux_c15"),
         "flux_periodiques": write_table(readings_from_documents(landed), spark, "flux_periodiques"),
         "flux_affaires": write_table(documents.flatten_cases(landed, "flux_X12"), spark, "flux_affaires"),
+        "flux_affaires_recues": write_table(documents.flatten_cases(landed, "flux_X13"), spark, "flux_affaires_recues"),
+        "flux_contrats_c2_c4": write_table(documents.flatten_c12(landed), spark, "flux_contrats_c2_c4"),
+        "flux_releves_cycliques": write_table(documents.flatten_r15(landed), spark, "flux_releves_cycliques"),
+        "flux_energie_facturee": write_table(documents.flatten_r67(landed), spark, "flux_energie_facturee"),
+        "flux_factures": write_table(documents.flatten_invoice_documents(landed), spark, "flux_factures"),
     }
+    written["anomalies_evenements"] = write_table(audit.audit_contract_events(written["flux_c15"]), spark, "anomalies_evenements")
+    written["documents_par_flux"] = write_table(documents.parse_report(landed), spark, "documents_par_flux")
     run = BillingRun(
         spark, None, bound, tables={"contract_events": written["flux_c15"], "periodic_readings": written["flux_periodiques"]}
     )

@@ -146,6 +146,44 @@ def _unzip(extension: str, pattern: str):
     return run
 
 
+DELIVERY_SCHEMA = "zip_name string, flux string, modification_date timestamp, file_name string, content binary, error string"
+
+
+def _deliver(batches):
+    columns = ["zip_name", "flux", "modification_date", "file_name", "content", "error"]
+    for pdf in batches:
+        rows, held = [], 0
+        for zip_name, feed, modified, data in zip(pdf["zip_name"], pdf["flux"], pdf["modification_date"], pdf["zip_bytes"]):
+            found = False
+            for _, _, member, content, error in _members(zip_name, modified, data, member_extension(feed), "*") if data is not None else ():
+                found = True
+                rows.append((zip_name, feed, modified, member, content, error))
+                held += len(content or b"")
+                if held >= UNPACKED_BYTES:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, held = [], 0
+            if not found:
+                rows.append((zip_name, feed, modified, None, None, "echec_dechiffrement" if data is None else "sans_document"))
+        yield pd.DataFrame(rows, columns=columns)
+
+
+def deliveries(archives: DataFrame, keyring: DataFrame) -> DataFrame:
+    """Every document of archives of any feed, or one row saying why an archive gave none.
+
+    `error` is 'echec_dechiffrement', 'zip_corrompu', 'membre_illisible' or
+    'sans_document'; each archive is decrypted and unzipped once.
+    """
+    opened = decrypt_archives(archives, keyring)
+    return opened.select("zip_name", "flux", "modification_date", "zip_bytes").mapInPandas(_deliver, DELIVERY_SCHEMA)
+
+
+def hex_keyring(keys: DataFrame) -> DataFrame:
+    """A keyring from keys written in hexadecimal (label, key_hex, iv_hex), tried by label."""
+    return keys.select(
+        F.xxhash64("label").alias("rang"), "label", F.unhex("key_hex").alias("key"), F.unhex("iv_hex").alias("iv")
+    )
+
+
 def extract_members(decrypted: DataFrame, extension: str, pattern: str = "*") -> DataFrame:
     """One row per archive member with the extension (any case) matching `pattern`.
 

@@ -81,6 +81,49 @@ def bounded_broadcast(df: DataFrame, max_bytes: int = 64 * 1024 * 1024) -> DataF
     return F.broadcast(df) if size <= max_bytes else df
 
 
+class VersionedTables:
+    """Tables of one folder that grow by versions, and the list of versions that are complete.
+
+    A version counts only once it is listed, which happens after all of it is
+    written; what an interrupted run leaves behind is never read.
+    """
+
+    LIST_SCHEMA = "name string, version long, path string"
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def versions(self, name: str) -> list[tuple[int, str]]:
+        """(version, path) of each complete version, oldest first."""
+        listing = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/versions")
+        if not listing.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(listing):
+            return []
+        rows = self.spark.read.schema(self.LIST_SCHEMA).parquet(f"{self.root}/versions").where(f"name = '{name}'")
+        return sorted((r.version, r.path) for r in rows.collect())
+
+    def add(self, name: str, df: DataFrame) -> int:
+        """Write the next version of a table and list it."""
+        version = max((v for v, _ in self.versions(name)), default=0) + 1
+        path = f"{self.root}/{name}/{version}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self.spark.createDataFrame([(name, version, path)], self.LIST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/versions")
+        return version
+
+    def latest(self, name: str) -> DataFrame | None:
+        """The last version, if there is one."""
+        known = self.versions(name)
+        return self.spark.read.parquet(known[-1][1]) if known else None
+
+    def every(self, name: str) -> DataFrame | None:
+        """The rows of all versions, each with its `version`."""
+        from functools import reduce
+
+        from pyspark.sql import functions as F
+
+        parts = [self.spark.read.parquet(path).withColumn("version", F.lit(version)) for version, path in self.versions(name)]
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
+
 _REUSABLE: dict[tuple, str] = {}
 
 
