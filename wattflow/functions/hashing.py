@@ -78,8 +78,8 @@ def instant_text(c: Column) -> Column:
     )
 
 
-def json_text(c: Column, dtype) -> Column:
-    """Key-sorted JSON with ', ' and ': ' separators, nulls kept, text unescaped (simple values).
+def json_text(c: Column, dtype, nulls: bool = True) -> Column:
+    """Key-sorted JSON with ', ' and ': ' separators, text unescaped (simple values); null fields are kept if `nulls`.
 
     Top-level struct fields and map keys are sorted here; structs nested in
     arrays are expected to be built with their fields in name order.
@@ -88,11 +88,11 @@ def json_text(c: Column, dtype) -> Column:
         c = F.struct(*[c[f].alias(f) for f in sorted(dtype.fieldNames())])
     elif isinstance(dtype, MapType):
         c = F.map_from_entries(F.array_sort(F.map_entries(c)))
-    raw = F.to_json(c, {"ignoreNullFields": "false"})
+    raw = F.to_json(c, {"ignoreNullFields": str(not nulls).lower()})
     return F.regexp_replace(F.regexp_replace(raw, '":', '": '), r',(?=["{\[0-9ntf-])', ', ')
 
 
-def canonical_text(df, name: str) -> Column:
+def canonical_text(df, name: str, nested_nulls: bool = True) -> Column:
     """Canonical text of one column for content hashing; null is the null mark.
 
     Doubles in shortest round-trip form, dates yyyy-MM-dd, instants ISO with
@@ -109,13 +109,13 @@ def canonical_text(df, name: str) -> Column:
     elif isinstance(dtype, BooleanType):
         text = F.when(c, F.lit("True")).when(~c, F.lit("False"))
     elif isinstance(dtype, (StructType, MapType, ArrayType)):
-        text = json_text(c, dtype)
+        text = json_text(c, dtype, nested_nulls)
     else:
         text = c.cast("string")
     return F.coalesce(text, F.lit(NULL_MARK))
 
 
-def content_reference(df, columns: list[str]) -> Column:
+def content_reference(df, columns: list[str], nested_nulls: bool = True) -> Column:
     """First 16 hex digits of sha256 over the columns' canonical texts.
 
     Double columns are formatted together inside one higher-order function over
@@ -129,5 +129,5 @@ def content_reference(df, columns: list[str]) -> Column:
         if c in doubles:
             parts.append(F.coalesce(F.get(texts, doubles.index(c)), F.lit(NULL_MARK)))
         else:
-            parts.append(canonical_text(df, c))
+            parts.append(canonical_text(df, c, nested_nulls))
     return F.substring(F.sha2(F.concat_ws(UNIT_SEPARATOR, *parts), 256), 1, 16)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattflow.functions.civil import civil_day_text, civil_wall
-from wattflow.functions.codes import REGISTERS
+from wattflow.functions.codes import REGISTERS, register_family
 from wattflow.functions.hashing import content_reference, instant_text
 from wattflow.functions.money import round_cents
 from wattflow.operators.contracts import distinct_events
@@ -25,12 +25,15 @@ def reading_trace(monthly: DataFrame, timeline: DataFrame) -> DataFrame:
 
     Both bounds are inclusive.  The trace is empty unless the month's quality
     is 'réelle' or 'estimée'.  The join is on rsc with a range condition, so
-    each contract's readings only meet that contract's months.
+    each contract's readings only meet that contract's months.  An item names
+    the event behind an event reading and the register family of the meter; what
+    does not apply is null here and left out of the written JSON and its hash.
     """
     # A reading inside [debut, fin] of a billing month belongs to that month or
     # closes it at the next month's first instant, so each reading is offered
     # to its own month and the previous one: the join is on (rsc, month) and
     # stays linear in a contract's history.
+    by_event = F.col("source") == "flux_C15"
     reading_month = F.to_date(civil_wall("date_releve"))
     t = timeline.where(F.col("releve_id").isNotNull()).select(
         F.col("rsc").alias("_t_rsc"),
@@ -47,9 +50,10 @@ def reading_trace(monthly: DataFrame, timeline: DataFrame) -> DataFrame:
                 for name, field in sorted({
                     "date_releve": instant_text(F.col("date_releve")),
                     "nature_index": F.col("nature_index"),
-                    "origine": F.when(F.col("source") == "flux_C15", F.lit("événementiel")).otherwise(F.lit("périodique")),
+                    "origine_releve": F.when(by_event, F.lit("événementiel")).otherwise(F.lit("périodique")),
+                    "evenement": F.when(by_event, F.col("evenement_declencheur")),
+                    "famille_cadrans": register_family("id_calendrier_distributeur"),
                     "releve_id": F.col("releve_id"),
-                    "source": F.col("source"),
                     **{f"index_{r}_kwh": F.col(f"index_{r}_kwh") for r in REGISTERS},
                 }.items())
             ],
@@ -78,7 +82,7 @@ def billing_export(monthly: DataFrame, timeline: DataFrame, rates: DataFrame, mo
     m = add_rate_in_force(m, rate_history(rates, "accise"), F.col("debut"), "taux_accise_eur_mwh")
     m = m.withColumn("cta_eur", round_cents(F.col("turpe_fixe_eur") * F.col("_taux_cta") / 100))
     out = reading_trace(m, timeline).select(*EXPORT_COLUMNS)
-    return out.withColumn("source_hash", content_reference(out, EXPORT_COLUMNS))
+    return out.withColumn("source_hash", content_reference(out, EXPORT_COLUMNS, nested_nulls=False))
 
 
 def export_violations(export: DataFrame) -> DataFrame:
@@ -98,8 +102,12 @@ def export_violations(export: DataFrame) -> DataFrame:
 
 
 def write_json_lines(df: DataFrame, path: str, violations: DataFrame) -> None:
-    """Write `df` as JSON lines only when no rule is violated; otherwise raise."""
-    export_table(df, path, "json", violations)
+    """Write `df` as JSON lines only when no rule is violated; otherwise raise.
+
+    Fields that a traced reading lacks are left out; null columns are kept.
+    """
+    traced = F.parse_json(F.to_json("releves_utilises"))
+    export_table(df.withColumn("releves_utilises", traced) if "releves_utilises" in df.columns else df, path, "json", violations)
 
 
 def point_timeline(events: DataFrame, timeline: DataFrame, energy: DataFrame) -> DataFrame:

@@ -185,6 +185,8 @@ def with_month_start_flag(df: DataFrame) -> DataFrame:
     return df.withColumn("premier_du_mois", F.dayofmonth(civil_date("date_releve")) == 1)
 
 
+#: What the timeline carries for the trace of readings beside each bill.
+TRACE_COLUMNS = ["evenement_declencheur", "id_calendrier_distributeur"]
 SOURCE_PRIORITY = {"flux_C15": 0, "flux_R64": 1, "flux_R151": 2}
 
 
@@ -211,7 +213,7 @@ def reading_timeline(spine: DataFrame, readings: DataFrame, flags: DataFrame) ->
         .join(events_on_spine, ["rsc", "date_releve"], "left_semi")
         .select(
             "rsc", "pdl", "date_releve", "ordre_index", "source", "releve_id", "nature_index", "fta",
-            "niveau_ouverture_services", F.lit(None).cast("boolean").alias("releve_manquant"), *INDEXES,
+            "niveau_ouverture_services", F.lit(None).cast("boolean").alias("releve_manquant"), *INDEXES, *TRACE_COLUMNS,
         )
     )
     boundaries = spine.where(F.col("is_boundary")).select(
@@ -230,7 +232,7 @@ def reading_timeline(spine: DataFrame, readings: DataFrame, flags: DataFrame) ->
     first_of_month = (
         readings.where(F.col("source").isin("flux_R64", "flux_R151"))
         .where(month_start)
-        .select(strip_ws("pdl").alias("_point"), day.alias("_day"), "source", "releve_id", "nature_index", *INDEXES)
+        .select(strip_ws("pdl").alias("_point"), day.alias("_day"), "source", "releve_id", "nature_index", *INDEXES, *TRACE_COLUMNS)
     )
     matched = boundaries.join(first_of_month, ["_point", "_day"], "left").select(
         "rsc",
@@ -244,11 +246,12 @@ def reading_timeline(spine: DataFrame, readings: DataFrame, flags: DataFrame) ->
         "niveau_ouverture_services",
         F.col("source").isNull().alias("releve_manquant"),
         *INDEXES,
+        *TRACE_COLUMNS,
     )
     rows = c15.unionByName(matched)
     prio_map = F.create_map(*[F.lit(x) for kv in SOURCE_PRIORITY.items() for x in kv])
     prio = F.coalesce(F.try_element_at(prio_map, F.col("source")), F.lit(3))
-    rest = ["pdl", "source", "nature_index", "fta", "niveau_ouverture_services", "releve_manquant", *INDEXES]
+    rest = ["pdl", "source", "nature_index", "fta", "niveau_ouverture_services", "releve_manquant", *INDEXES, *TRACE_COLUMNS]
     best = rows.groupBy("rsc", "date_releve", "ordre_index").agg(
         F.min(F.struct(prio.alias("_p"), F.col("releve_id"), *rest)).alias("_r")
     )
@@ -263,5 +266,5 @@ def reading_timeline(spine: DataFrame, readings: DataFrame, flags: DataFrame) ->
         F.col("_r.fta").alias("fta"),
         F.col("_r.niveau_ouverture_services").alias("niveau_ouverture_services"),
         F.col("_r.releve_manquant").alias("releve_manquant"),
-        *[F.col(f"_r.{c}").alias(c) for c in INDEXES],
+        *[F.col(f"_r.{c}").alias(c) for c in [*INDEXES, *TRACE_COLUMNS]],
     )

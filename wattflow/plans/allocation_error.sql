@@ -39,10 +39,17 @@ estimates AS (
     FROM window_months
     GROUP BY 1, 2
 ),
+covered AS (
+    SELECT pdl, strftime(jour, '%Y-%m') AS mois_annee
+    FROM (SELECT DISTINCT pdl, unnest(generate_series(debut::TIMESTAMP, fin::TIMESTAMP - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS jour
+          FROM billed_totals WHERE fin > debut AND total IS NOT NULL)
+    GROUP BY pdl, strftime(jour, '%Y-%m')
+    HAVING count(*) = day(last_day(min(jour)))
+),
 errors AS (
     SELECT e.mois_annee AS periode, e.energie_kwh - t.energie_kwh AS err, abs(e.energie_kwh - t.energie_kwh) AS abs_err,
            CASE WHEN t.energie_kwh <> 0 THEN abs(e.energie_kwh - t.energie_kwh) / abs(t.energie_kwh) END AS rel
-    FROM estimates e JOIN truth t USING (pdl, mois_annee)
+    FROM estimates e JOIN truth t USING (pdl, mois_annee) JOIN covered USING (pdl, mois_annee)
 )
 SELECT periode, count(*) AS nb, avg(abs_err) AS mae_kwh, avg(err) AS biais_kwh,
        quantile_cont(abs_err, 0.5) AS p50_kwh, quantile_cont(abs_err, 0.9) AS p90_kwh,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattflow.functions.civil import civil_date, civil_midnight_literal
-from wattflow.operators import audit, billing, contracts, erp, export, portfolio, readings, studies, tariffs, taxes
+from wattflow.operators import audit, billing, contracts, erp, export, large_sites, portfolio, readings, studies, tariffs, taxes
 from wattflow.plans.context import BillingRun
 from wattflow.plans.feed_store import FeedStore
 from wattflow.plans.rebuild import rebuild_from_documents
@@ -85,7 +85,7 @@ def energy_event_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reading_timeline(spark: SparkSession, tables_dir: str, bound: str = BOUND) -> DataFrame:
     """Per contract, event readings and month-start readings, missing ones marked (written)."""
-    return BillingRun(spark, tables_dir, bound).timeline
+    return BillingRun(spark, tables_dir, bound).timeline.drop(*readings.TRACE_COLUMNS)
 
 
 def energy_periods(spark: SparkSession, tables_dir: str, bound: str = BOUND, horizon: str = HORIZON) -> DataFrame:
@@ -417,7 +417,8 @@ def measured_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 def allocation_error(spark: SparkSession, tables_dir: str, by: str = "month", method: str = "prorata") -> DataFrame:
     """Error of an allocation (prorata or portfolio profile) against measured months."""
     estimates = allocate_prorata(spark, tables_dir) if method == "prorata" else allocate_by_portfolio_profile(spark, tables_dir)
-    return studies.allocation_error(estimates, measured_months(spark, tables_dir), by)
+    covered = studies.covered_months(billed_energy_periods(spark, tables_dir))
+    return studies.allocation_error(estimates, measured_months(spark, tables_dir), covered, by)
 
 
 # Documents -------------------------------------------------------------------
@@ -566,6 +567,16 @@ def rebuild_feed_tables(spark: SparkSession, tables_dir: str, bound: str = BOUND
     return rebuild_from_documents(spark, docs, bound)
 
 
+def large_site_network_charge(spark: SparkSession, tables_dir: str, bound: str = BOUND) -> DataFrame:
+    """Monthly fixed network charge of large sites; situations with falling powers are set aside in a table of their own."""
+    landed = documents.land_documents(_t(spark, tables_dir, "other_documents").where("flux_type = 'flux_C12'"))
+    situations = write_table(large_sites.contract_situations(landed, bound), spark, "large_site_situations")
+    aside = write_table(situations.where("puissances_decroissantes"), spark, "large_sites_set_aside").count()
+    if aside:
+        logging.getLogger("wattflow").warning("%d situations with falling powers set aside", aside)
+    return large_sites.large_site_charges(situations, _t(spark, tables_dir, "tariff_grid"))
+
+
 def archives_to_billing(
     spark: SparkSession, tables_dir: str, bound: str = BOUND, horizon: str = HORIZON, store: str | None = None,
 ) -> DataFrame:

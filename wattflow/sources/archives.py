@@ -14,10 +14,12 @@ import fnmatch
 import io
 import os
 import sys
+import uuid
 import zipfile
 import zlib
 
 import pandas as pd
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,7 +119,7 @@ def _members(zip_name, modified, data, extension: str, pattern: str):
         return
     for info in archive.infolist():
         base = os.path.basename(info.filename)
-        if info.is_dir() or not base.lower().endswith("." + extension.lower()) or not fnmatch.fnmatch(base, pattern):
+        if info.is_dir() or not base.lower().endswith("." + extension.lower() if extension else "") or not fnmatch.fnmatch(base, pattern):
             continue
         try:
             content, error = archive.read(info), None
@@ -185,7 +187,7 @@ def hex_keyring(keys: DataFrame) -> DataFrame:
 
 
 def extract_members(decrypted: DataFrame, extension: str, pattern: str = "*") -> DataFrame:
-    """One row per archive member with the extension (any case) matching `pattern`.
+    """One row per archive member with the extension (any case; all if empty) matching `pattern`.
 
     A corrupt archive gives one row with error 'zip_corrompu'; an unreadable
     member one row with error 'membre_illisible'; an empty archive nothing.
@@ -265,49 +267,43 @@ def check_members(members: DataFrame) -> DataFrame:
 
 def _writer(target: str):
     def run(batches):
+        # Any storage that Arrow can reach: a path, or a URI such as hdfs: or s3:.
+        files, root = fs.FileSystem.from_uri(target.removeprefix("file:") if target.startswith("file:/") and not target.startswith("file://") else target)
         for pdf in batches:
             out = []
             for zip_name, feed, member, data in zip(pdf["zip_name"], pdf["flux"], pdf["member"], pdf["content"]):
-                folder = os.path.join(target, feed)
-                os.makedirs(folder, exist_ok=True)
-                path = os.path.join(folder, member)
-                payload = bytes(data)
-                if os.path.exists(path):
-                    # Never replace a file this run did not write: identical
-                    # bytes count as delivered, anything else fails the archive.
-                    with open(path, "rb") as fh:
-                        ok = fh.read() == payload
-                    out.append((zip_name, member, ok))
-                    continue
-                tmp = f"{path}.part-{os.getpid()}-{id(payload)}"
-                with open(tmp, "wb") as fh:
-                    fh.write(payload)
-                try:
-                    os.link(tmp, path)
-                except FileExistsError:
-                    pass
-                finally:
-                    os.remove(tmp)
-                ok = os.path.getsize(path) == len(payload)
-                out.append((zip_name, member, ok))
+                path, payload = f"{root}/{feed}/{member}", bytes(data)
+                files.create_dir(f"{root}/{feed}")
+                if files.get_file_info(path).type == fs.FileType.NotFound:
+                    part = f"{path}.part-{uuid.uuid4().hex}"
+                    with files.open_output_stream(part) as stream:
+                        stream.write(payload)
+                    files.move(part, path)
+                # A file that was there stays: identical bytes count as delivered, anything else fails the archive.
+                with files.open_input_stream(path) as stream:
+                    out.append((zip_name, member, stream.read() == payload))
             yield pd.DataFrame(out, columns=["zip_name", "member", "ok"])
 
     return run
 
 
-def relay_archives(archives: DataFrame, keyring: DataFrame, journal: DataFrame, target: str, at) -> DataFrame:
-    """Forward archives not yet delivered: decrypt, check, write members, journal the outcome.
+def relay_archives(
+    archives: DataFrame, keyring: DataFrame, journal: DataFrame, target: str, at, feeds: list[str] | None = None
+) -> DataFrame:
+    """Forward archives not yet delivered, of the chosen feeds: decrypt, check, write every member, journal the outcome.
 
-    Members are written under `target/<feed>/` by the tasks through a
-    temporary file and a hard link, so a member appears whole or not at all; an
-    existing file is never replaced (identical bytes count as delivered, so a
-    retried task is harmless).  Sizes are verified.  Returns the journal rows to append: 'pousse' for a delivered
-    archive, 'echec' otherwise; failed archives are retried on the next run.
+    Members are written under `target/<feed>/` under a temporary name and then
+    renamed, so a member appears whole or not at all, and read back; an
+    existing file is never replaced, so a retried task is harmless.  The journal
+    is the record of what was delivered.  Returns the rows to append to it:
+    'pousse' for a delivered archive, 'echec' otherwise; failed archives are
+    retried on the next run.
     """
+    if feeds is not None:
+        archives = archives.where(F.col("flux").isin(*feeds))
     pending = archives.join(delivered(journal), archives["zip_name"] == F.col("zip"), "left_anti")
     dec = decrypt_archives(pending, keyring)
-    feed_of = dec.select("zip_name", "flux")
-    members = extract_members(dec, "xml").unionByName(extract_members(dec, "json")).join(feed_of, "zip_name")
+    members = extract_members(dec, "").join(dec.select("zip_name", "flux"), "zip_name")
     blocked = check_members(members.where(F.col("error").isNull())).select("zip_name").distinct()
     broken = members.where(F.col("error").isNotNull()).select("zip_name").distinct()
     good = members.where(F.col("error").isNull()).join(blocked, "zip_name", "left_anti").join(broken, "zip_name", "left_anti")
