@@ -58,7 +58,7 @@ def rebuild_from_documents(spark: SparkSession, docs: DataFrame, bound: str) ->
         "flux_contrats_c2_c4": write_table(documents.flatten_c12(landed), spark, "flux_contrats_c2_c4"),
         "flux_releves_cycliques": write_table(documents.flatten_r15(landed), spark, "flux_releves_cycliques"),
         "flux_energie_facturee": write_table(documents.flatten_r67(landed), spark, "flux_energie_facturee"),
-        "flux_factures": write_table(documents.flatten_invoice_documents(landed), spark, "flux_factures"),
+        "flux_factures": write_table(documents.flatten_invoices(landed), spark, "flux_factures"),
     }
     written["anomalies_evenements"] = write_table(audit.audit_contract_events(written["flux_c15"]), spark, "anomalies_evenements")
     written["documents_par_flux"] = write_table(documents.parse_report(landed), spark, "documents_par_flux")

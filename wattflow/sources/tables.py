@@ -21,6 +21,9 @@ FEED_TABLES = (
     "tax_rates",
     "feed_archives",
     "feed_documents",
+    "other_documents",
+    "archive_files",
+    "archive_keys",
 )
 
 
