@@ -83,3 +83,13 @@ def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(1, 60)] + [(100, 101), (200, 200)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert got == {**{i: 1 for i in range(1, 61)}, 100: 100, 101: 100}
+
+
+def test_content_bits_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(2)
+    pool = rng.integers(0, 1 << 48, 3000, dtype=np.uint64)
+    sets = [np.unique(rng.choice(pool, size)) for size in (0, 1, 30, 300, 2900, 2900)]
+    bits = near_duplicates.content_bits(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    for a, x in zip(sets, bits):
+        for b, y in zip(sets, bits):
+            assert int(np.bitwise_count(x ^ y).sum()) <= len(np.setxor1d(a, b))

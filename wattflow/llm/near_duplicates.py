@@ -50,6 +50,8 @@ MOST_DIFFERENT_BITS = 20
 #: The same for one bit of every register.
 MOST_DIFFERENT_OF_ALL = 48
 PARITY = ["bits", "bits_1", "bits_2", "bits_3"]
+#: Words of 64 bits that tell two sets' shingles apart.
+CONTENT = [f"content_{i}" for i in range(16)]
 
 _MULTIPLIERS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -82,6 +84,15 @@ def sketch(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.maximum(0, np.floor(1 - np.log(exponential) / np.log(BASE))).astype(np.int16)
 
 
+def content_bits(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Each shingle flips one bit of its text's row: two rows differ in at most as many bits as their sets in shingles."""
+    bits = np.zeros((len(first) - 1, len(CONTENT)), np.uint64)
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    place = hashes % np.uint64(64 * len(CONTENT))
+    np.bitwise_xor.at(bits, (owner, (place >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (place & np.uint64(63)))
+    return bits
+
+
 def plausible(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, similarity: float) -> np.ndarray:
     """For each pair of sketches (rows of a and b), whether a similarity of at least `similarity` is likely enough."""
     above, below = (a > b).sum(axis=1)[:, None], (a < b).sum(axis=1)[:, None]
@@ -106,7 +117,7 @@ def _numbered(documents: DataFrame) -> DataFrame:
 
 
 def _signatures(numbered: DataFrame, shingle: int) -> DataFrame:
-    """Per document: set size, 128-bit digest of the set, 64 one-bit registers and the band keys."""
+    """Per document: set size, 128-bit digest of the set, one-bit registers, content bits and the band keys."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, most=1 << 20):
@@ -129,14 +140,15 @@ def _signatures(numbered: DataFrame, shingle: int) -> DataFrame:
                 for row in range(ROWS):
                     key = mix(key * np.uint64(0x9E3779B97F4A7C15) + bands[:, :, row])
                 keys[full] = key
+            content = content_bits(hashes, first).T.copy()
             offsets = np.concatenate([[0], np.cumsum(np.where(sizes > 0, BANDS, 0))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), pa.array(sizes, pa.int64()), *(pa.array(d.view(np.int64)) for d in digests), *(pa.array(b.view(np.int64)) for b in bits), pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[full].ravel().view(np.int64)))],
-                names=["node", "n_shingles", "digest_a", "digest_b", *PARITY, "keys"],
+                [batch.column("node"), pa.array(sizes, pa.int64()), *(pa.array(d.view(np.int64)) for d in digests), *(pa.array(b.view(np.int64)) for b in (*bits, *content)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[full].ravel().view(np.int64)))],
+                names=["node", "n_shingles", "digest_a", "digest_b", *PARITY, *CONTENT, "keys"],
             )
 
     kind = numbered.schema["node"].dataType.simpleString()
-    return numbered.select("node", F.col("document.text").cast("string").alias("text")).mapInArrow(sign, f"node {kind}, n_shingles long, digest_a long, digest_b long, {', '.join(f'{b} long' for b in PARITY)}, keys array<long>")
+    return numbered.select("node", F.col("document.text").cast("string").alias("text")).mapInArrow(sign, f"node {kind}, n_shingles long, digest_a long, digest_b long, {', '.join(f'{b} long' for b in PARITY + CONTENT)}, keys array<long>")
 
 
 def _sets(numbered: DataFrame, shingle: int) -> DataFrame:
@@ -210,12 +222,14 @@ def _across_groups(buckets: DataFrame, classes: DataFrame, percent: int) -> Data
     """
     sizes = buckets.groupBy("key", "component").agg(F.count("*").alias("members"))
     largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("members", "component")).alias("largest"))
-    keyed = buckets.join(classes.select(F.col("node").alias("n"), "keys", F.struct(*PARITY).alias("all_bits")), F.col("member.node") == F.col("n")).join(largest, "key")
+    keyed = buckets.join(classes.select(F.col("node").alias("n"), "keys", F.struct(*PARITY, *CONTENT).alias("all_bits")), F.col("member.node") == F.col("n")).join(largest, "key")
     left, right = (keyed.select("key", F.col("member").alias(m), (F.col("component") == F.col("largest")).alias(f"main_{m}"), *[F.col(c).alias(f"{c}_{m}") for c in ("component", "keys", "all_bits")]) for m in ("x", "y"))
-    different = sum(F.bit_count(F.col(f"all_bits_x.{b}").bitwiseXOR(F.col(f"all_bits_y.{b}"))) for b in PARITY)
+    different, apart = (sum(F.bit_count(F.col(f"all_bits_x.{b}").bitwiseXOR(F.col(f"all_bits_y.{b}"))) for b in part) for part in (PARITY, CONTENT))
+    # Sets of this similarity differ in no more shingles than that, so no link is lost here.
+    overlapping = apart * (100 + percent) <= (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent)
     once = F.col("main_y") | (F.col("x.node") < F.col("y.node"))
     first_shared = F.array_min(F.array_intersect("keys_x", "keys_y")) == F.col("key")
-    near = once & (F.col("component_x") != F.col("component_y")) & _comparable("x", "y", percent) & (different <= MOST_DIFFERENT_OF_ALL) & first_shared
+    near = once & (F.col("component_x") != F.col("component_y")) & _comparable("x", "y", percent) & (different <= MOST_DIFFERENT_OF_ALL) & overlapping & first_shared
     return left.where("not main_x").join(right, "key").where(near).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
 
@@ -223,7 +237,7 @@ def _grouped(numbered: DataFrame, shingle: int, percent: int) -> DataFrame:
     """(node, n_shingles, component) for each row; the component is the smallest node of its group."""
     spark = numbered.sparkSession
     signed = write_table(_signatures(numbered, shingle), spark, "signatures")
-    classes = signed.where("n_shingles > 0").groupBy("digest_a", "digest_b").agg(F.min("node").alias("node"), F.first("n_shingles").alias("n_shingles"), *[F.first(b).alias(b) for b in PARITY], F.first("keys").alias("keys"))
+    classes = signed.where("n_shingles > 0").groupBy("digest_a", "digest_b").agg(F.min("node").alias("node"), F.first("n_shingles").alias("n_shingles"), *[F.first(b).alias(b) for b in PARITY + CONTENT], F.first("keys").alias("keys"))
     member = F.struct("node", "n_shingles", "bits").alias("member")
     rows = classes.select(F.explode("keys").alias("key"), member)
     shared = rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
@@ -246,7 +260,7 @@ def _grouped(numbered: DataFrame, shingle: int, percent: int) -> DataFrame:
     found = connected_components(rest if found is None else rest.union(found.select("node", "component")))
 
     groups = classes.select("digest_a", "digest_b", "node").join(found, "node", "left").select("digest_a", "digest_b", F.coalesce("component", "node").alias("component"))
-    joined = signed.drop("keys", *PARITY).join(groups, ["digest_a", "digest_b"], "left")
+    joined = signed.drop("keys", *PARITY, *CONTENT).join(groups, ["digest_a", "digest_b"], "left")
     return joined.select("node", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("node")).otherwise(F.col("component")).alias("component"))
 
 
