@@ -91,6 +91,23 @@ def add_variable_charge(periods: DataFrame, grid: DataFrame) -> DataFrame:
     return out.drop(*[c for c in out.columns if c.startswith("_g_")])
 
 
+def explain_variable_charge(periods: DataFrame, grid: DataFrame) -> DataFrame:
+    """What each register adds to a period's variable charge, unrounded, with the rule's legal reference.
+
+    Registers without energy or rate are left out, as they add nothing.
+    """
+    df = _match(periods, _grid(grid, [f"c_{r}" for r in REGISTERS] + ["reference"]))
+    parts = F.array(*[
+        F.struct(F.lit(r).alias("registre"), F.col(f"energie_{r}_kwh").cast("double").alias("energie_kwh"), F.col(f"_g_c_{r}").alias("taux_centimes_kwh"))
+        for r in REGISTERS
+    ])
+    df = df.select("rsc", "debut", "pdl", "fin", "fta", F.explode(parts).alias("p"), F.col("_g_reference").alias("reference"))
+    part = F.col("p.energie_kwh") * F.col("p.taux_centimes_kwh") / 100
+    return df.where(part.isNotNull()).select(
+        "rsc", "debut", "p.registre", "pdl", "fin", "fta", "p.energie_kwh", "p.taux_centimes_kwh", part.alias("part_eur"), "reference"
+    )
+
+
 def price_energy_lines(lines: DataFrame, grid: DataFrame) -> DataFrame:
     """Price caller-supplied energy lines; every line comes back once.
 

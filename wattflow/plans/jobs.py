@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattflow.functions.civil import civil_date, civil_midnight_literal
-from wattflow.operators import audit, billing, contracts, erp, export, large_sites, portfolio, readings, studies, tariffs, taxes
+from wattflow.operators import audit, billing, contracts, controls, erp, export, large_sites, portfolio, readings, studies, tariffs, taxes
 from wattflow.plans.context import BillingRun
 from wattflow.plans.feed_store import FeedStore
 from wattflow.plans.rebuild import rebuild_from_documents
@@ -100,6 +100,12 @@ def variable_network_charge(spark: SparkSession, tables_dir: str, bound: str = B
     )
 
 
+def explain_variable_charge(spark: SparkSession, tables_dir: str, bound: str = BOUND, horizon: str = HORIZON) -> DataFrame:
+    """Energy, rate and share of every register in each period's variable network charge."""
+    run = BillingRun(spark, tables_dir, bound, horizon)
+    return tariffs.explain_variable_charge(run.energy_periods, run.grid)
+
+
 def monthly_energy(spark: SparkSession, tables_dir: str, bound: str = BOUND, horizon: str = HORIZON) -> DataFrame:
     """Energy, variable charge and worst quality per contract and month."""
     return BillingRun(spark, tables_dir, bound, horizon).monthly_energy
@@ -118,6 +124,26 @@ def billing_month(
     return billing.billing_month(BillingRun(spark, tables_dir, bound, horizon).monthly, month, rsc)
 
 
+# Controls before billing ------------------------------------------------------
+
+
+def flag_implausible_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily readings that fall, or rise faster than the subscribed power allows."""
+    return controls.flag_implausible_readings(_t(spark, tables_dir, "periodic_readings"), _t(spark, tables_dir, "contract_events"))
+
+
+def check_billing_rules(spark: SparkSession, tables_dir: str, bound: str = BOUND, horizon: str = HORIZON) -> DataFrame:
+    """Rules that readings and monthly billing periods break."""
+    run = BillingRun(spark, tables_dir, bound, horizon)
+    return controls.check_billing_rules(run.readings, run.monthly)
+
+
+def settle_flat_payments(spark: SparkSession, tables_dir: str, bound: str = BOUND, horizon: str = HORIZON) -> DataFrame:
+    """Metered minus invoiced energy of flat-payment contracts."""
+    run = BillingRun(spark, tables_dir, bound, horizon)
+    return controls.settle_flat_payments(run.table("erp_orders"), run.table("erp_invoice_lines"), run.monthly)
+
+
 # Taxes ---------------------------------------------------------------------
 
 QUARTER = "2025-T1"

@@ -125,7 +125,8 @@ R15_SCHEMA = (
     "  Type_Compteur:string, Motif_Releve:string, Ref_Demandeur:string, Statut_Releve:string,"
     "  Autoconsommation_Collective:string,"
     "  Classe_Temporelle_Distributeur:array<struct<Id_Classe_Temporelle:string, Classe_Mesure:string,"
-    "   Sens_Mesure:string, Valeur:string>>>>>>,"
+    "   Sens_Mesure:string, Valeur:string>>, Classe_Temporelle:array<struct<Id_Classe_Temporelle:string,"
+    "   Classe_Mesure:string, Sens_Mesure:string, Valeur:string>>>>>>,"
     " _corrupt_record string"
 )
 
@@ -542,6 +543,23 @@ def flatten_r15(docs: DataFrame, self_consumption: bool = False) -> DataFrame:
     )
 
 
+def supplier_readings(docs: DataFrame) -> DataFrame:
+    """Readings of R15 documents with the indexes of the supplier's calendar, and their place in the document.
+
+    Most readings taken on site carry only this calendar's indexes.
+    """
+    d = parse_documents(docs, "flux_R15").where("parse_ok")
+    p = d.select("file_name", "modification_date", F.posexplode("doc.PRM").alias("_p", "p"))
+    r = p.select("file_name", "modification_date", "_p", F.col("p.Id_PRM").alias("_pdl"), F.posexplode("p.Donnees_Releve").alias("_r", "r"))
+    consumed = F.filter("r.Classe_Temporelle", lambda c: (_text(c["Classe_Mesure"]) == "1") & (_text(c["Sens_Mesure"]) == "0"))
+    return r.select(
+        "file_name", "modification_date", F.struct(F.col("_p").alias("point"), F.col("_r").alias("reading")).alias("place"),
+        _text(F.col("_pdl")).alias("pdl"), _instant(F.col("r.Date_Releve")).alias("date_releve"),
+        _text(F.col("r.Motif_Releve")).alias("motif_releve"), _text(F.col("r.Nature_Index")).alias("nature_index"),
+        *[_register_value(consumed, reg, lambda c: _whole_kwh(c["Valeur"])).alias(f"index_{reg}_kwh") for reg in REGISTERS],
+    )
+
+
 def flatten_f12(docs: DataFrame) -> DataFrame:
     """One row per priced element of F12 (large-site) invoices, amounts from the first routing block."""
     d = parse_documents(docs, "flux_F12").where("parse_ok")
