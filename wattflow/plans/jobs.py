@@ -144,6 +144,24 @@ def settle_flat_payments(spark: SparkSession, tables_dir: str, bound: str = BOUN
     return controls.settle_flat_payments(run.table("erp_orders"), run.table("erp_invoice_lines"), run.monthly)
 
 
+def control_network_invoices(spark: SparkSession, tables_dir: str, bound: str = BOUND, horizon: str = HORIZON) -> DataFrame:
+    """Computed against invoiced network charge per contract and month."""
+    run = BillingRun(spark, tables_dir, bound, horizon)
+    return controls.control_network_invoices(run.monthly, run.table("network_invoice_lines"))
+
+
+def find_unbilled_months(spark: SparkSession, tables_dir: str, bound: str = BOUND, horizon: str = HORIZON) -> DataFrame:
+    """Supplied months that were never invoiced to the customer."""
+    run = BillingRun(spark, tables_dir, bound, horizon)
+    return controls.find_unbilled_months(run.monthly, run.table("erp_orders"), run.table("erp_invoice_lines"))
+
+
+def communication_anomalies(spark: SparkSession, tables_dir: str, bound: str = BOUND, horizon: str = HORIZON) -> DataFrame:
+    """Contract months whose meter communication and billing do not fit."""
+    run = BillingRun(spark, tables_dir, bound, horizon)
+    return controls.communication_anomalies(run.monthly, run.table("erp_orders"))
+
+
 # Taxes ---------------------------------------------------------------------
 
 QUARTER = "2025-T1"
@@ -397,6 +415,11 @@ def service_level_transitions(spark: SparkSession, tables_dir: str) -> DataFrame
     return studies.service_level_transitions(_t(spark, tables_dir, "contract_events"))
 
 
+def silent_fleet_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly moves into and out of the fleet of silent meters."""
+    return studies.silent_fleet_movements(_t(spark, tables_dir, "contract_events"))
+
+
 def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily-reading cadence per point."""
     return studies.reading_gaps(_t(spark, tables_dir, "periodic_readings"))
