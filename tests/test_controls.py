@@ -87,3 +87,41 @@ def test_flat_payments(spark):
     ], "rsc string, mois_annee string, qualite string, energie_base_kwh double, energie_hp_kwh double, energie_hc_kwh double")
     got = sorted(tuple(r) for r in controls.settle_flat_payments(orders, lines, months).collect())
     assert got == [("c1", "2025-01", "base", 3000.0, 3300.0, 300.0), ("c3", "2024-12", "hc", 5.0, None, None)]
+
+
+MONTHS = "rsc string, pdl string, mois_annee string, qualite string, statut_communication string, nb_jours long, energie_base_kwh double, turpe_fixe_eur double, turpe_variable_eur double"
+ORDERS = "id long, name string, state string, x_pdl string, x_ref_situation_contractuelle string, x_lisse boolean, invoice_ids array<long>"
+
+
+def test_network_invoices(spark):
+    months = spark.createDataFrame([("c1", "p", "2025-01", None, None, 31, 1.0, 10.0, 5.0), ("c1", "q", "2025-01", None, None, 31, 1.0, 1.0, 0.5), ("c2", "p", "2025-01", None, None, 31, 1.0, 4.0, 0.0)], MONTHS)
+    start = dt.date(2025, 1, 31)
+    lines = spark.createDataFrame([
+        ("c1", start, "c.j", 8.0, 1), ("c1", start, "c.j", 8.0, 1), ("c1", start, "kW.j", 2.0, 2), ("c1", start, "kWh", -5.0, 3), ("c1", start, "UNITE", 99.0, 4),
+        ("c3", start, "kWh", 3.0, 5), ("c4", start, "UNITE", 3.0, 6), (None, start, "kWh", 3.0, 7),
+    ], "rsc string, date_debut date, unite string, montant_ht double, id_ev int")
+    got = sorted(tuple(r) for r in controls.control_network_invoices(months, lines).collect())
+    assert got == [
+        ("c1", "2025-01", "les_deux", 11.0, 5.5, 10.0, -5.0, 11.5, 230.0),
+        ("c2", "2025-01", "calcul_seul", 4.0, 0.0, 0.0, 0.0, 4.0, None),
+        ("c3", "2025-01", "facture_seule", 0.0, 0.0, 0.0, 3.0, -3.0, -100.0),
+    ]
+
+
+def test_unbilled_months_and_communication(spark):
+    months = spark.createDataFrame([
+        ("c1", "p", "2025-01", "réelle", "communicante", 31, 1.0, 1.0, 1.0), ("c1", "p", "2025-02", "incalculable", "communicante", 28, 1.0, 1.0, 1.0),
+        ("c1", "p", "2025-03", "incalculable", "non_communicante", 31, 1.0, 1.0, 1.0), ("c2", "p", "2025-01", "réelle", "non_communicante", 31, 1.0, 1.0, 1.0),
+        ("c3", "p", "2025-01", "réelle", "non_communicante", 31, 1.0, 1.0, 1.0),
+    ], MONTHS)
+    orders = spark.createDataFrame([
+        (1, "S1", "sale", "p", "c1", None, [10]), (2, "S2", "sale", "p", "c1", False, [10]), (3, "S3", "draft", "p", "c2", True, [10]),
+        (4, "S4", "sale", "p", "c3", True, [11]), (5, "S5", "sale", "p", "c3", False, None), (6, "S6", "sale", "p", None, False, [10]),
+    ], ORDERS)
+    lines = spark.createDataFrame([
+        (100, 10, "posted", dt.date(2025, 2, 5), "Base", 1.0), (101, 10, "draft", dt.date(2025, 3, 5), "HP", 1.0), (102, 11, "posted", dt.date(2025, 2, 5), "Other", 1.0),
+    ], "id long, move_id long, move_state string, invoice_date date, categ_name string, quantity double")
+    unbilled = sorted((r.rsc, r.mois_annee, r.motif) for r in controls.find_unbilled_months(months, orders, lines).collect())
+    assert unbilled == [("c1", "2025-02", "brouillon"), ("c1", "2025-03", "sans_facture"), ("c2", "2025-01", "sans_commande"), ("c3", "2025-01", "sans_facture")]
+    odd = sorted((r.rsc, r.mois_annee, r.anomalie) for r in controls.communication_anomalies(months, orders).collect())
+    assert odd == [("c1", "2025-02", "releve_manquant"), ("c1", "2025-03", "non_lisse")]

@@ -62,3 +62,27 @@ def test_comparison_needs_identical_days(spark):
     invoice_lines = spark.createDataFrame(lines, "pdl string, type_facturation string, unite string, libelle_ev string, quantite double, date_debut date, date_fin date, id_ev int")
     rows = site_readings.compare_cyclic_readings_to_invoices(taken(spark), invoice_lines).collect()
     assert [tuple(r) for r in rows] == [("P1", DAY(2025, 1, 10), DAY(2025, 2, 10), "base", 50, 49.5, 0.5, True)]
+
+
+def test_self_consumption(spark):
+    def scheme(day: str, *classes: tuple[str, str, int]) -> str:
+        parts = "".join(
+            f"<Classe_Temporelle_Distributeur><Id_Classe_Temporelle>{r}</Id_Classe_Temporelle><Classe_Mesure>{m}</Classe_Mesure><Valeur>{v}</Valeur></Classe_Temporelle_Distributeur>"
+            for r, m, v in classes
+        )
+        return f"<Donnees_Releve><Date_Releve>{day}T00:00:00+01:00</Date_Releve>{parts}</Donnees_Releve>"
+
+    rows = [
+        document("a.xml", 1, ("P1", scheme("2025-01-01", ("HP", "3", 10), ("hc", "3", 5), ("BASE", "6", 7)) + scheme("2025-01-15", ("HP", "1", 10)) + scheme("2025-02-01", ("HP", "3", 99)))),
+        document("b.xml", 2, ("P1", scheme("2025-02-01", ("hp", "3", 14), ("HC", "3", 4), ("HP", "6", 7), ("P", "5", 7))), ("P2", scheme("2025-02-01", ("HP", "4", 1)))),
+    ]
+    docs = spark.createDataFrame(rows, "file_name string, modification_date timestamp, source_zip string, flux_type string, content string")
+    got = site_readings.self_consumption_energy(documents.self_consumption_readings(docs)).collect()
+    assert [tuple(r) for r in got] == [("P1", DAY(2025, 1, 1), DAY(2025, 2, 1), 3, None, None, None)]
+
+
+def test_flattening_parses_a_document_once(spark):
+    docs = spark.createDataFrame([document("a.xml", 1)], "file_name string, modification_date timestamp, source_zip string, flux_type string, content string")
+    for flatten in (documents.flatten_c15, documents.flatten_r15, documents.flatten_f15, documents.flatten_r64):
+        plan = flatten(docs)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_xml(") + plan.count("from_json(") == 1

@@ -158,11 +158,15 @@ _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_r
 
 
 def parse_documents(docs: DataFrame, flux_type: str) -> DataFrame:
-    """Documents of one feed with their parsed value `doc` and a `parse_ok` flag."""
+    """Documents of one feed with their parsed value `doc` and a `parse_ok` flag.
+
+    The value comes out of a generator, so that the optimizer does not repeat
+    the parsing in every expression that reads a part of it.
+    """
     kind, schema = FEED_SCHEMAS[flux_type]
     d = docs.where(F.col("flux_type") == flux_type)
     parsed = (F.from_xml if kind == "xml" else F.from_json)(F.col("content"), schema, _PARSE_OPTIONS)
-    d = d.select(*[c for c in DOCUMENT_COLUMNS if c != "content"], parsed.alias("doc"))
+    d = d.select(*[c for c in DOCUMENT_COLUMNS if c != "content"], F.explode(F.array(parsed)).alias("doc"))
     ok = F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull()
     return d.withColumn("parse_ok", ok)
 
@@ -172,7 +176,7 @@ def parse_report(docs: DataFrame) -> DataFrame:
     ok = None
     for flux_type, (kind, schema) in FEED_SCHEMAS.items():
         parsed = (F.from_xml if kind == "xml" else F.from_json)(F.col("content"), schema, _PARSE_OPTIONS)
-        good = parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+        good = F.get(F.transform(F.array(parsed), lambda p: p.isNotNull() & p["_corrupt_record"].isNull()), 0)
         ok = F.when(F.col("flux_type") == flux_type, good) if ok is None else ok.when(F.col("flux_type") == flux_type, good)
     d = docs.where(F.col("flux_type").isin(*FEED_SCHEMAS)).select("flux_type", ok.alias("parse_ok"))
     return d.groupBy("flux_type").agg(
@@ -543,18 +547,37 @@ def flatten_r15(docs: DataFrame, self_consumption: bool = False) -> DataFrame:
     )
 
 
+def _delivered_readings(docs: DataFrame) -> DataFrame:
+    """Every reading `r` of R15 documents with its delivery, its place in the document, its point and its instant."""
+    d = parse_documents(docs, "flux_R15").where("parse_ok")
+    p = d.select("file_name", "modification_date", F.posexplode("doc.PRM").alias("_p", "p"))
+    r = p.select("file_name", "modification_date", "_p", _text(F.col("p.Id_PRM")).alias("pdl"), F.posexplode("p.Donnees_Releve").alias("_r", "r"))
+    place = F.struct(F.col("_p").alias("point"), F.col("_r").alias("reading")).alias("place")
+    return r.select("file_name", "modification_date", place, "pdl", _instant(F.col("r.Date_Releve")).alias("date_releve"), "r")
+
+
+def self_consumption_readings(docs: DataFrame) -> DataFrame:
+    """Readings of R15 documents that have an index of a self-consumption family, one column per family and register."""
+    classes = F.col("r.Classe_Temporelle_Distributeur")
+    families = F.filter(classes, lambda c: _text(c["Classe_Mesure"]).isin(*SELF_CONSUMPTION_CLASSES) & F.lower(F.trim(c["Id_Classe_Temporelle"])).isin(*REGISTERS))
+    return _delivered_readings(docs).where(F.size(families) > 0).select(
+        "file_name", "modification_date", "place", "pdl", "date_releve",
+        *[
+            _register_value(classes, reg, lambda c: _whole_kwh(c["Valeur"]), lambda c, m=measure: _text(c["Classe_Mesure"]) == m).alias(f"{family}_{reg}_kwh")
+            for measure, family in SELF_CONSUMPTION_CLASSES.items()
+            for reg in REGISTERS
+        ],
+    )
+
+
 def supplier_readings(docs: DataFrame) -> DataFrame:
     """Readings of R15 documents with the indexes of the supplier's calendar, and their place in the document.
 
     Most readings taken on site carry only this calendar's indexes.
     """
-    d = parse_documents(docs, "flux_R15").where("parse_ok")
-    p = d.select("file_name", "modification_date", F.posexplode("doc.PRM").alias("_p", "p"))
-    r = p.select("file_name", "modification_date", "_p", F.col("p.Id_PRM").alias("_pdl"), F.posexplode("p.Donnees_Releve").alias("_r", "r"))
     consumed = F.filter("r.Classe_Temporelle", lambda c: (_text(c["Classe_Mesure"]) == "1") & (_text(c["Sens_Mesure"]) == "0"))
-    return r.select(
-        "file_name", "modification_date", F.struct(F.col("_p").alias("point"), F.col("_r").alias("reading")).alias("place"),
-        _text(F.col("_pdl")).alias("pdl"), _instant(F.col("r.Date_Releve")).alias("date_releve"),
+    return _delivered_readings(docs).select(
+        "file_name", "modification_date", "place", "pdl", "date_releve",
         _text(F.col("r.Motif_Releve")).alias("motif_releve"), _text(F.col("r.Nature_Index")).alias("nature_index"),
         *[_register_value(consumed, reg, lambda c: _whole_kwh(c["Valeur"])).alias(f"index_{reg}_kwh") for reg in REGISTERS],
     )
