@@ -3,7 +3,9 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import Row
 
 from wattflow.llm import decontaminate
@@ -90,3 +92,24 @@ def test_a_passage_that_all_items_and_documents_share(spark):
     items = spark.createDataFrame(benchmark, "item_id long, text string")
     got = decontaminate.contamination_report(frame, items).drop("longest_match", "item_ids").collect()
     assert sorted(map(tuple, got), key=str) == expected(documents, benchmark)
+
+
+def test_matching_a_large_batch_takes_little_memory():
+    documents, _ = made_up_corpus(3)
+    text = " ".join(t for _, t in documents if t)
+    texts = [text] * ((8 << 20) // len(text.encode()))
+    n = len(texts)
+    batch = pa.record_batch({
+        "text": pa.array(texts),
+        "n_words": pa.array([0] * n, pa.int64()),
+        "spans": pa.array([[]] * n, pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))),
+        "item_ids": pa.array([[]] * n, pa.list_(pa.string())),
+        "longest_match": pa.array([0] * n, pa.int64()),
+    })
+    items = decontaminate.Items.of(pa.table({"item_id": ["a"], "text": [" ".join(f"word{i}" for i in range(12))]}), 10)
+    tracemalloc.start()
+    rows = sum(len(b) for b in decontaminate.mark_matches(iter([batch]), items))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == n
+    assert peak < 150 << 20
