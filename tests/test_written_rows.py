@@ -28,7 +28,7 @@ def _rows():
     return {"contract_events": [entry], "periodic_readings": daily}
 
 
-@pytest.mark.parametrize("job", ["billing_summary", "communication_anomalies"])
+@pytest.mark.parametrize("job", ["billing_summary", "communication_anomalies", "find_unbilled_months"])
 def test_daily_readings_within_a_month_are_not_written(spark, data_root, tmp_path, monkeypatch, job):
     rows = _rows()
     for table in TABLES:
