@@ -116,7 +116,8 @@ def test_billing_export_hash_recomputed_in_python(spark, data_root):
         if isinstance(v, dt.datetime):
             return v.replace(tzinfo=dt.timezone.utc).astimezone(paris).isoformat()
         if isinstance(v, list):
-            return json.dumps([r.asDict() for r in v], sort_keys=True, ensure_ascii=False)
+            items = [{k: x for k, x in r.asDict().items() if x is not None} for r in v]
+            return json.dumps(items, sort_keys=True, ensure_ascii=False)
         return str(v)
 
     for r in rows:
